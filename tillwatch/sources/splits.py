@@ -1,0 +1,104 @@
+"""The train and test sets that preprocessing hands to training and explaining."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwatch.functions.columns import array_of, quoted
+from tillwatch.operators.scaling import Scaler
+from tillwatch.runtime import concurrently, spread
+from tillwatch.sources import files, schemas
+from tillwatch.sources.csv_files import Delivery
+from tillwatch.sources.stage import Stage, finished_part
+from tillwatch.sources.tables import feature_table, read_feature_names, read_table, write_table
+
+SPLITS_FOLDER = "splits"
+
+
+@dataclass(frozen=True)
+class Splits:
+    """Examples with ``row_id``, ``class`` and ``features``, and the names of those features.
+
+    ``scaler`` is set once the splits are prepared: both are standardised by it, and the classes of
+    ``train`` are balanced.
+    """
+
+    train: DataFrame
+    test: DataFrame
+    feature_names: Sequence[str]
+    scaler: Scaler | None = None
+
+    @classmethod
+    def of(cls, examples: DataFrame, feature_names: Sequence[str]) -> Splits:
+        """Part examples by their ``split`` column."""
+        train, test = (
+            examples.where(F.col("split") == name).select("row_id", "class", "features")
+            for name in ("train", "test")
+        )
+        return cls(train, test, feature_names)
+
+    def save(self, folder: str) -> None:
+        """Store each split as its own table, and the test set also as CSV with named columns."""
+        spark = self.train.sparkSession
+        writes = [
+            partial(write_table, self.train, folder, "train"),
+            partial(write_table, self.test, folder, "test"),
+            partial(write_table, feature_table(spark, self.feature_names), folder, "feature_names"),
+            partial(self._write_test_csv, files.join(folder, "test_csv")),
+        ]
+        if self.scaler is not None:
+            writes.append(partial(self.scaler.save, spark, folder))
+        with Stage(spark, folder).running(prepared=self.scaler is not None):
+            concurrently(spark, *writes)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str, feature_names: str | None = None) -> Splits:
+        """Read saved splits, or those in the output folder of preprocessing.
+
+        With the location of a table of ``feature_names``, ``location`` is instead a plain table
+        of unprepared examples with a ``split`` column.
+        """
+        if feature_names is not None:
+            examples = spread(read_table(spark, location, schemas.EXAMPLES))
+            return cls.of(examples, read_feature_names(spark, feature_names))
+        stage = finished_part(spark, location, SPLITS_FOLDER)
+        prepared = stage.require_finished()["details"].get("prepared")
+        return cls(
+            read_table(spark, files.join(stage.folder, "train")),
+            read_table(spark, files.join(stage.folder, "test")),
+            read_feature_names(spark, files.join(stage.folder, "feature_names")),
+            Scaler.load(spark, stage.folder) if prepared else None,
+        )
+
+    def _write_test_csv(self, location: str) -> None:
+        named = [f"features[{i}] AS {quoted(name)}" for i, name in enumerate(self.feature_names)]
+        self.test.selectExpr("row_id", "class", *named).write.csv(
+            location,
+            mode="overwrite",
+            header=True,
+            escape='"',
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
+
+
+def read_test_csv(spark: SparkSession, location: str) -> DataFrame:
+    """Rebuild the test set from the named columns of its CSV copy.
+
+    Names that differ only in case are told apart, which Spark's own reader can't do.
+    """
+    folder = finished_part(spark, location, SPLITS_FOLDER).folder
+    names = read_feature_names(spark, files.join(folder, "feature_names"))
+    delivery = Delivery.read(spark, files.join(folder, "test_csv"), ["row_id", "class", *names])
+    places = array_of([delivery.header.index(name, 2) for name in names], "int")
+    fields = F.col("fields")
+    return delivery.fields().select(
+        fields[0].cast("bigint").alias("row_id"),
+        fields[1].cast("int").alias("class"),
+        F.transform(places, lambda place: fields[place].cast("double")).alias("features"),
+    )
