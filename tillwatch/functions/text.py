@@ -17,6 +17,7 @@ WHITE_SPACE = (
 
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_BARE_FRACTION = r"[+-]?\.[0-9]++"
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
@@ -43,11 +44,9 @@ def parse_decimal(text: Column) -> Column:
 def parse_truncated(text: Column) -> Column:
     """A decimal number truncated toward zero, keeping all 64 bits; null beyond them."""
     size = F.abs(parse_decimal(text))
-    return (
-        F.when(size < 1, F.lit(0).cast("bigint"))
-        .when((size < 1e19) & text.rlike("[eE]"), text.try_cast("decimal(38,18)").try_cast("bigint"))
-        .when(size < 1e19, F.substring_index(text, ".", 1).try_cast("bigint"))
-    )
+    whole = F.when(text.rlike("[eE]"), text.try_cast("decimal(38,18)").try_cast("bigint"))
+    whole = whole.otherwise(F.substring_index(text, ".", 1).try_cast("bigint"))
+    return F.when((size < 1) | matches(text, _BARE_FRACTION), 0).when(size < 1e19, whole)
 
 
 def split_record(line: Column) -> Column:

@@ -50,6 +50,11 @@ def minority_rows(train: DataFrame) -> DataFrame:
     return train.where(F.col("class") == (0 if sizes.get(0, 0) < sizes.get(1, 0) else 1))
 
 
+def real_rows(train: DataFrame) -> DataFrame:
+    """The examples that oversampling didn't add."""
+    return train.where(F.col("row_id").isNotNull())
+
+
 def example_identity(rows: DataFrame) -> Column:
     """A number that tells examples apart, synthetic ones included."""
     if "draw_no" not in rows.columns:
@@ -68,11 +73,11 @@ def oversample(
     positive ``slack`` makes the neighbour search approximate.
     """
     sizes = class_sizes(train)
-    if len(sizes) < 2 or min(sizes.values()) <= neighbours:
+    largest = max(sizes.values(), default=0)
+    if len(sizes) < 2 or any(size <= neighbours for size in sizes.values() if size < largest):
         raise InputError(
             f"oversampling needs two classes of at least {neighbours + 1} rows, but found {sizes}"
         )
-    largest = max(sizes.values())
     log.info("class counts before oversampling %s, after %s", sizes, dict.fromkeys(sizes, largest))
 
     real = train.select("row_id", "class", "features")

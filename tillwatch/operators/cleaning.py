@@ -6,7 +6,8 @@ import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,6 +47,15 @@ def without_nans(df: DataFrame) -> DataFrame:
     return df.select([nan_to_null(field).alias(field.name) for field in df.schema])
 
 
+def drop_incomplete(df: DataFrame) -> DataFrame:
+    """Drop the rows that hold a null.
+
+    ``dropna`` is one predicate over all columns, from which the optimiser derives exponentially
+    many constraints on a wide table. It copes with separate conditions, and pushes them down.
+    """
+    return df.where(reduce(and_, [column(name).isNotNull() for name in df.columns]))
+
+
 def commonest_values(df: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """The most frequent value of each text column that has any; the smallest on ties."""
     if not names:
@@ -100,7 +110,7 @@ class Cleaner:
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """Run all four steps; no value of the result is null or NaN."""
-        return self.fill(fix_types(raw)).dropna().distinct()
+        return drop_incomplete(self.fill(fix_types(raw))).distinct()
 
     def audit(self, raw: DataFrame, cleaned: DataFrame) -> DataFrame:
         """Rows and missing cells after each step, from one scan and a count of ``cleaned``."""

@@ -60,7 +60,7 @@ def order_statistics(
     """
     value = F.col("value")
     values = values.where(F.col("group").isNotNull() & value.isNotNull() & ~F.isnan(value))
-    magnitude = F.rint((F.log(F.abs(value)) - _SMALLEST_LOG) * _BUCKETS_PER_LOG_UNIT)
+    magnitude = F.rint((F.log(F.abs(value * 1.0)) - _SMALLEST_LOG) * _BUCKETS_PER_LOG_UNIT)
     coarse = _histograms(values, "group", F.coalesce(F.signum(value) * magnitude, F.lit(0.0)))
 
     ranks = choose_ranks({group: sum(b.size for b in found) for group, found in coarse.items()})

@@ -11,28 +11,29 @@ The input is evaluated more than once, so it must be deterministic.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import random_bits
+from tillwatch.functions.columns import array_of, random_bits
+from tillwatch.runtime import small_frame
 
 SEGMENT_ROWS = 50_000
 
 _SAMPLES_PER_SEGMENT = 16
 # Bounds both broadcasts: there are at most this many cuts, and three segments for each.
-_MAX_CUTS = 65_536
+_MAX_CUTS = 32_768
 _TIE_SALTS = 4096
 
 
 class _Cuts(NamedTuple):
-    """One row per crowded group with its ascending ``_cuts``, of which none has more than
-    ``longest``."""
+    """A crowded group's ascending cuts are ``values[_start:_stop]``, by its row in ``groups``."""
 
-    table: DataFrame
-    longest: int
+    groups: DataFrame
+    values: list
 
 
 def running_sums(
@@ -49,7 +50,7 @@ def running_sums(
     rows = df.withColumns({"_order": order, **{f"_add_{n}": term for n, term in sums.items()}})
     cuts = _find_cuts(rows, keys, [*keys, "_order"], segment_rows)
     if cuts is not None:
-        rows = _with_segment(rows.join(cuts.table, list(keys), "left"), cuts)
+        rows = _with_segment(rows.join(cuts.groups, list(keys), "left"), cuts)
         rows = _with_carried_sums(rows, keys, list(sums))
 
     window = Window.partitionBy(*keys, *([] if cuts is None else ["_segment"])).orderBy("_order")
@@ -96,7 +97,7 @@ def trailing_counts(
     )
     cuts = _find_cuts(rows, keys, [identity], segment_rows)
     if cuts is not None:
-        rows = _with_expiry_marks(rows.join(cuts.table, keys, "left"), spans)
+        rows = _with_expiry_marks(rows.join(cuts.groups, keys, "left"), spans)
         rows = _with_carried_sums(_with_segment(rows, cuts), keys, list(spans))
         # Rows right on a cut share one moment and don't count each other, so they can be salted.
         salt = F.when(F.col("_segment") % 2 == 1, F.pmod(F.xxhash64(identity), F.lit(_TIE_SALTS)))
@@ -127,27 +128,35 @@ def _find_cuts(
     The sample is a deterministic filter, which Spark pushes below a ``distinct`` into the scan.
     """
     stride = max(1, segment_rows // _SAMPLES_PER_SEGMENT)
-    step = max(1, segment_rows // stride)
-    sample = rows.where(random_bits("segments", 0, *identity) % stride == 0)
-    wanted = sample.groupBy(*keys).agg(F.floor(F.count("*") / step).alias("cuts"))
-    overall, longest = wanted.agg(F.sum("cuts"), F.max("cuts")).first()
-    if not overall:
+    step = segment_rows // stride
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_order"))
+    while True:
+        chosen = (
+            rows.where(random_bits("segments", 0, *identity) % stride == 0)
+            .select(*keys, "_order", place.alias("_place"))
+            .where(F.col("_place") % step == 0)
+        )
+        found = chosen.limit(_MAX_CUTS + 1).collect()
+        if len(found) <= _MAX_CUTS:
+            break
+        stride *= 2 * math.ceil(chosen.count() / _MAX_CUTS)
+    if not found:
         return None
 
-    thinning = math.ceil(overall / _MAX_CUTS)
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_order"))
-    table = (
-        sample.select(*keys, "_order", place.alias("_place"))
-        .where(F.col("_place") % (step * thinning) == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_order")).alias("_cuts"))
-    )
-    return _Cuts(F.broadcast(table), longest // thinning)
+    by_group = defaultdict(set)
+    for row in found:
+        by_group[row[: len(keys)]].add(row["_order"])
+    groups, values = [], []
+    for group, own in by_group.items():
+        groups.append((*group, len(values), len(values) + len(own)))
+        values += sorted(own)
+    layout = f"{rows.select(*keys).schema.toDDL()}, _start int, _stop int"
+    return _Cuts(F.broadcast(small_frame(rows.sparkSession, groups, layout)), values)
 
 
 def _with_expiry_marks(rows: DataFrame, spans: Mapping[str, int]) -> DataFrame:
     """Weigh every row +1, and follow each row of a cut group by a -1 per span."""
-    delays = F.when(F.col("_cuts").isNull(), F.lit([0])).otherwise(
+    delays = F.when(F.col("_start").isNull(), F.lit([0])).otherwise(
         F.lit([0, *sorted(set(spans.values()))])
     )
     delay = F.col("_delay")
@@ -160,24 +169,30 @@ def _with_expiry_marks(rows: DataFrame, spans: Mapping[str, int]) -> DataFrame:
 
 
 def _with_segment(rows: DataFrame, cuts: _Cuts) -> DataFrame:
-    """Number the segments by a binary search of ``_cuts``; null in groups that aren't cut.
+    """Number the segments by a binary search of the cuts; null in groups that aren't cut.
 
     Even segments lie between two cuts. Odd ones hold the rows that equal a cut.
     """
-    order, passed = F.col("_order"), F.col("_passed")
-    rows = rows.withColumn("_passed", F.when(F.col("_cuts").isNotNull(), 0))
-    for bit in reversed(range(cuts.longest.bit_length())):
-        further = passed + (1 << bit)
-        reached = F.get("_cuts", further - 1) <= order
-        rows = rows.withColumn("_passed", F.when(reached, further).otherwise(passed))
-    on_cut = F.get("_cuts", passed - 1).eqNullSafe(order)
-    return rows.withColumn("_segment", 2 * passed - on_cut.cast("int")).drop("_cuts", "_passed")
+    order, start = F.col("_order"), F.col("_start")
+    values = array_of(cuts.values, dict(rows.dtypes)["_order"])
+    jumps = array_of([1 << bit for bit in reversed(range(len(cuts.values).bit_length()))], "int")
+
+    def advance(passed: Column, jump: Column) -> Column:
+        reached = (passed + jump <= F.col("_stop")) & (F.get(values, passed + jump - 1) <= order)
+        return F.when(reached, passed + jump).otherwise(passed)
+
+    def number(passed: Column) -> Column:
+        on_cut = (passed > start) & (F.get(values, passed - 1) == order)
+        return 2 * passed - on_cut.cast("int")
+
+    segment = F.when(start.isNotNull(), F.aggregate(jumps, start, advance, number))
+    return rows.withColumn("_segment", segment)
 
 
 def _with_carried_sums(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Join in what each sum reached before the row's segment, and its total over a cut group."""
     segments = (
-        rows.where(F.col("_segment").isNotNull())
+        rows.where(F.col("_start").isNotNull())
         .groupBy(*keys, "_segment")
         .agg(*[F.sum(f"_add_{name}").alias(name) for name in names])
     )
