@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from tillwatch.runtime import materialize, scratch_folder
 from tillwatch.sources import files
 
 # Fitting makes thousands of passes. A task should be worth its overhead, and fit in memory.
-_MIN_VALUES_PER_TASK = 2**19
+_MIN_VALUES_PER_TASK = 2**20
 _MAX_VALUES_PER_TASK = 2**24
 
 
@@ -67,8 +68,10 @@ class BoostedLearner:
 
     def fit(self, train: DataFrame, feature_names: Sequence[str]) -> TreeClassifier:
         """Fit on examples, scaled or not."""
-        fitted = self.fit_native(train, len(feature_names))
-        nodes = node_table(train.sparkSession, fitted, feature_names)
+        places = _splittable_features(train, self.min_leaf_rows)
+        narrowed = F.transform(array_of(places, "int"), lambda place: F.col("features")[place])
+        fitted = self.fit_native(train.withColumn("features", narrowed), len(places))
+        nodes = node_table(train.sparkSession, fitted, [feature_names[place] for place in places])
         return TreeClassifier.from_table(nodes, feature_names)
 
     def fit_native(self, train: DataFrame, width: int) -> GBTClassificationModel:
@@ -130,6 +133,24 @@ def _two_classes(train: DataFrame) -> Mapping[int, int]:
     return sizes
 
 
+def _splittable_features(train: DataFrame, leaf_rows: int) -> list[int]:
+    """The positions of the features that could leave ``leaf_rows`` on both sides of a split.
+
+    Indicators of rare categories can't, yet would cost as much as any feature in every pass.
+    """
+    features = F.col("features")
+    extremes = Summarizer.metrics("min", "max").summary(array_to_vector(features))
+    found = train.groupBy(F.size(features)).agg(extremes).first()
+    if found is None:
+        raise InputError("there are no training rows")
+    gaps = [
+        F.zip_with(features, array_of(extreme.toArray().tolist(), "double"), lambda a, b: a - b)
+        for extreme in found[1]
+    ]
+    above, below = train.agg(*[Summarizer.numNonZeros(array_to_vector(gap)) for gap in gaps]).first()
+    return [place for place, sides in enumerate(zip(above, below)) if min(sides) >= leaf_rows] or [0]
+
+
 def _instances(train: DataFrame, weight: Column, values: int) -> DataFrame:
     """The examples as Spark ML takes them, stored in an order that depends only on their ids.
 
