@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 
-from tillwatch.runtime import small_frame
+from tillwatch.frames import small_frame
 from tillwatch.sources import schemas
 
 NOON = datetime(2024, 2, 1, 12)
@@ -97,7 +97,8 @@ def brute_force_counts(rows, span):
     """Per (id, key, moment), how many rows share the key and lie in the span before."""
 
     def counts(key, moment, other_key, other):
-        return None not in (key, moment, other) and key == other_key and moment - span <= other < moment
+        related = None not in (key, moment, other) and key == other_key
+        return related and moment - span <= other < moment
 
     return {own: sum(counts(key, at, k, t) for _, k, t in rows) for own, key, at in rows}
 

@@ -63,4 +63,5 @@ def test_class_weights(spark, sizes, weights):
 
 @pytest.mark.parametrize(("sizes", "minority"), [((2, 3), 0), ((3, 2), 1), ((2, 2), 1)])
 def test_minority(spark, sizes, minority):
-    assert set(rows_of(balancing.minority_rows(classes_of(spark, *sizes)), "class")) == {(minority,)}
+    chosen = balancing.minority_rows(classes_of(spark, *sizes))
+    assert set(rows_of(chosen, "class")) == {(minority,)}

@@ -76,10 +76,12 @@ def test_the_vector_can_be_rebuilt_from_its_names(spark):
     layout = features.FeatureLayout.fit(rows)
     assert layout.names == (*features.NUMERIC_FEATURES, "source_Mail_EU", "sex_M")
     expected = {1: [20, 30, 777600, 12, 3, 0, 0, 0], 2: [20, 30, 781200, 13, 3, 1, 1, 1]}
-    assert mapping(rows, "txn_id", layout.vector()) == expected
-    assert mapping(rows, "txn_id", features.vector_for(layout.names)) == expected
+    assert mapping(layout.add_vector(rows), "txn_id", "features") == expected
+    names = ["sex_M", "country_Borland", "age", "source_Mail_EU", "country_Aland"]
+    rebuilt = features.FeatureLayout.covering(names).add_vector(rows, names)
+    assert mapping(rebuilt, "txn_id", "features") == {1: [0, 0, 30, 0, 1], 2: [1, 0, 30, 1, 1]}
 
 
-def test_an_unknown_feature_cannot_be_built(spark):
+def test_an_unknown_feature_cannot_be_built():
     with pytest.raises(InputError, match="'basket_size' can't be built"):
-        features.vector_for(["age", "basket_size"])
+        features.FeatureLayout.covering(["age", "basket_size"])

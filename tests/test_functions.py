@@ -103,7 +103,8 @@ def test_timestamps_must_be_real_and_exactly_written(spark):
 def test_times_in_a_daylight_saving_gap_stay_put(spark):
     start, end = datetime(2024, 3, 10, 1), datetime(2024, 3, 10, 2, 30, 0, 1)
     a, b = F.col("a"), F.col("b")
-    pairs = frame(spark, "a timestamp_ntz, b timestamp_ntz", (start, end), (end, start), (None, end))
+    layout = "a timestamp_ntz, b timestamp_ntz"
+    pairs = frame(spark, layout, (start, end), (end, start), (None, end))
     assert pairs.select(times.elapsed_seconds(a, b), times.hour_start(b)).collect() == [
         (5400.000001, datetime(2024, 3, 10, 2)),
         (0.0, start),

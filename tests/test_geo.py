@@ -60,7 +60,8 @@ def test_purchases_are_hash_joined_without_being_shuffled(medium):
 
 
 def test_audit_names_what_happens_to_each_range(spark):
-    table = [(0, 2**30, "A"), (0, 2**30, None), (0, 2**30, None), (2**25, 5, "B"), (2**26, 2**26, "C")]
+    wide = [(0, 2**30, country) for country in ("A", None, None)]
+    table = [*wide, (2**25, 5, "B"), (2**26, 2**26, "C")]
     assert rows_of(audit_ranges(frame(spark, IP_RANGES, *table))) == [
         (0, 2**30, None, 2, "shadowed", None),
         (0, 2**30, "A", 1, "cut", 2**25 - 1),

@@ -1,4 +1,4 @@
-"""Loading CSV files. All records, the deliberately corrupted ones too, are made up for the tests."""
+"""Loading CSV files. All records, the corrupted ones too, are made up for the tests."""
 
 from datetime import datetime
 
@@ -6,9 +6,9 @@ import pytest
 
 from tests.support import examples, rows_of
 from tillwatch.errors import InputError
+from tillwatch.models.splits import Splits, read_test_csv
 from tillwatch.plans import ingest
 from tillwatch.sources.schemas import PURCHASE_FILES
-from tillwatch.sources.splits import Splits, read_test_csv
 from tillwatch.sources.tables import read_table
 
 HEADER = ",".join(PURCHASE_FILES)

@@ -23,10 +23,10 @@ from tests.support import (
 from tillwatch.errors import InputError
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.learners import BoostedLearner
+from tillwatch.models.splits import Splits, read_test_csv
 from tillwatch.operators.balancing import class_sizes, real_rows
 from tillwatch.plans import card_fraud, end_to_end, explain, geo_table, scoring, training
 from tillwatch.plans.training import TrainingSettings
-from tillwatch.sources.splits import Splits, read_test_csv
 from tillwatch.sources.stage import Stage
 from tillwatch.sources.tables import read_table, write_table
 

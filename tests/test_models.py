@@ -45,10 +45,11 @@ def expected_output(node, row, known):
 def brute_force_shapley(roots, row):
     players = range(len(row))
     coalitions = [frozenset(c) for size in range(len(row) + 1) for c in combinations(players, size)]
-    worth = {known: sum(expected_output(root, row, known) for root in roots) for known in coalitions}
+    worth = {c: sum(expected_output(root, row, c) for root in roots) for c in coalitions}
+    chance = [1 / len(row) / math.comb(len(row) - 1, size) for size in players]
     values = [
         sum(
-            (worth[known | {player}] - worth[known]) / len(row) / math.comb(len(row) - 1, len(known))
+            (worth[known | {player}] - worth[known]) * chance[len(known)]
             for known in coalitions
             if player not in known
         )

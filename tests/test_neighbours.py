@@ -51,7 +51,8 @@ def test_approximate_neighbours_keep_their_bound(spark):
 
 def test_ties_do_not_depend_on_layout(spark):
     rows = examples(spark, CLOUDS["a lattice of ties"])
-    first, second = (nearest_neighbours(df, max_block_rows=90) for df in (rows, rows.repartition(3)))
+    layouts = rows, rows.repartition(3)
+    first, second = (nearest_neighbours(df, max_block_rows=90) for df in layouts)
     assert rows_of(first) == rows_of(second)
 
 

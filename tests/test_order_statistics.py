@@ -32,7 +32,7 @@ def test_every_chosen_rank_is_exact_whatever_the_distribution(spark):
 
 
 def test_medians_interpolate_and_skip_what_is_missing(spark):
-    rows = [(1.0, 1, None), (2.0, 2, None), (3.0, None, None), (10.0, 9, None), (np.nan, None, None)]
+    rows = zip([1.0, 2.0, 3.0, 10.0, np.nan], [1, 2, None, 9, None], [None] * 5)
     table = frame(spark, "`even.count` double, odd int, empty double", *rows)
     assert exact_medians(table, table.columns) == {"even.count": 2.5, "odd": 2}
 

@@ -5,6 +5,7 @@ import pytest
 from tests.support import plan_of
 from tillwatch import runtime
 from tillwatch.errors import InputError
+from tillwatch.frames import collect_at_most
 
 
 def test_scratch_folders_are_new_and_shared(spark):
@@ -20,9 +21,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_summaries_fail_rather_than_being_cut(spark):
-    assert len(runtime.collect_at_most(spark.range(3), 3, "things")) == 3
+    assert len(collect_at_most(spark.range(3), 3, "things")) == 3
     with pytest.raises(InputError, match="more than 2 things"):
-        runtime.collect_at_most(spark.range(3), 2, "things")
+        collect_at_most(spark.range(3), 2, "things")
 
 
 @pytest.mark.parametrize(("max_rows", "broadcast"), [(5_000_000, True), (4_999_999, False)])

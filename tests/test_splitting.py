@@ -67,7 +67,7 @@ def test_folds_do_not_follow_ids(spark, medium):
 
 
 def test_sampling_gives_repeats_no_greater_chance(spark):
-    rows = spark.range(30_000).select(F.when(F.col("id") < 600, F.col("id")).otherwise(0).alias("id"))
+    rows = spark.range(30_000).withColumn("id", F.when(F.col("id") < 600, F.col("id")).otherwise(0))
     sample = rows_of(splitting.sample_exactly(rows, 50, "id"))
     assert len(set(sample)) == 50
     assert sample == rows_of(splitting.sample_exactly(spark.range(600), 50, "id"))

@@ -70,7 +70,8 @@ def test_csv_files_are_loaded_once_each(spark, tmp_path):
         ("empty.csv", 0, 0, 0, None),
         ("headless.csv", 0, 1, 0, None),
     ]
-    assert [read_table(spark, output / name).count() for name in ("accepted", "quarantine")] == [3, 3]
+    assert read_table(spark, output / "accepted").count() == 3
+    assert read_table(spark, output / "quarantine").count() == 3
 
 
 def test_enrichment_keeps_late_rows_and_drops_redelivered_ones(spark, tmp_path):
@@ -80,7 +81,8 @@ def test_enrichment_keeps_late_rows_and_drops_redelivered_ones(spark, tmp_path):
     def start(stream, output):
         return enrichment.start(stream, ranges(spark), output)
 
-    enriched = enrichment.read(spark, deliver(spark, tmp_path, schemas.PURCHASES, start, deliveries))
+    output = deliver(spark, tmp_path, schemas.PURCHASES, start, deliveries)
+    enriched = enrichment.read(spark, output)
     assert rows_of(enriched, "txn_id", "country", "hour_of_day", "time_since_signup") == [
         (1, "Aland", 12, 777600.0),
         (2, "Unknown", 12, 0.0),
@@ -105,7 +107,8 @@ def test_each_alert_is_raised_once(spark, tmp_path):
     model = FraudModel(TreeClassifier(("x",), (stump,)))
     batches = [[(1, 1.0), (2, 5.0)], [(2, 5.0), (3, 5.0)]]
     deliveries = [
-        frame(spark, schemas.EXAMPLES, *[(n, "test", 0, [x]) for n, x in batch]) for batch in batches
+        frame(spark, schemas.EXAMPLES, *[(n, "test", 0, [x]) for n, x in batch])
+        for batch in batches
     ]
 
     def start(stream, output):

@@ -1,4 +1,4 @@
-"""The learners. Boosting runs with few trees here; what is checked doesn't depend on their number."""
+"""The learners. Boosting uses few trees here; what is checked doesn't depend on their number."""
 
 import json
 
@@ -87,7 +87,8 @@ def test_tuning_saves_the_best_settings_and_their_model(spark, medium, tmp_path)
         (3, 6, 0.05),
         (4, 6, 0.2),
     ]
-    assert set(rows_of(results, "validation_rows")) == {(-(-medium.examples("train").count() // 5),)}
+    held_out = (medium.examples("train").count() + 4) // 5
+    assert set(rows_of(results, "validation_rows")) == {(held_out,)}
     (best,) = results.where("is_best").collect()
     assert best["auc_pr"] == pytest.approx(max(rows_of(results, "auc_pr"))[0])
     saved = json.loads((tmp_path / "best_settings.json").read_text())

@@ -14,7 +14,7 @@ def events():
     """A busy key, a key with all rows at one moment, many quiet keys, and rows with gaps."""
     draw = random.Random(2)
     pairs = [("busy", draw.randrange(-200, 200)) for _ in range(400)]
-    pairs += [("burst", 50)] * 300 + [("burst", moment) for moment in (43, 49, 51, 57, 58, 170, 171)]
+    pairs += [("burst", moment) for moment in [50] * 300 + [43, 49, 51, 57, 58, 170, 171]]
     pairs += [(f"quiet{draw.randrange(60)}", draw.randrange(300)) for _ in range(200)]
     pairs += [(None, 5), (None, 6), ("busy", None), ("busy", None), (None, None)]
     return [(number, *pair) for number, pair in enumerate(pairs)]
@@ -52,5 +52,6 @@ def test_running_sums_equal_brute_force(spark, segment_rows):
         expected += [(key, *row, sum(terms)) for row in zip(places, terms, accumulate(terms))]
     shuffled = draw.sample([row[:3] for row in expected], len(expected))
     table = frame(spark, "key string, place double, term int", *shuffled)
-    sums = windows.running_sums(table, ["key"], F.col("place"), {"sum": F.col("term")}, segment_rows)
+    summed = {"sum": F.col("term")}
+    sums = windows.running_sums(table, ["key"], F.col("place"), summed, segment_rows)
     assert rows_of(sums) == expected

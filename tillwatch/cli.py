@@ -48,7 +48,8 @@ def override(settings: Any, name: str, text: str) -> Any:
     """Settings with one, possibly nested, field changed: ``boosted.trees`` to ``"200"``."""
     head, _, rest = name.partition(".")
     present = getattr(settings, head)
-    return replace(settings, **{head: override(present, rest, text) if rest else type(present)(text)})
+    changed = override(present, rest, text) if rest else type(present)(text)
+    return replace(settings, **{head: changed})
 
 
 class _Override(argparse.Action):

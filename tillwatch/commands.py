@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from tillwatch.errors import InputError
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.learners import BoostedLearner
+from tillwatch.models.splits import Splits
 from tillwatch.operators.geo import CountryLookup
 from tillwatch.operators.metrics import THRESHOLD
 from tillwatch.plans import (
@@ -31,7 +32,6 @@ from tillwatch.plans import (
 from tillwatch.plans.current_tables import CurrentPurchases, CurrentVelocities
 from tillwatch.plans.training import TrainingSettings
 from tillwatch.sources import schemas
-from tillwatch.sources.splits import Splits
 from tillwatch.sources.tables import read_feature_names, read_table
 from tillwatch.streaming import (
     alerts,

@@ -41,6 +41,11 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(add, terms, F.lit(0))
 
 
+def array_sum(numbers: Column) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+
+
 def ratio_or_zero(dividend: Column, divisor: Column) -> Column:
     """A quotient that is 0 where the divisor is 0."""
     return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))
@@ -52,6 +57,11 @@ def as_rows(*rows: dict[str, Any]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def evaluated_once(costly: Column) -> Column:
+    """The same value behind a generator, so that it isn't inlined into filters or lambdas."""
+    return F.explode(F.array(costly))
+
+
 def random_bits(purpose: str, seed: int, *identity: Column | str) -> Column:
     """A uniform 64-bit draw that depends only on its purpose, the seed and the row's identity.
 

@@ -22,8 +22,9 @@ _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
 def strip(text: Column) -> Column:
-    """Remove Unicode white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove Unicode white space from both ends; text with plain ASCII ends skips the search."""
+    unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def matches(text: Column, pattern: str) -> Column:

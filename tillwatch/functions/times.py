@@ -39,7 +39,10 @@ def micros(span: timedelta) -> int:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end``; negative if ``end`` is earlier."""
-    return ((end - start).cast("decimal(19,6)") * 1_000_000).cast("bigint")
+    span = end - start
+    seconds = span.cast("bigint")
+    fraction = span - seconds.cast("interval second")
+    return seconds * 1_000_000 + (fraction * 1_000_000).cast("bigint")
 
 
 def epoch_micros(time: Column) -> Column:

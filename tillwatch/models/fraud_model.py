@@ -51,9 +51,11 @@ class FraudModel:
     def score(self, rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add ``margin`` (log-odds), ``score`` (fraud probability) and ``prediction``."""
         return (
-            rows.withColumn("margin", self.classifier.margin(self._inputs()))
+            rows.withColumn("_inputs", self._inputs())
+            .withColumn("margin", self.classifier.margin(F.col("_inputs")))
             .withColumn("score", 1 / (1 + F.exp(-F.col("margin"))))
             .withColumn("prediction", predicted(threshold))
+            .drop("_inputs")
         )
 
     def explain(self, rows: DataFrame) -> DataFrame:

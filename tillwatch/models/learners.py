@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -68,10 +69,11 @@ class BoostedLearner:
 
     def fit(self, train: DataFrame, feature_names: Sequence[str]) -> TreeClassifier:
         """Fit on examples, scaled or not."""
-        places = _splittable_features(train, self.min_leaf_rows)
-        narrowed = F.transform(array_of(places, "int"), lambda place: F.col("features")[place])
-        fitted = self.fit_native(train.withColumn("features", narrowed), len(places))
-        nodes = node_table(train.sparkSession, fitted, [feature_names[place] for place in places])
+        useful = _splittable_features(train, self.min_leaf_rows)
+        names = list(compress(feature_names, useful))
+        narrowed = F.filter("features", lambda _, place: array_of(useful, "boolean")[place])
+        fitted = self.fit_native(train.withColumn("features", narrowed), len(names))
+        nodes = node_table(train.sparkSession, fitted, names)
         return TreeClassifier.from_table(nodes, feature_names)
 
     def fit_native(self, train: DataFrame, width: int) -> GBTClassificationModel:
@@ -133,10 +135,11 @@ def _two_classes(train: DataFrame) -> Mapping[int, int]:
     return sizes
 
 
-def _splittable_features(train: DataFrame, leaf_rows: int) -> list[int]:
-    """The positions of the features that could leave ``leaf_rows`` on both sides of a split.
+def _splittable_features(train: DataFrame, leaf_rows: int) -> list[bool]:
+    """Which features could leave ``leaf_rows`` on both sides of a split.
 
-    Indicators of rare categories can't, yet would cost as much as any feature in every pass.
+    Indicators of rare categories can't, yet would cost as much as any feature in every pass. The
+    first feature is always kept, since Spark ML needs at least one.
     """
     features = F.col("features")
     extremes = Summarizer.metrics("min", "max").summary(array_to_vector(features))
@@ -147,8 +150,8 @@ def _splittable_features(train: DataFrame, leaf_rows: int) -> list[int]:
         F.zip_with(features, array_of(extreme.toArray().tolist(), "double"), lambda a, b: a - b)
         for extreme in found[1]
     ]
-    above, below = train.agg(*[Summarizer.numNonZeros(array_to_vector(gap)) for gap in gaps]).first()
-    return [place for place, sides in enumerate(zip(above, below)) if min(sides) >= leaf_rows] or [0]
+    sides = train.agg(*[Summarizer.numNonZeros(array_to_vector(gap)) for gap in gaps]).first()
+    return [place == 0 or int(min(pair)) >= leaf_rows for place, pair in enumerate(zip(*sides))]
 
 
 def _instances(train: DataFrame, weight: Column, values: int) -> DataFrame:
@@ -165,4 +168,5 @@ def _instances(train: DataFrame, weight: Column, values: int) -> DataFrame:
         .sortWithinPartitions("identity")
     )
     vector = array_to_vector(F.col("features")).alias("features")
-    return materialize(ordered.select(F.col("class").alias("label"), weight.alias("weight"), vector))
+    label = F.col("class").alias("label")
+    return materialize(ordered.select(label, weight.alias("weight"), vector))

@@ -12,17 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.errors import InputError
-from tillwatch.functions.columns import array_of
-from tillwatch.runtime import collect_at_most, small_frame
+from tillwatch.frames import collect_at_most, small_frame
+from tillwatch.functions.columns import array_of, array_sum, total
 from tillwatch.sources import schemas
 from tillwatch.sources.tables import MAX_FEATURES
 
 INTERCEPT = "(intercept)"
 
+# A sum that is written out term by term runs fastest, until its code is too long for the JVM's JIT.
+_MAX_WRITTEN_OUT = 40
+
 
 @dataclass(frozen=True)
 class LinearClassifier:
-    """The margin is ``intercept`` plus each feature's ``coefficient * (value - center) / spread``."""
+    """The margin sums ``intercept`` and every ``coefficient * (value - center) / spread``."""
 
     feature_names: Sequence[str]
     centers: Sequence[float]
@@ -34,7 +37,7 @@ class LinearClassifier:
     def from_table(
         cls, terms: DataFrame, feature_names: Sequence[str] | None = None
     ) -> LinearClassifier:
-        """Read a table of terms, for vectors in the order of ``feature_names`` (default: by name)."""
+        """Read a table of terms, for vectors ordered as ``feature_names``, or else by name."""
         terms = schemas.conform(terms, schemas.LINEAR_TERMS, "the table of terms")
         by_name = {row["term"]: row for row in collect_at_most(terms, MAX_FEATURES + 1, "terms")}
         if INTERCEPT not in by_name:
@@ -56,19 +59,23 @@ class LinearClassifier:
 
     def margin(self, features: Column) -> Column:
         """The log-odds of fraud."""
-        effects = self._effects(features, self.centers)
-        return F.aggregate(effects, F.lit(self.intercept), lambda so_far, term: so_far + term)
+        if len(self.coefficients) <= _MAX_WRITTEN_OUT:
+            terms = enumerate(zip(self._slopes, self.centers))
+            return self.intercept + total(slope * (features[i] - mid) for i, (slope, mid) in terms)
+        return self.intercept + array_sum(self._effects(features, self.centers))
 
     def attribute(self, rows: DataFrame, features: Column) -> tuple[Column, float]:
         """Each feature's contribution relative to its mean over ``rows``, and their mean margin."""
-        found = rows.groupBy(F.size(features)).agg(Summarizer.mean(array_to_vector(features))).first()
+        mean = Summarizer.mean(array_to_vector(features))
+        found = rows.groupBy(F.size("features")).agg(mean).first()
         means = self.centers if found is None else found[1].toArray().tolist()
-        terms = zip(self.coefficients, means, self.centers, self.spreads)
-        shift = math.fsum(weight * (mean - center) / spread for weight, mean, center, spread in terms)
-        return self._effects(features, means), self.intercept + shift
+        shifts = (slope * (a - b) for slope, a, b in zip(self._slopes, means, self.centers))
+        return self._effects(features, means), self.intercept + math.fsum(shifts)
+
+    @property
+    def _slopes(self) -> list[float]:
+        return [weight / spread for weight, spread in zip(self.coefficients, self.spreads)]
 
     def _effects(self, features: Column, origin: Sequence[float]) -> Column:
-        weights, start, spreads = (
-            array_of(values, "double") for values in (self.coefficients, origin, self.spreads)
-        )
-        return F.transform(weights, lambda weight, i: weight * (features[i] - start[i]) / spreads[i])
+        terms = array_of(zip(self._slopes, origin), "array<double>")
+        return F.zip_with(features, terms, lambda value, term: term[0] * (value - term[1]))

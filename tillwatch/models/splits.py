@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import array_of, quoted
+from tillwatch.operators.balancing import oversample
 from tillwatch.operators.scaling import Scaler
+from tillwatch.operators.splitting import SEED
 from tillwatch.runtime import concurrently, spread
 from tillwatch.sources import files, schemas
 from tillwatch.sources.csv_files import Delivery
@@ -42,6 +44,14 @@ class Splits:
         )
         return cls(train, test, feature_names)
 
+    def prepared(self, seed: int = SEED, slack: float = 0.0) -> Splits:
+        """Standardise both splits by the train rows, and oversample those, unless that is done."""
+        if self.scaler is not None:
+            return self
+        scaler = Scaler.fit(self.train)
+        balanced = oversample(scaler.transform(self.train), seed=seed, slack=slack)
+        return Splits(balanced, scaler.transform(self.test), self.feature_names, scaler)
+
     def save(self, folder: str) -> None:
         """Store each split as its own table, and the test set also as CSV with named columns."""
         spark = self.train.sparkSession

@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.frames import collect_at_most, small_frame
 from tillwatch.functions.arrow import to_matrix, to_vectors
 from tillwatch.models import tree_math
 from tillwatch.models.tree_math import Node
-from tillwatch.runtime import collect_at_most, small_frame
 from tillwatch.sources import schemas
 
 # The model is sent to every executor, so its size is checked.
@@ -28,6 +28,7 @@ class TreeClassifier:
 
     feature_names: Sequence[str]
     roots: Sequence[Node]
+    has_gains: bool = True
 
     @classmethod
     def from_table(
@@ -37,8 +38,11 @@ class TreeClassifier:
 
         By default the vector has just the features that the trees use, ordered by name.
         """
-        needed = {name: kind for name, kind in schemas.TREE_NODES.items() if name != "depth"}
-        rows = collect_at_most(schemas.conform(nodes, needed, "the node table"), MAX_NODES, "nodes")
+        has_gains = "gain" in nodes.columns
+        absent = [name for name in ("depth", "gain") if name not in nodes.columns]
+        nodes = nodes.withColumns(dict.fromkeys(absent, F.lit(0)))
+        nodes = schemas.conform(nodes, schemas.TREE_NODES, "the table of nodes")
+        rows = collect_at_most(nodes, MAX_NODES, "nodes")
         by_id = {(row["tree_id"], row["node_id"]): row for row in rows}
         splits = [row for row in rows if not row["is_leaf"]]
         used = sorted({row["feature"] for row in splits})
@@ -59,8 +63,9 @@ class TreeClassifier:
                 right=build(tree_id, row["right_id"]),
             )
 
-        children = {(row["tree_id"], row[side]) for row in splits for side in ("left_id", "right_id")}
-        return cls(names, tuple(build(*root) for root in sorted(by_id.keys() - children)))
+        sides = ("left_id", "right_id")
+        roots = by_id.keys() - {(row["tree_id"], row[side]) for row in splits for side in sides}
+        return cls(names, tuple(build(*root) for root in sorted(roots)), has_gains)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per node."""
@@ -71,14 +76,16 @@ class TreeClassifier:
             name, left, right = "", -1, -1
             if not is_leaf:
                 name = self.feature_names[node.feature]
-                left, right = add(node.left, tree_id, depth + 1), add(node.right, tree_id, depth + 1)
+                left, right = (add(child, tree_id, depth + 1) for child in (node.left, node.right))
             place = (node_id, tree_id, depth, is_leaf)
-            rows.append((*place, name, node.threshold, left, right, node.value, node.cover, node.gain))
+            split = (name, node.threshold, left, right)
+            rows.append((*place, *split, node.value, node.cover, node.gain))
             return node_id
 
         for tree_id, root in enumerate(self.roots):
             add(root, tree_id, 0)
-        return small_frame(spark, sorted(rows), schemas.ddl(schemas.TREE_NODES))
+        table = small_frame(spark, sorted(rows), schemas.ddl(schemas.TREE_NODES))
+        return table if self.has_gains else table.drop("gain")
 
     def margin(self, features: Column) -> Column:
         """The log-odds of fraud."""

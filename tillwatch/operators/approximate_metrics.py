@@ -47,7 +47,7 @@ def approximate_ranking(
 
 
 def _estimate(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Treat each bin as one tied score, and bound how far any order inside the bins could differ."""
+    """Treat each bin as one tied score, and bound what any order inside the bins could change."""
     score = F.col("score")
     log_odds = F.log((score + _SMALLEST_ODDS) / (1 - score + _SMALLEST_ODDS))
     bins = scores.groupBy(*keys, F.rint(log_odds * _BINS_PER_LOG_ODDS).alias("bin")).agg(
@@ -72,7 +72,8 @@ def _estimate(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     best_precision = ratio_or_zero(tp, tp + fp - legit)
     worst_precision = (tp - frauds + 1) / (tp - frauds + 1 + fp)
     roc_bound = ratio_or_zero(F.sum(mixed * frauds * legit / 2), pairs)
-    pr_bound = ratio_or_zero(F.sum(mixed * frauds * (best_precision - worst_precision)), F.sum(frauds))
+    precision_gap = mixed * (best_precision - worst_precision)
+    pr_bound = ratio_or_zero(F.sum(frauds * precision_gap), F.sum(frauds))
     lower_half = F.when(2 * (tp + fp) >= size, score)
     return swept.groupBy(*keys).agg(
         F.max(size).alias("total_rows"),

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.errors import InputError
+from tillwatch.frames import collect_at_most
 from tillwatch.functions.columns import random_bits, random_fraction
 from tillwatch.operators.neighbours import nearest_neighbours
 from tillwatch.operators.scaling import cell_moments
 from tillwatch.operators.splitting import SEED
 from tillwatch.operators.windows import running_sums
-from tillwatch.runtime import collect_at_most, concurrently, materialize
+from tillwatch.runtime import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
@@ -86,7 +87,7 @@ def oversample(
     for label, size in sizes.items():
         if size < largest:
             pairs = _neighbour_pairs(real.where(F.col("class") == label), neighbours, slack)
-            synthetic = _interpolate(pairs, size * neighbours, largest - size, f"{label}", seed)
+            synthetic = _interpolate(pairs, size * neighbours, largest - size, label, seed)
             result = result.unionByName(synthetic, allowMissingColumns=True)
     return result
 
@@ -130,7 +131,9 @@ def _neighbour_pairs(members: DataFrame, neighbours: int, slack: float) -> DataF
     )
 
 
-def _interpolate(pairs: DataFrame, pair_count: int, needed: int, label: str, seed: int) -> DataFrame:
+def _interpolate(
+    pairs: DataFrame, pair_count: int, needed: int, label: int, seed: int
+) -> DataFrame:
     """Draw pairs uniformly. The draws are narrow rows; vectors arise after the last shuffle."""
     draws = pairs.sparkSession.range(needed).select(
         F.col("id").alias("draw_no"),

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
+from tillwatch.frames import small_frame
 from tillwatch.functions.columns import as_rows, column, nan_to_null, total
 from tillwatch.functions.text import strip
 from tillwatch.functions.times import parse_timestamp
 from tillwatch.operators.order_statistics import exact_medians
 from tillwatch.operators.profiling import column_profile
-from tillwatch.runtime import concurrently, small_frame
+from tillwatch.runtime import concurrently
 
 # A text column holds times if its lower-cased name contains one of these words.
 TIME_WORDS = ("time", "date")
@@ -70,7 +71,7 @@ def commonest_values(df: DataFrame, names: Sequence[str]) -> dict[str, str]:
 class Cleaner:
     """The values that fill each column's gaps, learnt from one table and usable on others."""
 
-    medians: Mapping[str, float | Fraction]
+    medians: Mapping[str, float | Fraction | None]
     commonest: Mapping[str, str]
     whole_numbers: Collection[str] = WHOLE_NUMBERS
 
@@ -83,12 +84,13 @@ class Cleaner:
     ) -> Cleaner:
         """Learn exact medians and commonest values from all rows, repeats included."""
         typed = fix_types(raw)
+        numeric = _names_of(typed, NumericType, exclude)
         medians, commonest = concurrently(
             raw.sparkSession,
-            partial(exact_medians, typed, _names_of(typed, NumericType, exclude)),
+            partial(exact_medians, typed, numeric),
             partial(commonest_values, typed, _names_of(typed, StringType, exclude)),
         )
-        return cls(medians, commonest, whole_numbers)
+        return cls({name: medians.get(name) for name in numeric}, commonest, whole_numbers)
 
     def fill(self, typed: DataFrame) -> DataFrame:
         """Fill the gaps of a table whose types are fixed. Times are never filled.
@@ -102,9 +104,10 @@ class Cleaner:
                 return F.coalesce(value, F.lit(self.commonest[name]))
             if name not in self.medians:
                 return value
-            if name in self.whole_numbers:
-                return F.coalesce(value, F.lit(math.floor(self.medians[name])).cast(field.dataType))
-            return F.coalesce(value.cast("double"), F.lit(float(self.medians[name])))
+            median, is_whole = self.medians[name], name in self.whole_numbers
+            convert, kind = (math.floor, field.dataType) if is_whole else (float, "double")
+            filler = F.lit(None if median is None else convert(median))
+            return F.coalesce(value.cast(kind), filler.cast(kind))
 
         return typed.select([filled(field).alias(field.name) for field in typed.schema])
 
@@ -147,7 +150,7 @@ def clean(raw: DataFrame) -> DataFrame:
 def fill_values(raw: DataFrame) -> DataFrame:
     """One row per fillable column: how many values are missing, and what would fill them."""
     cleaner, typed = Cleaner.fit(raw), fix_types(raw)
-    numbers = {name: float(median) for name, median in cleaner.medians.items()}
+    numbers = {name: float(fill) for name, fill in cleaner.medians.items() if fill is not None}
     names = _names_of(typed, (NumericType, StringType), ROW_IDS)
     fills = small_frame(
         raw.sparkSession,

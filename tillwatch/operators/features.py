@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.errors import InputError
-from tillwatch.functions.columns import array_of
+from tillwatch.functions.columns import array_of, evaluated_once
 from tillwatch.functions.times import elapsed_seconds, time_column
 from tillwatch.operators.encoding import OneHotEncoding
 from tillwatch.operators.velocity import add_velocity
@@ -69,37 +69,32 @@ class FeatureLayout:
             categories = [name for name in CATEGORY_FEATURES if name in purchases.columns]
         return cls(OneHotEncoding.fit(purchases, categories))
 
+    @classmethod
+    def covering(cls, names: Sequence[str]) -> FeatureLayout:
+        """A layout that has all the named features; fails if one can't be built."""
+        categories = {column: [] for column in CATEGORY_FEATURES}
+        for name in names:
+            column, separator, value = name.partition("_")
+            if separator and column in categories:
+                categories[column].append(value)
+            elif name not in NUMERIC_FEATURES:
+                raise InputError(f"the model's feature {name!r} can't be built from purchases")
+        return cls(OneHotEncoding(categories))
+
     @property
     def names(self) -> tuple[str, ...]:
         """The features' names in vector order."""
         return NUMERIC_FEATURES + self.encoding.names
 
-    def vector(self) -> Column:
-        """The vector of a row that has passed :func:`add_numeric_features`."""
-        return F.concat(_numbers(), self.encoding.indicators())
-
-
-def vector_for(names: Sequence[str]) -> Column:
-    """The vector that a saved model expects, given only the names of its features."""
-    slots = array_of(map(_slot, names), "struct<source: int, category: string>")
-    numbers, texts = _numbers(), F.array(*CATEGORY_FEATURES)
-    return F.transform(
-        slots,
-        lambda slot: F.when(slot["category"].isNull(), numbers[slot["source"]]).otherwise(
-            texts[slot["source"]].eqNullSafe(slot["category"]).cast("double")
-        ),
-    )
-
-
-def _numbers() -> Column:
-    return F.array(*[F.col(name).cast("double") for name in NUMERIC_FEATURES])
-
-
-def _slot(feature: str) -> dict:
-    """Which numeric column a feature copies, or which value of which category column it marks."""
-    if feature in NUMERIC_FEATURES:
-        return {"source": NUMERIC_FEATURES.index(feature)}
-    for source, name in enumerate(CATEGORY_FEATURES):
-        if feature.startswith(f"{name}_"):
-            return {"source": source, "category": feature.removeprefix(f"{name}_")}
-    raise InputError(f"the model's feature {feature!r} can't be built from purchases")
+    def add_vector(self, rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+        """Add ``features`` to rows that have passed :func:`add_numeric_features`.
+
+        ``names`` picks and orders the features the way a saved model expects them.
+        """
+        numbers = F.array(*[F.col(name).cast("double") for name in NUMERIC_FEATURES])
+        vector = F.concat(numbers, self.encoding.indicators())
+        if names is None or tuple(names) == self.names:
+            return rows.withColumn("features", vector)
+        places = array_of(map(self.names.index, names), "int")
+        picked = F.transform(places, lambda place: F.col("features")[place])
+        return rows.withColumn("features", evaluated_once(vector)).withColumn("features", picked)

@@ -38,12 +38,7 @@ def class_distribution(purchases: DataFrame) -> DataFrame:
 
 def fraud_rates(purchases: DataFrame, *keys: Column | str) -> DataFrame:
     """Purchases, frauds and the fraud rate per group; the rate is null without labelled rows."""
-    frauds = F.count_if(F.col("class") == 1)
-    return purchases.groupBy(*keys).agg(
-        F.count("*").alias("total_transactions"),
-        frauds.alias("fraud_count"),
-        F.try_divide(frauds, F.count("class")).alias("fraud_rate"),
-    )
+    return purchases.groupBy(*keys).agg(*_measures())
 
 
 def by_country(located: DataFrame) -> DataFrame:
@@ -94,6 +89,23 @@ def by_clock(purchases: DataFrame) -> DataFrame:
     return fraud_rates(slots, "dimension", "slot")
 
 
+def shared_devices(purchases: DataFrame, min_accounts: int = 2) -> DataFrame:
+    """The devices that several accounts bought from, with how much of that was fraud.
+
+    Purchases are first reduced per device and account, so a busy device needs no large group.
+    """
+    device = strip(F.col("device_id")).alias("device_id")
+    known = purchases.where(F.col("device_id").isNotNull())
+    devices = known.groupBy(device).agg(F.count_distinct("user_id").alias("accounts"), *_measures())
+    return devices.where(F.col("accounts") >= min_accounts)
+
+
 def by_velocity(counted: DataFrame, lowest: int = 10) -> DataFrame:
     """Fraud at each of the lowest values of ``txn_count_24h`` that occur."""
     return fraud_rates(counted, "txn_count_24h").orderBy("txn_count_24h").limit(lowest)
+
+
+def _measures() -> list[Column]:
+    frauds = F.count_if(F.col("class") == 1)
+    figures = (F.count("*"), frauds, F.try_divide(frauds, F.count("class")))
+    return [figure.alias(name) for name, figure in zip(MEASURES, figures)]

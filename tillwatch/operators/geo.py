@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.errors import InputError
+from tillwatch.frames import small_frame
 from tillwatch.functions.addresses import address_column
-from tillwatch.runtime import MAX_BROADCAST_ROWS, materialize, small_frame
+from tillwatch.runtime import MAX_BROADCAST_ROWS, materialize
 
 UNKNOWN = "Unknown"
 LOWER = "lower_bound_ip_address"
@@ -56,7 +57,9 @@ class CountryLookup:
         """The same lookup computed once, for a stream that uses it in every batch."""
         return replace(self, index=materialize(self.index))
 
-    def locate(self, df: DataFrame, address: str = "ip_address", into: str = "country") -> DataFrame:
+    def locate(
+        self, df: DataFrame, address: str = "ip_address", into: str = "country"
+    ) -> DataFrame:
         """Add each row's country, or 'Unknown'. No row is added or dropped."""
         if into.lower() in {name.lower() for name in df.columns}:
             raise InputError(f"the input already has a {into} column")
@@ -100,9 +103,8 @@ def _resolve(ranges: DataFrame) -> tuple[DataFrame, int]:
     """
     lower, upper = F.col(LOWER), F.col(UPPER)
     blocked = ranges.dropna(subset=[LOWER, UPPER]).withColumn("_block", _prefix(lower, _BLOCK_BITS))
-    blocks = sorted(
-        blocked.groupBy("_block").agg(F.min(lower).alias("start"), F.count("*").alias("size")).collect()
-    )
+    summary = blocked.groupBy("_block").agg(F.min(lower).alias("start"), F.count("*").alias("size"))
+    blocks = sorted(summary.collect())
     closing = small_frame(
         ranges.sparkSession,
         [(block["_block"], following["start"]) for block, following in pairwise(blocks)],

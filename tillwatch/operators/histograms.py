@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.runtime import materialize, small_frame
+from tillwatch.frames import small_frame
+from tillwatch.runtime import materialize
 
 VALUE_BINS = 40
 SIGNUP_DELAY_BINS = 50

@@ -123,7 +123,8 @@ def nearest(
         members = leaves[leaf]
         for start in range(0, len(asking), _QUERIES_AT_ONCE):
             rows = asking[start : start + _QUERIES_AT_ONCE]
-            limit, close = _shortlist(queries[rows], points[members], reach[rows] * (1 + slack), count)
+            limit = reach[rows] * (1 + slack)
+            limit, close = _shortlist(queries[rows], points[members], limit, count)
             reach[rows] = limit / (1 + slack)
             owners, chosen = rows[close[0]], members[close[1]]
             distances = np.sqrt(_squared_norms(queries[owners] - points[chosen]))
@@ -163,7 +164,7 @@ def _shortlist(
 
 
 def _choose_split(points: np.ndarray) -> tuple[int, float] | None:
-    """The axis of greatest variance, and its mean, which parts an indicator's zeros from its ones."""
+    """The axis of greatest variance and its mean, which parts an indicator's zeros from ones."""
     low, high = points.min(0), points.max(0)
     if np.all(low == high):
         return None

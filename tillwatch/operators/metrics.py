@@ -63,7 +63,7 @@ def classification_report(counts: DataFrame, keys: Sequence[str] = BY_MODEL) ->
         return {"item": item, **named, "support": support, "shown": shown}
 
     def class_measures(right: Column, wrong: Column, missed: Column) -> list[Column]:
-        precision, recall = ratio_or_zero(right, right + wrong), ratio_or_zero(right, right + missed)
+        precision, recall = (ratio_or_zero(right, right + errors) for errors in (wrong, missed))
         return [precision, recall, _f1(right, wrong, missed)]
 
     legit, fraud = class_measures(tn, fn, fp), class_measures(tp, fp, fn)
@@ -82,6 +82,19 @@ def classification_report(counts: DataFrame, keys: Sequence[str] = BY_MODEL) ->
     return counts.select(*keys, report).where("shown").drop("shown")
 
 
+def calibration(scores: DataFrame, keys: Sequence[str] = BY_MODEL, bands: int = 10) -> DataFrame:
+    """Per equal-width band of scores, the mean score beside the fraud rate that was observed.
+
+    Training on balanced classes inflates scores, so they can't be read as chances unchecked.
+    """
+    band = F.least(F.floor(F.col("score") * bands), F.lit(bands - 1)).cast("int")
+    return scores.groupBy(*keys, band.alias("band")).agg(
+        F.count("*").alias("total_rows"),
+        F.avg("score").alias("mean_score"),
+        F.avg("class").alias("fraud_rate"),
+    )
+
+
 def threshold_sweep(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
     """One row per group and distinct score: what taking that score as threshold would flag.
 
@@ -200,7 +213,7 @@ def example_cases(scores: DataFrame, identity: str, keys: Sequence[str] = BY_MOD
 
 
 def fold_summary(folds: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
-    """Mean and population deviation of ``auc_pr`` and ``f1`` over rows that each describe a fold."""
+    """Mean and population deviation of ``auc_pr`` and ``f1``, given one row per fold."""
     values = folds.unpivot(list(keys), ["auc_pr", "f1"], "metric", "value")
     summary = values.groupBy(*keys, "metric").agg(
         F.count("*").cast("int").alias("fold_count"),

@@ -38,7 +38,7 @@ _FOUND = "found array<struct<distance: double, neighbour_id: bigint>>"
 
 @dataclass(frozen=True)
 class _Grid:
-    """The cells of space, which are the leaves of a tree, and the blocks that each is dealt into."""
+    """The cells of space, which are the leaves of a tree, and the blocks each is dealt into."""
 
     tree: KdTree
     blocks: dict[int, range]
@@ -107,7 +107,8 @@ def nearest_neighbours(
         return to_lists(owners, finds, len(asking))
 
     def search_at_home(members: pa.Table) -> pa.Table:
-        return members.append_column("found", search(members, members, np.full(len(members), np.inf)))
+        anywhere = np.full(len(members), np.inf)
+        return members.append_column("found", search(members, members, anywhere))
 
     def search_as_visitors(visitors: pa.Table, members: pa.Table) -> pa.Table:
         visitors = visitors if len(members) else visitors.slice(0, 0)
@@ -203,7 +204,9 @@ def _visitors(at_home: DataFrame, grid: _Grid, count: int, slack: float) -> Data
     )
 
 
-def _in_lanes(visitors: DataFrame, members: DataFrame, lane_rows: int) -> tuple[DataFrame, DataFrame]:
+def _in_lanes(
+    visitors: DataFrame, members: DataFrame, lane_rows: int
+) -> tuple[DataFrame, DataFrame]:
     """Deal each block's visitors into lanes, and give every lane a copy of the block."""
     traffic = visitors.groupBy("block").agg(F.ceil(F.count("*") / lane_rows).alias("lanes"))
     traffic = broadcast_if_small(materialize(traffic))

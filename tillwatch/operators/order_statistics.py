@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tillwatch.frames import collect_at_most, small_frame
 from tillwatch.functions.columns import column
-from tillwatch.runtime import collect_at_most, concurrently, small_frame
+from tillwatch.runtime import concurrently
 
 # The first pass knows nothing about the values, so its buckets grow in proportion to them.
 _BUCKETS_PER_LOG_UNIT = 64

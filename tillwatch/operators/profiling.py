@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.frames import stack
 from tillwatch.functions.columns import array_of, column, nan_to_null, quoted
-from tillwatch.runtime import stack
 
 # 2^14 entries per sketch: exact up to that many values, a standard error of 0.8% beyond.
 _SKETCH_LOG_ENTRIES = 14

@@ -96,7 +96,7 @@ def add_flags(purchases: DataFrame, rules: Mapping[str, Rule] = STANDARD_RULES)
 
 
 def backtest(purchases: DataFrame, rules: Mapping[str, Rule] = RULE_VARIANTS) -> DataFrame:
-    """Each rule's precision and recall on the labelled purchases; the others count in velocities."""
+    """Each rule's precision and recall on labelled purchases; others still count in velocities."""
     is_fraud = F.col("class") == 1
     labelled = add_flags(purchases, rules).where(F.col("class").isin(0, 1))
     tallies = [

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.errors import InputError
+from tillwatch.frames import collect_at_most, small_frame
 from tillwatch.functions.columns import array_of
-from tillwatch.runtime import collect_at_most, small_frame
 from tillwatch.sources import files
 from tillwatch.sources.tables import MAX_FEATURES, read_table, write_table
 

@@ -7,9 +7,12 @@ every join is first reduced to the keys that changed, so it is scanned but not s
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.frames import union_all
 from tillwatch.operators.cleaning import without_nans
 from tillwatch.operators.velocity import add_velocity
 from tillwatch.runtime import MAX_BROADCAST_ROWS, broadcast_if_small
@@ -47,32 +50,40 @@ def newer_versions(latest: DataFrame, present: DataFrame) -> DataFrame:
     return latest.join(held, "txn_id", "left").where(is_newer).drop("_held")
 
 
-def revised_velocities(
+def recount_scope(
     stored: DataFrame, arrivals: DataFrame, replaced: DataFrame | None = None
 ) -> DataFrame:
-    """The rows to upsert so that a table of ``txn_count_24h`` equals a full recount.
+    """The part of a table of ``txn_count_24h`` that must be recounted, with ``arrivals`` applied.
 
-    ``arrivals`` are new purchases or new versions, with the table's columns except the count, and
-    ``replaced`` the stored rows that they supersede. The result has the arrivals and every other
-    row whose count changes, each with its former count, if any, in ``old_count``.
+    ``arrivals`` are purchases with the table's columns except the count. If some are new versions
+    that may have moved, ``replaced`` has the stored rows that they supersede.
 
     A purchase affects its account's counts on its own day and the next, and counting those needs
-    the day before as well. Only these days of these accounts are recounted.
+    the day before as well. Only these days of these accounts are in scope.
     """
-    moved = arrivals.select("user_id", "purchase_time")
+    moved = [arrivals] if replaced is None else [arrivals, replaced]
+    places = [df.select("user_id", "purchase_time") for df in moved]
+    known = _rows_near(stored, union_all(places).dropna())
     if replaced is not None:
-        moved = moved.unionByName(replaced.select("user_id", "purchase_time"))
-    nearby = _rows_near(stored, moved.dropna())
-    known = nearby if replaced is None else replaced
-
-    old_count = F.col("txn_count_24h").alias("old_count")
-    arrived = arrivals.join(known.select("txn_id", old_count), "txn_id", "left")
-    others = nearby.join(arrivals, "txn_id", "left_anti").select(
-        *arrivals.columns, old_count, "_affected"
+        known = known.unionByName(replaced.withColumn("_affected", F.lit(False)))
+    candidates = known.withColumnRenamed("txn_count_24h", "old_count").unionByName(
+        arrivals.withColumn("_arrived", F.lit(True)), allowMissingColumns=True
+    )
+    same_purchase = Window.partitionBy("txn_id").orderBy(F.desc("_arrived"), F.desc("_affected"))
+    former_count = F.coalesce("old_count", F.lead("old_count").over(same_purchase))
+    ranked = candidates.withColumns(
+        {"old_count": former_count, "_place": F.row_number().over(same_purchase)}
     )
-    recounted = add_velocity(arrived.unionByName(others, allowMissingColumns=True))
-    is_arrival, differs = F.col("_affected").isNull(), F.col("old_count") != F.col("txn_count_24h")
-    return recounted.where(is_arrival | (F.col("_affected") & differs)).drop("_affected")
+    return ranked.where(F.col("_place") == 1).drop("_place")
+
+
+def revised_velocities(scope: DataFrame) -> DataFrame:
+    """From a cached or stored scope, the rows to upsert so that the table equals a full recount.
+
+    These are the arrivals and all other rows whose count changes, with any ``old_count``.
+    """
+    differs = F.col("_affected") & (F.col("old_count") != F.col("txn_count_24h"))
+    return add_velocity(scope).where(F.col("_arrived") | differs).drop("_arrived", "_affected")
 
 
 def _rows_near(stored: DataFrame, moved: DataFrame) -> DataFrame:
@@ -86,8 +97,8 @@ def _rows_near(stored: DataFrame, moved: DataFrame) -> DataFrame:
         .agg((F.max("shift") >= 0).alias("_affected"))
     )
 
-    def midnight(date, shift: int) -> Column:
-        return F.date_add(F.lit(date).cast("date"), shift).cast("timestamp_ntz")
+    def midnight(of: date | None, shift: int) -> Column:
+        return F.date_add(F.lit(of).cast("date"), shift).cast("timestamp_ntz")
 
     # The plain time range lets the scan skip files; the join then narrows it to the accounts.
     period = stored.where((time >= midnight(first, -1)) & (time < midnight(last, 2)))

@@ -42,7 +42,7 @@ def add_velocity(purchases: DataFrame, *hours: int) -> DataFrame:
 
 
 def place_velocity(purchases: DataFrame) -> DataFrame:
-    """Recent purchases per device and per address, which exposes many accounts run from one place."""
+    """Recent purchases per device and per address, to expose many accounts run from one place."""
     places = purchases.select(
         "txn_id",
         "purchase_time",

@@ -18,8 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.frames import small_frame
 from tillwatch.functions.columns import array_of, random_bits
-from tillwatch.runtime import small_frame
 
 SEGMENT_ROWS = 50_000
 

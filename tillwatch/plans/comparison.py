@@ -10,7 +10,7 @@ from tillwatch.operators.geo import geolocate
 from tillwatch.operators.ranking import mark_best
 from tillwatch.runtime import concurrently, materialize
 from tillwatch.sources import schemas
-from tillwatch.sources.tables import log_table, read_table, write_table, write_tables
+from tillwatch.sources.tables import log_table, read_table, write_tables
 
 
 def run(spark: SparkSession, scores: str, report: str) -> DataFrame:
@@ -20,10 +20,10 @@ def run(spark: SparkSession, scores: str, report: str) -> DataFrame:
     """
     log = metrics.usable_scores(read_table(spark, scores, schemas.SCORE_LOG))
     log = materialize(log.drop("txn_id"))
-    sweep, _ = concurrently(
+    sweep, folds = concurrently(
         spark,
         lambda: materialize(metrics.threshold_sweep(log)),
-        lambda: write_table(metrics.fold_summary(metrics.evaluate_folds(log)), report, "fold_summary"),
+        lambda: metrics.evaluate_folds(log),
     )
     results = materialize(mark_best(metrics.evaluate(sweep), "auc_pr", "model_name"))
     shown = [F.round(name, 4).alias(name) for name in ("auc_roc", "auc_pr", "f1")]
@@ -32,6 +32,7 @@ def run(spark: SparkSession, scores: str, report: str) -> DataFrame:
         "classification_report": metrics.classification_report(results),
         "precision_recall_curve": metrics.precision_recall_curve(sweep),
         "roc_curve": metrics.roc_curve(sweep),
+        "fold_summary": metrics.fold_summary(folds),
         "run_summary": results.select("model_name", "total_rows", *shown, "is_best"),
     }
     summary = write_tables(tables, report)["run_summary"]
@@ -40,7 +41,7 @@ def run(spark: SparkSession, scores: str, report: str) -> DataFrame:
 
 
 def metrics_by_country(scores: DataFrame, purchases: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Evaluate each model in every country; a score of an unknown purchase falls under 'Unknown'."""
+    """Evaluate each model in every country; scores of unknown purchases fall under 'Unknown'."""
     addresses = purchases.select("txn_id", "ip_address").dropDuplicates(["txn_id"])
     located = geolocate(scores.join(addresses, "txn_id", "left"), ranges)
     keys = ["model_name", "country"]

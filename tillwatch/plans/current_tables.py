@@ -56,7 +56,8 @@ class CurrentVelocities:
         latest = materialize(versions.latest_versions(narrow))
         present = materialize(versions.stored_versions(stored, latest))
         arrivals = materialize(versions.newer_versions(latest, present))
-        revised = materialize(versions.revised_velocities(stored, arrivals, present))
+        scope = materialize(versions.recount_scope(stored, arrivals, present))
+        revised = materialize(versions.revised_velocities(scope))
         if not revised.isEmpty():
             self.table.upsert(revised.drop("old_count"))
         counts = revised.select("txn_id", "old_count", F.col("txn_count_24h").alias("new_count"))

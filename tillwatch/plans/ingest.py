@@ -8,12 +8,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.errors import InputError
+from tillwatch.frames import small_frame
 from tillwatch.functions.text import parse_decimal, parse_integer
-from tillwatch.runtime import small_frame
 from tillwatch.sources import csv_files, files, schemas
 from tillwatch.sources.csv_files import Delivery
 from tillwatch.sources.tables import read_table, write_table, write_tables
@@ -45,10 +45,13 @@ def ingest_inferred(spark: SparkSession, location: str, output: str) -> DataFram
     sound = records.where(F.col("reason").isNull())
     columns = write_table(_infer_columns(sound, delivery.header), output, "columns")
     types = dict(columns.select("column_no", "data_type").collect())
-    typed = [
-        F.nullif(F.col("fields")[place], F.lit("")).cast(types[place]).alias(name)
-        for place, name in enumerate(_distinct_names(delivery.header))
-    ]
+
+    def value(place: int) -> Column:
+        text = F.get("fields", place)
+        return F.when(text != "", text) if types[place] == "string" else text.try_cast(types[place])
+
+    names = _distinct_names(delivery.header)
+    typed = [value(place).alias(name) for place, name in enumerate(names)]
     tables = {"accepted": sound.select(typed), "quarantine": csv_files.rejected(records)}
     return _report(write_tables(tables, output), output)
 
@@ -79,7 +82,7 @@ def load_ip_ranges(spark: SparkSession, location: str, workspace: str) -> DataFr
 
 
 def load_any(spark: SparkSession, location: str, workspace: str) -> DataFrame:
-    """Rows of any layout from a table, or from CSV files, which are ingested below ``workspace``."""
+    """Rows of any layout from a table, or from CSV files, ingested below ``workspace``."""
     if _holds_csv(spark, location):
         return ingest_inferred(spark, location, files.join(workspace, "ingested"))
     return read_table(spark, location)
@@ -118,7 +121,8 @@ def _infer_columns(records: DataFrame, header: Sequence[str]) -> DataFrame:
             F.max("number").alias("max_value"),
         )
     )
-    names = small_frame(records.sparkSession, enumerate(header), "column_no int, column_name string")
+    layout = "column_no int, column_name string"
+    names = small_frame(records.sparkSession, enumerate(header), layout)
     values, is_numeric = F.col("values"), F.col("numbers") == F.col("values")
     is_whole = (values > 0) & (F.col("integers") == values)
     data_type = F.when(is_whole, "bigint").when(is_numeric, "double").otherwise("string")

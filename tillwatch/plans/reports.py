@@ -8,20 +8,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.frames import union_all
 from tillwatch.operators import fraud_rates, histograms
 from tillwatch.operators.features import hours_since_signup
 from tillwatch.operators.profiling import preview, profile_tables
 from tillwatch.operators.scaling import Scaler, cell_moments
 from tillwatch.plans import geo_table
 from tillwatch.plans.preprocess import PreprocessSettings, split_with_features
-from tillwatch.runtime import concurrently, union_all
-from tillwatch.sources.tables import feature_table, log_table, write_table, write_tables
+from tillwatch.runtime import concurrently
+from tillwatch.sources.tables import feature_table, log_table, write_tables
 
 # A country needs this many purchases before its fraud rate is ranked in the report.
 MIN_RANKED_TRANSACTIONS = 500
 
 
-def exploratory_report(spark: SparkSession, purchases: str, ip_ranges: str, report: str) -> DataFrame:
+def exploratory_report(
+    spark: SparkSession, purchases: str, ip_ranges: str, report: str
+) -> DataFrame:
     """Write data quality, class balance, distributions, and fraud by category and country."""
     table = geo_table.build(spark, purchases, ip_ranges, report)
     rows = table.rows
@@ -66,17 +69,14 @@ def feature_report(
     """Write fraud by hour, weekday and velocity, and the class balance through preprocessing."""
     located = geo_table.build(spark, purchases, ip_ranges, report).rows
     rows, layout = split_with_features(located, settings)
-    train = rows.where(F.col("split") == "train").withColumn("features", layout.vector())
+    train = layout.add_vector(rows.where(F.col("split") == "train"))
     delays = rows.withColumn("hours_since_signup", hours_since_signup())
 
     def matrix_summary() -> DataFrame:
-        shape = rows.agg(F.count("*").alias("row_count"), F.count_distinct("country").alias("countries"))
-        return cell_moments(Scaler.fit(train).transform(train)).withColumns(
-            {
-                **{name: F.lit(value) for name, value in shape.first().asDict().items()},
-                "feature_count": F.lit(len(layout.names)),
-            }
-        )
+        size, countries = rows.agg(F.count("*"), F.count_distinct("country")).first()
+        counts = {"row_count": size, "feature_count": len(layout.names), "countries": countries}
+        moments = cell_moments(Scaler.fit(train).transform(train))
+        return moments.withColumns({name: F.lit(n).cast("bigint") for name, n in counts.items()})
 
     summary, delay_density, velocities = concurrently(
         spark,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.operators import fraud_rates, rules
-from tillwatch.operators.features import add_numeric_features, vector_for
+from tillwatch.operators.features import FeatureLayout, add_numeric_features
 from tillwatch.operators.geo import geolocate
 from tillwatch.operators.metrics import THRESHOLD
 from tillwatch.plans import geo_table
@@ -26,10 +26,10 @@ def score_purchases(
 ) -> DataFrame:
     """Clean and locate purchases, build the model's features, and write ``scored_purchases``."""
     loaded = FraudModel.load(spark, model)
-    vector = vector_for(loaded.feature_names)
+    layout = FeatureLayout.covering(loaded.feature_names)
     located = geo_table.build(spark, purchases, ip_ranges, output).rows
-    scored = loaded.score(add_numeric_features(located).withColumn("features", vector), threshold)
-    result = scored.select("txn_id", "country", "score", "prediction")
+    rows = layout.add_vector(add_numeric_features(located), loaded.feature_names)
+    result = loaded.score(rows, threshold).select("txn_id", "country", "score", "prediction")
     return write_table(result, output, "scored_purchases")
 
 
@@ -47,4 +47,5 @@ def grade_countries(
     located = geolocate(raw.select(needed).distinct(), load_ip_ranges(spark, ip_ranges, output))
     located = materialize(located.drop("ip_address"))
     tiers = rules.country_tiers(fraud_rates.by_country(located), min_transactions)
-    return rules.add_country_tier(located.drop("class"), write_table(tiers, output, "country_tiers"))
+    stored = write_table(tiers, output, "country_tiers")
+    return rules.add_country_tier(located.drop("class"), stored)

@@ -51,6 +51,12 @@ def fraud_rate_by_velocity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fraud_rates.by_velocity(_velocities(spark, sf_dir))
 
 
+def shared_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The devices behind several accounts, with their fraud rate: candidates for fraud rings."""
+    purchases = Warehouse(spark, sf_dir).purchases("device_id", "user_id", "class")
+    return fraud_rates.shared_devices(purchases)
+
+
 def value_and_age_histograms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distributions of amount and age per class, in 40 bins."""
     data, names = Warehouse(spark, sf_dir), ["purchase_value", "age"]

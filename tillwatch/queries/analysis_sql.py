@@ -4,7 +4,8 @@ from tillwatch.queries import shared_sql as shared
 
 _COUNTRIES = f"""{shared.PURCHASES},
 countries AS (
-    SELECT country, {shared.FRAUD_MEASURES} FROM ({shared.located("purchases")}) GROUP BY country)"""
+    SELECT country, {shared.FRAUD_MEASURES}
+    FROM ({shared.located("purchases")}) GROUP BY country)"""
 
 _VELOCITIES = f"SELECT class, {shared.recent_count()} AS txn_count_24h FROM purchases"
 
@@ -13,7 +14,8 @@ def _histogram(cells: str, bins: int) -> str:
     """Histograms of a query with the columns ``column_name``, ``class`` and ``x``."""
     return f"""
     WITH {shared.PURCHASES},
-    cells AS (SELECT * REPLACE (x::DOUBLE AS x) FROM ({cells}) WHERE class IN (0, 1) AND isfinite(x)),
+    cells AS (
+        SELECT * REPLACE (x::DOUBLE AS x) FROM ({cells}) WHERE class IN (0, 1) AND isfinite(x)),
     spans AS (
         SELECT column_name, class, count(*) AS size,
             min(x) - 0.5 * (min(x) = max(x))::INT AS lo, max(x) + 0.5 * (min(x) = max(x))::INT AS hi
@@ -23,7 +25,8 @@ def _histogram(cells: str, bins: int) -> str:
             count(*) AS found
         FROM cells JOIN spans USING (column_name, class) GROUP BY ALL)
     SELECT column_name, class, bin::INT AS bin,
-        lo + bin * (hi - lo) / {bins} AS bin_lower, lo + (bin + 1) * (hi - lo) / {bins} AS bin_upper,
+        lo + bin * (hi - lo) / {bins} AS bin_lower,
+        lo + (bin + 1) * (hi - lo) / {bins} AS bin_upper,
         coalesce(found, 0) AS row_count, row_count / (size * (hi - lo) / {bins}) AS density
     FROM (SELECT *, unnest(range({bins})) AS bin FROM spans)
     LEFT JOIN counts USING (column_name, class, bin)"""
@@ -38,7 +41,10 @@ SELECT class, count(*) AS row_count,
 FROM purchases WHERE class IS NOT NULL GROUP BY class
 """
 
-COUNTRY_FRAUD_STATS = f"WITH {_COUNTRIES} SELECT *, count(*) OVER () AS country_count FROM countries"
+COUNTRY_FRAUD_STATS = f"""
+WITH {_COUNTRIES}
+SELECT *, count(*) OVER () AS country_count FROM countries
+"""
 
 TOP_COUNTRIES_BY_FRAUD_COUNT = f"""
 WITH {_COUNTRIES}
@@ -80,8 +86,16 @@ SELECT txn_count_24h, {shared.FRAUD_MEASURES} FROM ({_VELOCITIES})
 GROUP BY txn_count_24h ORDER BY txn_count_24h LIMIT 10
 """
 
+SHARED_DEVICES = f"""
+WITH {shared.PURCHASES}
+SELECT {shared.stripped("device_id")} AS device_id, count(DISTINCT user_id) AS accounts,
+    {shared.FRAUD_MEASURES}
+FROM purchases WHERE device_id IS NOT NULL GROUP BY 1 HAVING accounts >= 2
+"""
+
 _VALUES_AND_AGES = """
-    SELECT unnest(['purchase_value', 'age']) AS column_name, class, unnest([purchase_value, age]) AS x
+    SELECT unnest(['purchase_value', 'age']) AS column_name, class,
+        unnest([purchase_value, age]) AS x
     FROM purchases"""
 
 VALUE_AND_AGE_HISTOGRAMS = f"SELECT * EXCLUDE (density) FROM ({_histogram(_VALUES_AND_AGES, 40)})"

@@ -70,6 +70,13 @@ def country_attribution_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
     return explanations.category_effects(model.explain(test), model.feature_names, "country")
 
 
+def attribution_by_time_and_age(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The hours, weekdays and five-year age bands that push the tree model towards fraud."""
+    model, test = _model_and_test(spark, sf_dir)
+    widths = {"hour_of_day": 1, "day_of_week": 1, "age": 5}
+    return explanations.banded_effects(model.explain(test), model.feature_names, widths)
+
+
 def _model_and_test(
     spark: SparkSession, sf_dir: str, model: str = "tree_nodes"
 ) -> tuple[FraudModel, DataFrame]:

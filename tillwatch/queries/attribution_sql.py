@@ -29,7 +29,8 @@ agreements AS (
     FROM cells JOIN players USING (feature) GROUP BY ALL),
 payoffs AS (
     SELECT leaf_id, agreed, feature, sum(
-        if(joined, worth, -worth) * factorial(others) * factorial(size - others - 1) / factorial(size)
+        if(joined, worth, -worth)
+            * factorial(others) * factorial(size - others - 1) / factorial(size)
     ) AS payoff
     FROM (
         SELECT *, members & own_bit > 0 AS joined, bit_count(members & ~own_bit)::INT AS others
@@ -84,7 +85,8 @@ FROM tested JOIN influence USING (feature) WHERE rank <= 20
 CASE_BREAKDOWNS = f"""
 WITH {TREE_EXPLANATIONS}
 SELECT case_name, feature, row_id, feature_value, contribution, base_value,
-    base_value + sum(contribution) OVER (PARTITION BY case_name ORDER BY feature_no) AS running_total
+    base_value + sum(contribution) OVER (PARTITION BY case_name ORDER BY feature_no)
+        AS running_total
 FROM cases JOIN tested USING (row_id)
 """
 
@@ -122,3 +124,13 @@ SELECT feature[9:] AS country, count(*) AS total_rows, avg(class) AS fraud_rate,
     avg(contribution) AS mean_contribution
 FROM tested WHERE starts_with(feature, 'country_') AND feature_value = 1 GROUP BY feature
 """
+
+ATTRIBUTION_BY_TIME_AND_AGE = f"""
+WITH {TREE_EXPLANATIONS}
+SELECT feature, floor(feature_value / width) * width AS band_start, count(*) AS total_rows,
+    avg(class) AS fraud_rate, avg(contribution) AS mean_contribution
+FROM tested
+JOIN (VALUES ('hour_of_day', 1), ('day_of_week', 1), ('age', 5)) bands (feature, width)
+    USING (feature)
+GROUP BY ALL
+"""

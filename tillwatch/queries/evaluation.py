@@ -20,6 +20,11 @@ def classification_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return metrics.classification_report(metrics.outcome_counts(Warehouse(spark, sf_dir).scores()))
 
 
+def score_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each model's scores compare with the observed fraud rate, in ten bands."""
+    return metrics.calibration(Warehouse(spark, sf_dir).scores())
+
+
 def precision_recall_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every point of each model's precision-recall curve."""
     return metrics.precision_recall_curve(_sweep(spark, sf_dir))

@@ -34,6 +34,13 @@ SELECT model_name, 'accuracy', NULL, NULL, avg((class = prediction)::INT), count
 FROM decided GROUP BY 1
 """
 
+SCORE_CALIBRATION = f"""
+WITH {shared.SCORE_SWEEP}
+SELECT model_name, least(floor(score * 10), 9)::INT AS band, count(*) AS total_rows,
+    avg(score) AS mean_score, avg(class) AS fraud_rate
+FROM usable GROUP BY ALL
+"""
+
 PRECISION_RECALL_CURVE = f"""
 WITH {shared.SCORE_SWEEP}
 SELECT model_name, point_no, threshold, tp / (tp + fp) AS precision,
@@ -72,7 +79,8 @@ BEST_F1_THRESHOLD = f"""
 WITH {shared.SCORE_SWEEP},
 defaults AS (
     SELECT model_name, f1 AS default_f1 FROM ({shared.ranking_metrics("usable", "model_name")}))
-SELECT model_name, threshold, tp, fp, frauds - tp AS fn, 2 * tp / (tp + fp + frauds) AS f1, default_f1
+SELECT model_name, threshold, tp, fp, frauds - tp AS fn, 2 * tp / (tp + fp + frauds) AS f1,
+    default_f1
 FROM sweep JOIN defaults USING (model_name)
 QUALIFY 1 = row_number() OVER (PARTITION BY model_name ORDER BY f1 DESC, threshold DESC)
 """

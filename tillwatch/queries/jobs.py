@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.frames import stack
 from tillwatch.operators.features import NUMERIC_FEATURES
 from tillwatch.operators.geo import CountryLookup
 from tillwatch.plans import (
@@ -20,7 +21,7 @@ from tillwatch.plans import (
 )
 from tillwatch.plans.current_tables import CurrentPurchases, CurrentVelocities
 from tillwatch.queries.warehouse import Warehouse
-from tillwatch.runtime import scratch_folder, stack
+from tillwatch.runtime import scratch_folder
 
 
 def preprocess_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ EDA_REPORT_JOB = f"""
 WITH {shared.CLEAN_PURCHASES},
 countries AS (SELECT country, {shared.FRAUD_MEASURES} FROM clean GROUP BY country)
 SELECT section, item, {shared.FRAUD_MEASURES}
-FROM (SELECT *, 'all' AS "all" FROM clean) UNPIVOT (item FOR section IN ("all", source, browser, sex))
+FROM (SELECT *, 'all' AS "all" FROM clean)
+    UNPIVOT (item FOR section IN ("all", source, browser, sex))
 GROUP BY ALL
 UNION ALL (SELECT 'top_count', * FROM countries ORDER BY fraud_count DESC, country LIMIT 15)
 UNION ALL (

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.frames import stack
+from tillwatch.models.splits import Splits, read_test_csv
 from tillwatch.operators import balancing, neighbours, splitting
 from tillwatch.operators.scaling import Scaler
 from tillwatch.queries.warehouse import Warehouse
-from tillwatch.runtime import materialize, scratch_folder, stack
-from tillwatch.sources.splits import Splits, read_test_csv
+from tillwatch.runtime import materialize, scratch_folder
 
 
 def stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ FROM scaled GROUP BY split
 
 BALANCED_CLASS_WEIGHTS = """
 SELECT row_id, class,
-    count(*) OVER () / (count(DISTINCT class) OVER () * count(*) OVER (PARTITION BY class)) AS weight
+    count(*) OVER () / (count(DISTINCT class) OVER () * count(*) OVER (PARTITION BY class))
+        AS weight
 FROM model_rows WHERE split = 'train'
 """
 

@@ -55,7 +55,8 @@ FROM legacy_transactions GROUP BY ALL
 
 _CLEANING_STAGES = f"""
 raw AS (
-    SELECT * REPLACE ({shared.number("purchase_value")} AS purchase_value) FROM legacy_transactions),
+    SELECT * REPLACE ({shared.number("purchase_value")} AS purchase_value)
+    FROM legacy_transactions),
 typed AS ({FIX_TYPES}),
 filled AS ({shared.filled("typed", ("purchase_value", "age"), _LEGACY_TEXTS)}),
 complete AS (FROM filled WHERE COLUMNS(*) IS NOT NULL),

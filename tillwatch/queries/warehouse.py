@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.learners import unnamed_features
+from tillwatch.models.splits import Splits
 from tillwatch.operators.geo import geolocate
 from tillwatch.operators.metrics import usable_scores
 from tillwatch.runtime import spread
 from tillwatch.sources import files
-from tillwatch.sources.splits import Splits
 from tillwatch.sources.tables import read_feature_names, read_table
 
 
@@ -37,7 +37,7 @@ class Warehouse:
         return self.location("shop_transactions"), self.location("ip_ranges")
 
     def purchases(self, *columns: str) -> DataFrame:
-        """Every purchase once. Rows that share a ``txn_id`` are copies, so only ``columns`` move."""
+        """Every purchase once. Rows sharing a ``txn_id`` are copies, so only ``columns`` move."""
         return self.table("shop_transactions").select("txn_id", *columns).distinct()
 
     def located_purchases(self, *columns: str) -> DataFrame:

@@ -4,18 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
 from typing import Any
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tillwatch.errors import InputError
 from tillwatch.sources import files
@@ -82,30 +78,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     A larger one is left to a shuffle join, in which adaptive execution splits hot keys.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def collect_at_most(df: DataFrame, max_rows: int, what: str) -> list[dict[str, Any]]:
-    """Fetch a summary that must be small; fail, rather than cut it short, if it is not."""
-    table = df.limit(max_rows + 1).toArrow()
-    if table.num_rows > max_rows:
-        raise InputError(f"more than {max_rows:,} {what}")
-    return table.to_pylist()
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
-    """A frame of a few given rows, made through Arrow so that it needs no Python task."""
-    schema = StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of several frames with the same columns."""
-    return reduce(lambda first, second: first.unionByName(second), frames)
-
-
-def stack(frames: Mapping[Any, DataFrame], label: str, *columns: str) -> DataFrame:
-    """The given, or all, columns of several frames, led by a ``label`` with each frame's key."""
-    return union_all(
-        df.select(F.lit(key).alias(label), *(columns or ["*"])) for key, df in frames.items()
-    )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.errors import InputError
+from tillwatch.functions.columns import evaluated_once
 from tillwatch.functions.text import parse_decimal, parse_integer, parse_truncated, split_record
 from tillwatch.functions.times import parse_timestamp
 from tillwatch.runtime import materialize
@@ -90,22 +91,23 @@ class Delivery:
             F.size(fields) != len(self.header),
             F.format_string(f"%d fields instead of {len(self.header)}", F.size(fields)),
         )
-        # Behind a generator the line is split once; filters would otherwise each repeat that work.
-        split = F.explode(F.array(split_record(F.col("line")))).alias("fields")
+        split = evaluated_once(split_record(F.col("line"))).alias("fields")
         return self.records.select("file_name", "line", split).withColumn("reason", reason)
 
     def parse(self, layout: Layout) -> DataFrame:
         """The records with a typed ``row``, and the ``reason`` if they are to be rejected."""
-        values, reasons = [], [F.col("reason")]
+        texts = {name: F.get("fields", self.header.index(name)) for name in layout}
+        values = [
+            field.parse(F.when(texts[name] != "", texts[name])).alias(name)
+            for name, field in layout.items()
+        ]
+        reasons = [F.col("reason")]
         for name, field in layout.items():
-            text = F.get("fields", self.header.index(name))
-            value = field.parse(F.when(text != "", text))
-            values.append(value.alias(name))
             if not field.lenient:
-                given = F.lit(True) if field.required else text != ""
-                reasons.append(F.when(given & value.isNull(), f"bad {name}"))
-        outcome = F.struct(F.struct(*values).alias("row"), F.coalesce(*reasons).alias("reason"))
-        return self.fields().select("file_name", "line", F.inline(F.array(outcome)))
+                expected = (texts[name] != "") | field.required
+                reasons.append(F.when(expected & F.col("row")[name].isNull(), f"bad {name}"))
+        typed = self.fields().withColumn("row", evaluated_once(F.struct(*values)))
+        return typed.select("file_name", "line", "row", F.coalesce(*reasons).alias("reason"))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

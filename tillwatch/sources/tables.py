@@ -13,7 +13,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.errors import InputError
-from tillwatch.runtime import collect_at_most, concurrently, small_frame
+from tillwatch.frames import collect_at_most, small_frame
+from tillwatch.runtime import concurrently
 from tillwatch.sources import files, schemas
 
 log = logging.getLogger(__name__)
@@ -21,7 +22,9 @@ log = logging.getLogger(__name__)
 MAX_FEATURES = 20_000
 
 
-def read_table(spark: SparkSession, location: str, schema: schemas.Schema | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, location: str, schema: schemas.Schema | None = None
+) -> DataFrame:
     """Read a table as stored, or check it against a declared schema."""
     if not files.exists(spark, location):
         raise InputError(f"there is no table at {location}")

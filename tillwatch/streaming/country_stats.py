@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.frames import union_all
 from tillwatch.operators.geo import CountryLookup
 from tillwatch.operators.updates import stored_versions
 from tillwatch.plans.current_tables import CurrentPurchases
-from tillwatch.runtime import union_all
 from tillwatch.sources import files
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.streaming.streams import start_stream

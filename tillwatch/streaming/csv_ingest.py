@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.runtime import broadcast_if_small, cached, concurrently, small_frame
+from tillwatch.frames import small_frame
+from tillwatch.runtime import broadcast_if_small, cached, concurrently
 from tillwatch.sources import csv_files, files
 from tillwatch.sources.csv_files import PURCHASE_LAYOUT, Delivery
 from tillwatch.sources.tables import read_table, write_table

@@ -17,7 +17,7 @@ _KEYS = ("hour_start", "source")
 
 
 def start(purchases: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``hourly_rates`` current. A late purchase revises its hour; a redelivered one doesn't."""
+    """Keep ``hourly_rates`` current. Late purchases revise their hour; redelivered ones don't."""
     table = _table(purchases.sparkSession, output)
     placed = purchases.dropna(subset=["purchase_time", "source"]).select(
         "txn_id",

@@ -37,7 +37,8 @@ def start_stream(
 ) -> StreamingQuery:
     """Run a batch ``every`` interval, such as '1 minute'; without one, catch up and stop."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = writer.option("checkpointLocation", files.join(output, "checkpoint")).trigger(**trigger)
+    checkpoint = files.join(output, "checkpoint")
+    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
     # A query copies the session's settings as it starts, so the defaults need not outlast that.
     unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
     try:

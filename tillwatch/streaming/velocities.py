@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.operators.updates import revised_velocities
+from tillwatch.operators.updates import recount_scope, revised_velocities
 from tillwatch.operators.velocity import add_velocity
 from tillwatch.runtime import cached
 from tillwatch.sources import files
@@ -28,9 +28,11 @@ def start(purchases: DataFrame, output: str, every: str | None = None) -> Stream
             table.replace(add_velocity(delivered.distinct()), batch)
         elif last_commit < batch:
             with cached(delivered.distinct()) as arrivals:
-                table.upsert(revised_velocities(table.read(), arrivals).drop("old_count"), batch)
+                with cached(recount_scope(table.read(), arrivals)) as scope:
+                    table.upsert(revised_velocities(scope).drop("old_count"), batch)
 
-    writer = purchases.select("txn_id", "user_id", "purchase_time").writeStream.foreachBatch(recount)
+    events = purchases.select("txn_id", "user_id", "purchase_time")
+    writer = events.writeStream.foreachBatch(recount)
     return start_stream(purchases.sparkSession, writer, output, every)
 
 
