@@ -28,6 +28,8 @@ from tillwatch.sources import files
 # Fitting makes thousands of passes. A task should be worth its overhead, and fit in memory.
 _MIN_VALUES_PER_TASK = 2**20
 _MAX_VALUES_PER_TASK = 2**24
+# Every task carries the lineage back to the last checkpoint of the predictions.
+_TREES_PER_CHECKPOINT = 4
 
 
 @dataclass(frozen=True)
@@ -90,6 +92,7 @@ class BoostedLearner:
             subsamplingRate=self.row_share,
             maxBins=self.max_bins,
             seed=self.seed,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
         ).fit(_instances(train, weight, sum(sizes.values()) * width))
 
 
