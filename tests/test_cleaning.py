@@ -55,6 +55,7 @@ def test_empty_table(spark):
     cleaner = cleaning.Cleaner.fit(raw)
     assert {row[2:] for row in rows_of(cleaner.audit(raw, cleaner.clean(raw)))} == {(0, 0, 0)}
     assert {row[3:] for row in rows_of(profiling.column_profile(raw))} == {(0, 0, 0)}
+    assert rows_of(profiling.approx_medians(raw, ["age"])) == [("age", 0, 0, None)]
 
 
 def test_awkward_column_names(spark):

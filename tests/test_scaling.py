@@ -26,7 +26,12 @@ def test_saving_loses_nothing(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("vectors", "message"), [([], "no training rows"), ([[1.0], [1.0, 2.0]], "number of features")]
+    ("vectors", "message"),
+    [
+        ([], "no training rows"),
+        ([[1.0], [1.0, 2.0]], "number of features"),
+        ([[1.0, 2.0], [1.0, np.inf]], "feature 1 has missing or infinite values"),
+    ],
 )
 def test_unusable_rows_fail_clearly(spark, vectors, message):
     with pytest.raises(InputError, match=message):

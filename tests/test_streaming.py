@@ -93,6 +93,7 @@ def test_enrichment_keeps_late_rows_and_drops_redelivered_ones(spark, tmp_path):
 def test_late_purchases_raise_counts_that_were_already_delivered(spark, tmp_path):
     hours = [0, 24, 30, 48, 72, 100, 24, 23, 47, -1]
     rows = [purchase(n, purchase_time=NOON + hour * HOUR) for n, hour in enumerate(hours)]
+    rows.append(purchase(10, purchase_time=datetime.min))
     unplaced = [purchase(20, user_id=None), purchase(21, purchase_time=None)]
     batches = [rows[:6] + unplaced[:1], unplaced, rows[4:]]
     deliveries = [purchases(spark, *batch) for batch in batches]

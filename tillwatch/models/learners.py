@@ -44,13 +44,14 @@ class LogisticLearner:
         """Fit on standardised examples."""
         sizes = _two_classes(train)
         rows = sum(sizes.values())
+        tasks = _task_count(train, rows * len(feature_names))
         fitted = LogisticRegression(
             weightCol="weight",
             regParam=1 / (self.c * rows),
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-        ).fit(_instances(train, balanced_weight(sizes), rows * len(feature_names)))
+        ).fit(_instances(train.coalesce(tasks), balanced_weight(sizes)))
         weights = tuple(fitted.coefficients.toArray().tolist())
         unscaled = (0.0,) * len(weights), (1.0,) * len(weights)
         return LinearClassifier(tuple(feature_names), *unscaled, weights, fitted.intercept)
@@ -82,6 +83,7 @@ class BoostedLearner:
         """Fit and return Spark ML's own model."""
         sizes = _two_classes(train)
         weight = F.when(F.col("class") == 1, sizes[0] / sizes[1]).otherwise(1.0)
+        ordered = _in_fixed_order(train, _task_count(train, sum(sizes.values()) * width))
         return GBTClassifier(
             weightCol="weight",
             maxIter=self.trees,
@@ -93,7 +95,7 @@ class BoostedLearner:
             maxBins=self.max_bins,
             seed=self.seed,
             checkpointInterval=_TREES_PER_CHECKPOINT,
-        ).fit(_instances(train, weight, sum(sizes.values()) * width))
+        ).fit(materialize(_instances(ordered, weight)))
 
 
 Learner = LogisticLearner | BoostedLearner
@@ -157,19 +159,18 @@ def _splittable_features(train: DataFrame, leaf_rows: int) -> list[bool]:
     return [place == 0 or int(min(pair)) >= leaf_rows for place, pair in enumerate(zip(*sides))]
 
 
-def _instances(train: DataFrame, weight: Column, values: int) -> DataFrame:
-    """The examples as Spark ML takes them, stored in an order that depends only on their ids.
-
-    That makes a fit repeatable, and lets a lost executor's share be read again cheaply.
-    """
+def _task_count(train: DataFrame, values: int) -> int:
     cores = train.sparkSession.sparkContext.defaultParallelism
     busy_cores = min(cores, math.ceil(values / _MIN_VALUES_PER_TASK))
-    tasks = max(1, busy_cores, math.ceil(values / _MAX_VALUES_PER_TASK))
-    ordered = (
-        train.select(example_identity(train).alias("identity"), "class", "features")
-        .repartition(tasks, "identity")
-        .sortWithinPartitions("identity")
-    )
+    return max(1, busy_cores, math.ceil(values / _MAX_VALUES_PER_TASK))
+
+
+def _in_fixed_order(train: DataFrame, tasks: int) -> DataFrame:
+    """The examples in an order that depends only on their ids, since Spark ML samples by place."""
+    identified = train.withColumn("_identity", example_identity(train))
+    return identified.repartition(tasks, "_identity").sortWithinPartitions("_identity")
+
+
+def _instances(train: DataFrame, weight: Column) -> DataFrame:
     vector = array_to_vector(F.col("features")).alias("features")
-    label = F.col("class").alias("label")
-    return materialize(ordered.select(label, weight.alias("weight"), vector))
+    return train.select(F.col("class").alias("label"), weight.alias("weight"), vector)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.frames import stack
+from tillwatch.frames import small_frame, stack
 from tillwatch.functions.columns import array_of, column, nan_to_null, quoted
 
 # 2^14 entries per sketch: exact up to that many values, a standard error of 0.8% beyond.
@@ -48,9 +48,12 @@ def approx_medians(df: DataFrame, names: Sequence[str], rank_error: float = 0.00
     """Per numeric column, exact counts and a median within ``rank_error``, from one scan."""
     values = df.select([nan_to_null(df.schema[name]).cast("double").alias(name) for name in names])
     cells = values.unpivot([], [quoted(name) for name in names], "column_name", "value")
+    # One extra null per column keeps the columns of an empty table in the result.
+    blanks = small_frame(df.sparkSession, [(name,) for name in names], "column_name string")
+    cells = cells.unionByName(blanks.coalesce(1), allowMissingColumns=True)
     return cells.groupBy("column_name").agg(
         F.count("value").alias("value_count"),
-        F.count_if(F.col("value").isNull()).alias("missing_count"),
+        (F.count_if(F.col("value").isNull()) - 1).alias("missing_count"),
         F.percentile_approx("value", 0.5, round(2 / rank_error)).alias("approx_median"),
     )
 

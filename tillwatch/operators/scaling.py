@@ -44,6 +44,8 @@ class Scaler:
         shrink = (found["count"] - 1) / found["count"]
         centers, spreads = [], []
         for mean, variance, low, high in zip(*found[1:]):
+            if not math.isfinite(mean + variance):
+                raise InputError(f"feature {len(centers)} has missing or infinite values")
             constant = low == high or variance <= 0
             centers.append(float(low if constant else mean))
             spreads.append(1.0 if constant else math.sqrt(variance * shrink))

@@ -7,15 +7,13 @@ every join is first reduced to the keys that changed, so it is scanned but not s
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.frames import union_all
 from tillwatch.operators.cleaning import without_nans
 from tillwatch.operators.velocity import add_velocity
-from tillwatch.runtime import MAX_BROADCAST_ROWS, broadcast_if_small
+from tillwatch.runtime import broadcast_if_small
 
 VERSION = ("received_at", "last_update_id")
 
@@ -40,7 +38,10 @@ def latest_versions(updates: DataFrame) -> DataFrame:
 
 def stored_versions(stored: DataFrame, versions: DataFrame) -> DataFrame:
     """The stored rows of the purchases in ``versions``, which should be cached or stored."""
-    return stored.join(broadcast_if_small(versions.select("txn_id")), "txn_id", "left_semi")
+    ids = versions.select("txn_id")
+    first, last, count = ids.agg(F.min("txn_id"), F.max("txn_id"), F.count("*")).first()
+    in_range = stored.where(F.col("txn_id").between(F.lit(first), F.lit(last)))
+    return in_range.join(broadcast_if_small(ids, rows=count), "txn_id", "left_semi")
 
 
 def newer_versions(latest: DataFrame, present: DataFrame) -> DataFrame:
@@ -89,18 +90,16 @@ def revised_velocities(scope: DataFrame) -> DataFrame:
 def _rows_near(stored: DataFrame, moved: DataFrame) -> DataFrame:
     """The stored rows within a day of a moved one; those of the day before aren't ``_affected``."""
     time = F.col("purchase_time")
-    day = time.cast("date")
-    first, last, count = moved.agg(F.min(day), F.max(day), F.count("*")).first()
+    day = F.unix_date(time.cast("date"))
+    first, last, count = moved.agg(F.min(day) - 1, F.max(day) + 2, F.count("*")).first()
+    start, stop = (F.date_from_unix_date(F.lit(n)).cast("timestamp_ntz") for n in (first, last))
     days = (
         moved.select("user_id", time, F.explode(F.lit([-1, 0, 1])).alias("shift"))
-        .groupBy("user_id", F.date_add(day, "shift").alias("_day"))
+        .groupBy("user_id", (day + F.col("shift")).alias("_day"))
         .agg((F.max("shift") >= 0).alias("_affected"))
     )
+    days = broadcast_if_small(days, rows=3 * count)
 
-    def midnight(of: date | None, shift: int) -> Column:
-        return F.date_add(F.lit(of).cast("date"), shift).cast("timestamp_ntz")
-
-    # The plain time range lets the scan skip files; the join then narrows it to the accounts.
-    period = stored.where((time >= midnight(first, -1)) & (time < midnight(last, 2)))
-    days = F.broadcast(days) if 3 * count <= MAX_BROADCAST_ROWS else days
+    # The plain time range lets the scan skip data; the join then narrows it to the accounts.
+    period = stored.where((time >= start) & (time < stop))
     return period.withColumn("_day", day).join(days, ["user_id", "_day"]).drop("_day")

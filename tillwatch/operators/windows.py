@@ -126,25 +126,23 @@ def _find_cuts(
     """Where to cut the groups of more than about ``segment_rows`` rows; None if there are none.
 
     The sample is a deterministic filter, which Spark pushes below a ``distinct`` into the scan.
+    It is thinned until it yields at most ``_MAX_CUTS`` cuts, before any group of it is sorted.
     """
     stride = max(1, segment_rows // _SAMPLES_PER_SEGMENT)
     step = segment_rows // stride
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_order"))
     while True:
-        chosen = (
-            rows.where(random_bits("segments", 0, *identity) % stride == 0)
-            .select(*keys, "_order", place.alias("_place"))
-            .where(F.col("_place") % step == 0)
-        )
-        found = chosen.limit(_MAX_CUTS + 1).collect()
-        if len(found) <= _MAX_CUTS:
+        sample = rows.where(random_bits("segments", 0, *identity) % stride == 0)
+        wanted = sample.groupBy(*keys).count().agg(F.sum(F.floor(F.col("count") / step))).first()[0]
+        if not wanted:
+            return None
+        if wanted <= _MAX_CUTS:
             break
-        stride *= 2 * math.ceil(chosen.count() / _MAX_CUTS)
-    if not found:
-        return None
+        stride *= math.ceil(wanted / _MAX_CUTS)
 
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_order"))
+    chosen = sample.select(*keys, "_order", (place % step == 0).alias("_is_cut")).where("_is_cut")
     by_group = defaultdict(set)
-    for row in found:
+    for row in chosen.collect():
         by_group[row[: len(keys)]].add(row["_order"])
     groups, values = [], []
     for group, own in by_group.items():

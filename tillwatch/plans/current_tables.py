@@ -20,7 +20,7 @@ class CurrentPurchases:
     """The newest version of every purchase, uncleaned, with its country."""
 
     def __init__(self, spark: SparkSession, folder: str, lookup: CountryLookup) -> None:
-        self.table = KeyedTable(spark, folder, ["txn_id"])
+        self.table = KeyedTable(spark, folder, ["txn_id"], sort_by="txn_id")
         self.lookup = lookup
 
     def start(self, purchases: DataFrame) -> None:
@@ -41,7 +41,7 @@ class CurrentVelocities:
     _COLUMNS = ("txn_id", "user_id", "purchase_time")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, folder, ["txn_id"])
+        self.table = KeyedTable(spark, folder, ["txn_id"], sort_by="purchase_time")
 
     def start(self, purchases: DataFrame) -> None:
         """Store the counts of the purchases as first delivered, unless the table exists already."""

@@ -72,9 +72,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast of a narrow, stored or cached frame if a count shows that it is small.
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, rows: int | None = None
+) -> DataFrame:
+    """Hint a broadcast of a narrow frame if it has at most ``max_rows``.
 
-    A larger one is left to a shuffle join, in which adaptive execution splits hot keys.
+    Without an upper bound in ``rows`` it is counted, and so should be stored or cached. A larger
+    frame is left to a shuffle join, in which adaptive execution splits hot keys.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if (df.count() if rows is None else rows) <= max_rows else df

@@ -27,12 +27,14 @@ _CHANGES = "changes"
 class KeyedTable:
     """A stored table with one row per non-null key.
 
+    Files are sorted by ``sort_by``, so that a range filter on that column skips most of each.
     After ``max_changes`` upserts they are folded into a new snapshot, to keep reading cheap.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
+    sort_by: str | None = None
     max_changes: int = 32
 
     def last_commit(self) -> int:
@@ -94,6 +96,8 @@ class KeyedTable:
     def _write(self, rows: DataFrame, commit: int, kind: str) -> None:
         if commit in self._commits(kind):
             raise FileExistsError(self._location(commit, kind))
+        if self.sort_by is not None:
+            rows = rows.sortWithinPartitions(self.sort_by)
         write_table(rows, self.folder, _commit_name(commit, kind))
 
 

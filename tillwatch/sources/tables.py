@@ -64,4 +64,5 @@ def read_feature_names(spark: SparkSession, location: str) -> tuple[str, ...]:
 def log_table(title: str, report: DataFrame, max_rows: int = 50) -> None:
     """Show the first rows of a small, stored report in the job's log."""
     if log.isEnabledFor(logging.INFO):
-        log.info("%s\n%s", title, report.limit(max_rows).toPandas().to_string(index=False))
+        rows = report.limit(max_rows).toArrow().to_pandas(integer_object_nulls=True)
+        log.info("%s\n%s", title, rows.to_string(index=False))

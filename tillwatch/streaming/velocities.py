@@ -42,4 +42,4 @@ def read(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, files.join(output, "velocities"), ["txn_id"])
+    return KeyedTable(spark, files.join(output, "velocities"), ["txn_id"], sort_by="purchase_time")
