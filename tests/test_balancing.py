@@ -41,6 +41,12 @@ def test_oversampling_follows_the_seed_not_the_layout(spark):
     assert result != rows_of(balancing.oversample(rows, seed=7))
 
 
+def test_synthetic_rows_are_made_by_all_cores(spark):
+    made = balancing.oversample(classes_of(spark, 2000, 6)).where("row_id IS NULL")
+    tasks = made.selectExpr("spark_partition_id()").distinct().count()
+    assert tasks == spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("sizes", [(6, 40), (30, 6, 11), (8, 8), (2, 2)])
 def test_every_class_reaches_the_largest(spark, sizes):
     balanced = balancing.oversample(classes_of(spark, *sizes))

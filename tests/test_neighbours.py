@@ -61,6 +61,12 @@ def test_fewer_rows_than_neighbours(spark, size, pairs):
     assert nearest_neighbours(examples(spark, np.eye(size))).count() == pairs
 
 
+def test_other_numeric_types_are_accepted(spark):
+    for number in ("double", "float"):
+        rows = spark.range(2).selectExpr("int(id) AS row_id", f"array({number}(id)) AS features")
+        assert rows_of(nearest_neighbours(rows)) == [(0, 1, 1, 1.0), (1, 1, 0, 1.0)]
+
+
 def test_features_must_be_finite(spark):
     with pytest.raises(InputError, match="1 rows have a missing or infinite feature"):
         nearest_neighbours(examples(spark, [[1.0], [np.nan]]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping
 from functools import partial
 
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 NEIGHBOURS = 5
 
 _MAX_CLASSES = 1000
+_DRAWS_PER_TASK = 2_000_000
 
 
 def class_sizes(rows: DataFrame) -> dict[int, int]:
@@ -86,9 +88,10 @@ def oversample(
     result = real.withColumns({name: F.lit(None).cast(kind) for name, kind in blanks.items()})
     for label, size in sizes.items():
         if size < largest:
-            pairs = _neighbour_pairs(real.where(F.col("class") == label), neighbours, slack)
-            synthetic = _interpolate(pairs, size * neighbours, largest - size, label, seed)
-            result = result.unionByName(synthetic, allowMissingColumns=True)
+            members = materialize(real.where(F.col("class") == label))
+            pairs = _neighbour_pairs(members, neighbours, slack)
+            draws = _draw(pairs, size * neighbours, largest - size, label, seed)
+            result = result.unionByName(_interpolate(draws, members), allowMissingColumns=True)
     return result
 
 
@@ -115,37 +118,38 @@ def split_summary(scaled: DataFrame) -> DataFrame:
 
 
 def _neighbour_pairs(members: DataFrame, neighbours: int, slack: float) -> DataFrame:
-    """Every row of one class with each of its neighbours, numbered from 0 by ``pair_no``."""
-    members = materialize(members)
+    """The ids of every row of one class and each of its neighbours, numbered from 0."""
+    ids = members.select("row_id", "class")
     near, numbered = concurrently(
         members.sparkSession,
         partial(nearest_neighbours, members, neighbours, slack),
-        partial(running_sums, members, ["class"], F.col("row_id"), {"member_no": F.lit(1)}),
+        partial(running_sums, ids, ["class"], F.col("row_id"), {"member_no": F.lit(1)}),
     )
-    targets = members.select(F.col("row_id").alias("neighbour_id"), F.col("features").alias("to"))
     pair_no = (F.col("member_no") - 1) * neighbours + F.col("neighbour_rank") - 1
-    return (
-        near.join(numbered, "row_id")
-        .join(targets, "neighbour_id")
-        .select(pair_no.alias("pair_no"), "class", "row_id", "neighbour_id", "features", "to")
+    return near.join(numbered, "row_id").select(
+        pair_no.alias("pair_no"), F.col("row_id").alias("base_id"), "neighbour_id"
     )
 
 
-def _interpolate(
-    pairs: DataFrame, pair_count: int, needed: int, label: int, seed: int
-) -> DataFrame:
-    """Draw pairs uniformly. The draws are narrow rows; vectors arise after the last shuffle."""
-    draws = pairs.sparkSession.range(needed).select(
+def _draw(pairs: DataFrame, pair_count: int, needed: int, label: int, seed: int) -> DataFrame:
+    """Draw pairs and gaps uniformly.
+
+    The draws are spread by hand: Spark would pack such narrow rows into few tasks, unaware that
+    each is about to gain a vector.
+    """
+    spark = pairs.sparkSession
+    draws = spark.range(needed).select(
         F.col("id").alias("draw_no"),
         F.pmod(random_bits(f"pair of {label}", seed, "id"), F.lit(pair_count)).alias("pair_no"),
         random_fraction(f"gap of {label}", seed, "id").alias("gap"),
     )
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(needed / _DRAWS_PER_TASK))
+    return draws.join(pairs, "pair_no").drop("pair_no").repartition(tasks, "draw_no")
+
+
+def _interpolate(draws: DataFrame, members: DataFrame) -> DataFrame:
+    bases = members.withColumnRenamed("row_id", "base_id")
+    targets = members.select(F.col("row_id").alias("neighbour_id"), F.col("features").alias("to"))
     between = F.zip_with("features", "to", lambda base, to: base + F.col("gap") * (to - base))
-    return draws.join(pairs, "pair_no").select(
-        "class",
-        between.alias("features"),
-        "draw_no",
-        F.col("row_id").alias("base_id"),
-        "neighbour_id",
-        "gap",
-    )
+    joined = draws.join(targets, "neighbour_id").join(bases, "base_id")
+    return joined.withColumn("features", between).drop("to")

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillwatch.errors import InputError
@@ -25,9 +25,10 @@ from tillwatch.functions.arrow import to_lists, to_matrix
 from tillwatch.functions.columns import random_bits, random_fraction
 from tillwatch.operators.kd_tree import TIE_MARGIN, KdTree, nearest
 from tillwatch.runtime import broadcast_if_small, materialize
+from tillwatch.sources.schemas import conform
 
-# With this slack a neighbour is at most twice as far as the true one, and nearly all are exact.
-APPROXIMATE = 1.0
+# With this slack a neighbour is at most 1.5 times as far as the true one; nearly all are exact.
+APPROXIMATE = 0.5
 
 _MIN_BLOCK_ROWS = 1024
 _MAX_BLOCK_VALUES = 2**23
@@ -75,6 +76,59 @@ class _Grid:
         return F.arrow_udf(route, "array<int>")(features, reach)
 
 
+@dataclass(frozen=True)
+class _Search:
+    """The two passes over the blocks; each gives every asking row a list of what it ``found``.
+
+    The number of tasks is explicit, since the work is far larger than the shuffled bytes suggest.
+    """
+
+    width: int
+    count: int
+    slack: float
+    tasks: int
+
+    def at_home(self, placed: DataFrame) -> DataFrame:
+        """Search every row's own block."""
+
+        def in_block(members: pa.Table) -> pa.Table:
+            found = self._nearest(members, members, np.full(len(members), np.inf))
+            features = members["features"].cast(pa.list_(pa.float64()))
+            rows = members.select(["block", "row_id"])
+            return rows.append_column("features", features).append_column("found", found)
+
+        layout = f"block int, row_id bigint, features array<double>, {_FOUND}"
+        return self._grouped(placed, "block").applyInArrow(in_block, layout)
+
+    def away(self, visitors: DataFrame, members: DataFrame, *keys: str) -> DataFrame:
+        """Search the blocks that rows visit, each within its ``radius``."""
+
+        def in_block(asking: pa.Table, own: pa.Table) -> pa.Table:
+            if not (len(asking) and len(own)):
+                asking, own = asking.slice(0, 0), own.slice(0, 0)
+            found = self._nearest(own, asking, asking["radius"].to_numpy())
+            return pa.table({"row_id": asking["row_id"], "found": found})
+
+        meetings = self._grouped(visitors, *keys).cogroup(self._grouped(members, *keys))
+        return meetings.applyInArrow(in_block, f"row_id bigint, {_FOUND}")
+
+    def _grouped(self, rows: DataFrame, *keys: str) -> GroupedData:
+        return rows.repartition(self.tasks, *keys).groupBy(*keys)
+
+    def _nearest(self, members: pa.Table, asking: pa.Table, radius: np.ndarray) -> pa.Array:
+        owners, ids, distances = nearest(
+            to_matrix(members["features"], self.width),
+            members["row_id"].to_numpy(),
+            to_matrix(asking["features"], self.width),
+            asking["row_id"].to_numpy(),
+            radius,
+            self.count,
+            self.slack,
+        )
+        finds = pa.StructArray.from_arrays([distances, ids], ["distance", "neighbour_id"])
+        return to_lists(owners, finds, len(asking))
+
+
 def nearest_neighbours(
     points: DataFrame, count: int = 5, slack: float = 0.0, max_block_rows: int | None = None
 ) -> DataFrame:
@@ -85,59 +139,26 @@ def nearest_neighbours(
     ``distance``. It is exact unless ``slack`` is positive; then far less is searched, and each
     distance is within the factor ``1 + slack`` of the exact one.
     """
-    points = points.select("row_id", "features")
+    points = conform(points, {"row_id": "bigint", "features": "array<double>"}, "the points")
     rows, width = _measure(points)
     max_block_rows = max_block_rows or max(_MIN_BLOCK_ROWS, _MAX_BLOCK_VALUES // width)
     cores = points.sparkSession.sparkContext.defaultParallelism
     block_rows = min(max_block_rows, max(_MIN_BLOCK_ROWS, math.ceil(rows / cores)))
     grid = _plan_grid(points, rows, width, block_rows)
     tasks = min(grid.block_count, max(cores, math.ceil(rows * width / _MAX_BLOCK_VALUES)))
-
-    def search(members: pa.Table, asking: pa.Table, radius: np.ndarray) -> pa.Array:
-        owners, ids, distances = nearest(
-            to_matrix(members["features"], width),
-            members["row_id"].to_numpy(),
-            to_matrix(asking["features"], width),
-            asking["row_id"].to_numpy(),
-            radius,
-            count,
-            slack,
-        )
-        finds = pa.StructArray.from_arrays([distances, ids], ["distance", "neighbour_id"])
-        return to_lists(owners, finds, len(asking))
-
-    def search_at_home(members: pa.Table) -> pa.Table:
-        anywhere = np.full(len(members), np.inf)
-        return members.append_column("found", search(members, members, anywhere))
-
-    def search_as_visitors(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        visitors = visitors if len(members) else visitors.slice(0, 0)
-        members = members if len(visitors) else members.slice(0, 0)
-        found = search(members, visitors, visitors["radius"].to_numpy())
-        return pa.table({"row_id": visitors["row_id"], "found": found})
+    search = _Search(width, count, slack, tasks)
 
     block = grid.home_block(F.col("features"), random_bits("block", 0, "row_id"))
-    finds = (
-        points.withColumn("block", block)
-        .repartition(tasks, "block")
-        .groupBy("block")
-        .applyInArrow(search_at_home, f"row_id bigint, features array<double>, block int, {_FOUND}")
-    )
+    finds = search.at_home(points.withColumn("block", block))
     if grid.block_count > 1:
         at_home = materialize(finds)
         visitors = _visitors(at_home, _with_boxes(grid, at_home), count, slack)
         # Fresh aliases keep the two sides of the cogroup apart, though both come from one table.
         members = at_home.select([F.col(n).alias(n) for n in ("block", "row_id", "features")])
-        keys = ["block"]
         if rows > max_block_rows:
-            visitors, members = _in_lanes(visitors, members, max_block_rows)
-            keys.append("lane")
-        away = (
-            visitors.repartition(tasks, *keys)
-            .groupBy(*keys)
-            .cogroup(members.repartition(tasks, *keys).groupBy(*keys))
-            .applyInArrow(search_as_visitors, f"row_id bigint, {_FOUND}")
-        )
+            away = search.away(*_in_lanes(visitors, members, max_block_rows), "block", "lane")
+        else:
+            away = search.away(visitors, members, "block")
         finds = at_home.select("row_id", "found").unionByName(away)
 
     rank = F.row_number().over(Window.partitionBy("row_id").orderBy("distance", "neighbour_id"))
