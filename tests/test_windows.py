@@ -37,6 +37,22 @@ def test_cuts_are_thinned_to_their_bound(spark, monkeypatch):
     assert mapping(counted(spark, 1), "id", "long") == brute_force_counts(events(), SPANS["long"])
 
 
+@pytest.mark.parametrize("moments", [1, 20_000])
+def test_a_burst_and_its_expiry_are_both_divided(spark, monkeypatch, moments):
+    windowed = []
+    count_marks = windows._count_marks
+
+    def record(marks, spans):
+        windowed.append(marks)
+        return count_marks(marks, spans)
+
+    monkeypatch.setattr(windows, "_count_marks", record)
+    burst, moment = spark.range(20_000), F.col("id") % moments
+    counts = windows.trailing_counts(burst, F.lit(1), moment, {"day": 10**6}, "id", 320)
+    assert rows_of(counts) == [(number, number % moments) for number in range(20_000)]
+    assert windowed[0].groupBy(*windows._PIECE).count().agg(F.max("count")).first()[0] < 1000
+
+
 def test_only_crowded_data_pays_for_segments(spark):
     assert "_segment" in plan_of(counted(spark, 64))
     assert plan_of(counted(spark, windows.SEGMENT_ROWS)).count("Exchange") == 1

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,10 +24,14 @@ from tillwatch.functions.columns import array_of, random_bits
 SEGMENT_ROWS = 50_000
 
 _SAMPLES_PER_SEGMENT = 16
-# Bounds both broadcasts: there are at most this many cuts, and three segments for each.
+# Bounds both broadcasts: a cut, and each of its echoes, gives at most three segments.
 _MAX_CUTS = 32_768
 _TIE_SALTS = 4096
 
+# Trailing counts run along a timeline, in pieces if it is cut. A row without a key has its own.
+_TIMELINE = ["_key", "_alone"]
+_PIECE = [*_TIMELINE, "_segment", "_salt"]
+
 
 class _Cuts(NamedTuple):
     """A crowded group's ascending cuts are ``values[_start:_stop]``, by its row in ``groups``."""
@@ -87,46 +91,71 @@ def trailing_counts(
     if min(spans.values()) <= 0:
         raise ValueError("a window must have a positive length")
     known = key.isNotNull() & moment.isNotNull()
-    keys = ["_key", "_alone"]
     rows = df.withColumns(
         {
             "_key": F.when(known, key),
             "_alone": F.when(known, 0).otherwise(F.xxhash64(identity)),
-            "_order": F.when(known, moment).otherwise(0),
+            "_order": F.when(known, moment).otherwise(0).cast("bigint"),
         }
     )
-    cuts = _find_cuts(rows, keys, [identity], segment_rows)
-    if cuts is not None:
-        rows = _with_expiry_marks(rows.join(cuts.groups, keys, "left"), spans)
-        rows = _with_carried_sums(_with_segment(rows, cuts), keys, list(spans))
-        # Rows right on a cut share one moment and don't count each other, so they can be salted.
-        salt = F.when(F.col("_segment") % 2 == 1, F.pmod(F.xxhash64(identity), F.lit(_TIE_SALTS)))
-        rows, keys = rows.withColumn("_salt", salt), [*keys, "_segment", "_salt"]
+    cuts = _find_cuts(rows, _TIMELINE, [identity], segment_rows, spans.values())
+    if cuts is None:
+        counts = {name: _before(_TIMELINE, 0) - _before(_TIMELINE, n) for name, n in spans.items()}
+        counted = rows.withColumns(counts)
+    else:
+        counted = _count_marks(_marks(rows, cuts, spans, identity), spans)
+    return counted.select(*df.drop(*spans).columns, *spans)
+
 
+def _before(keys: Sequence[str], gap: int, weight: Column | int = 1) -> Column:
+    """The weight of a group's rows that lie more than ``gap`` before the current one."""
     window = Window.partitionBy(*keys).orderBy("_order")
-    earlier = window.rangeBetween(Window.unboundedPreceding, -1)
+    earlier = window.rangeBetween(Window.unboundedPreceding, -gap - 1)
+    return F.coalesce(F.sum(F.lit(weight)).over(earlier), F.lit(0))
+
+
+def _marks(rows: DataFrame, cuts: _Cuts, spans: Mapping[str, int], identity: str) -> DataFrame:
+    """Weigh every row +1, follow each row of a cut group by a -1 per span, and place them all."""
+    delay = F.col("_delay")
+    delays = F.when(F.col("_start").isNull(), F.lit([0])).otherwise(
+        F.lit([0, *sorted(set(spans.values()))])
+    )
+    weights = {
+        f"_add_{name}": F.when(delay == 0, 1).when(delay == span, -1).otherwise(0)
+        for name, span in spans.items()
+    }
+    marks = (
+        rows.join(cuts.groups, _TIMELINE, "left")
+        .withColumn("_delay", F.explode(delays))
+        .withColumns({"_order": F.col("_order") + delay, **weights})
+    )
+    # Marks right on a cut share one moment and don't count each other, so they can be salted.
+    salt = F.when(F.col("_segment") % 2 == 1, F.pmod(F.xxhash64(identity), F.lit(_TIE_SALTS)))
+    return _with_segment(marks, cuts).withColumn("_salt", salt)
+
+
+def _count_marks(marks: DataFrame, spans: Mapping[str, int]) -> DataFrame:
     counts = {}
     for name, span in spans.items():
-        expired = F.count("*").over(window.rangeBetween(Window.unboundedPreceding, -span - 1))
-        if cuts is None:
-            counts[name] = F.count("*").over(earlier) - expired
-        else:
-            marks = F.coalesce(F.sum(f"_add_{name}").over(earlier), F.lit(0))
-            uncut = F.col("_segment").isNull()
-            counts[name] = marks + F.when(uncut, -expired).otherwise(F.col(f"_carried_{name}"))
-    counted = rows.withColumns(counts)
-    if cuts is not None:
-        counted = counted.where(F.col("_delay") == 0)
-    return counted.select(*df.drop(*spans).columns, *spans)
+        uncut = F.when(F.col("_segment").isNull(), -_before(_PIECE, span))
+        rest = uncut.otherwise(F.col(f"_carried_{name}"))
+        counts[name] = _before(_PIECE, 0, F.col(f"_add_{name}")) + rest
+    carried = _with_carried_sums(marks, _TIMELINE, list(spans))
+    return carried.withColumns(counts).where(F.col("_delay") == 0)
 
 
 def _find_cuts(
-    rows: DataFrame, keys: Sequence[str], identity: Sequence[str], segment_rows: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    identity: Sequence[str],
+    segment_rows: int,
+    echoes: Collection[int] = (),
 ) -> _Cuts | None:
     """Where to cut the groups of more than about ``segment_rows`` rows; None if there are none.
 
     The sample is a deterministic filter, which Spark pushes below a ``distinct`` into the scan.
     It is thinned until it yields at most ``_MAX_CUTS`` cuts, before any group of it is sorted.
+    Each cut is repeated ``echoes`` later, where the marks of a burst of rows will crowd again.
     """
     stride = max(1, segment_rows // _SAMPLES_PER_SEGMENT)
     step = segment_rows // stride
@@ -143,7 +172,7 @@ def _find_cuts(
     chosen = sample.select(*keys, "_order", (place % step == 0).alias("_is_cut")).where("_is_cut")
     by_group = defaultdict(set)
     for row in chosen.collect():
-        by_group[row[: len(keys)]].add(row["_order"])
+        by_group[row[: len(keys)]].update(row["_order"] + delay for delay in (0, *echoes))
     groups, values = [], []
     for group, own in by_group.items():
         groups.append((*group, len(values), len(values) + len(own)))
@@ -152,20 +181,6 @@ def _find_cuts(
     return _Cuts(F.broadcast(small_frame(rows.sparkSession, groups, layout)), values)
 
 
-def _with_expiry_marks(rows: DataFrame, spans: Mapping[str, int]) -> DataFrame:
-    """Weigh every row +1, and follow each row of a cut group by a -1 per span."""
-    delays = F.when(F.col("_start").isNull(), F.lit([0])).otherwise(
-        F.lit([0, *sorted(set(spans.values()))])
-    )
-    delay = F.col("_delay")
-    weights = {
-        f"_add_{name}": F.when(delay == 0, 1).when(delay == span, -1).otherwise(0)
-        for name, span in spans.items()
-    }
-    marks = rows.withColumn("_delay", F.explode(delays))
-    return marks.withColumns({"_order": F.col("_order") + delay, **weights})
-
-
 def _with_segment(rows: DataFrame, cuts: _Cuts) -> DataFrame:
     """Number the segments by a binary search of the cuts; null in groups that aren't cut.
 
