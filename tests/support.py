@@ -98,7 +98,7 @@ def brute_force_counts(rows, span):
 
     def counts(key, moment, other_key, other):
         related = None not in (key, moment, other) and key == other_key
-        return related and moment - span <= other < moment
+        return related and other < moment and moment - other <= span
 
     return {own: sum(counts(key, at, k, t) for _, k, t in rows) for own, key, at in rows}
 
