@@ -19,7 +19,8 @@ def shard(docs):
 
 
 def decontaminate(docs):
-    return find_overlaps(docs, frame(docs.sparkSession, "item_id int, text string", (1, prose(2, 20))))
+    items = frame(docs.sparkSession, "item_id int, text string", (1, prose(2, 20)))
+    return find_overlaps(docs, items)
 
 
 def score(docs):

@@ -11,13 +11,15 @@ from tillwatch.sources.tables import write_table
 
 CLEAN = prose(0, 60)
 # Made-up junk, one kind each.
-TEXTS = [CLEAN, "too few words", "again " * 30, CLEAN.replace(" ", " | "), CLEAN.upper(), "AH " * 30]
+TEXTS = [CLEAN, "too few words", "again " * 30, CLEAN.replace(" ", " | ")]
+TEXTS += [CLEAN.upper(), "AH " * 30]
 
 
 def test_measurements_equal_brute_force(spark):
     texts = ODD_TEXTS + [prose(seed, seed, vocabulary=3) for seed in range(60)] + TEXTS
     measured = quality.measure(corpus(spark, texts))
-    assert by_id(measured, *measured.columns[1:6]) == dict(enumerate(map(brute_force.quality, texts)))
+    expected = dict(enumerate(map(brute_force.quality, texts)))
+    assert by_id(measured, *measured.columns[1:6]) == expected
 
 
 def test_policies_read_a_stored_ledger_by_rule_name(spark, tmp_path):
@@ -47,7 +49,7 @@ def test_an_ablation_regains_only_documents_that_fail_nothing_else(spark):
 
 def test_an_empty_ledger_has_ablations_of_zero(spark):
     found = quality.ablations(quality.build_ledger(corpus(spark, [])), [quality.BASE_POLICY])
-    assert rows_of(found) == [("v1", "repeated_phrases", 0, 0, 0, 0), ("v1", "too_short", 0, 0, 0, 0)]
+    assert rows_of(found) == [("v1", n, 0, 0, 0, 0) for n in ("repeated_phrases", "too_short")]
 
 
 def test_all_sixty_three_bits_can_be_used(spark):

@@ -78,7 +78,8 @@ def test_similar_documents(medium, texts):
 
 
 def test_url_verdicts(medium):
-    found = {row.page_id: row for row in queries.url_verdicts(medium.spark, medium.folder).collect()}
+    verdicts = queries.url_verdicts(medium.spark, medium.folder)
+    found = {row.page_id: row for row in verdicts.collect()}
     pages = medium.table("pages").select("page_id", "url").collect()
     assert len(found) == len(pages)
     for page_id, url in pages:

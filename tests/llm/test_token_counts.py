@@ -21,7 +21,8 @@ def offsets():
 
 @pytest.mark.parametrize("rule", RULES)
 def test_attribution_equals_a_join_of_all_tokens_with_all_sections(spark, offsets, rule):
-    texts = [*ODD_TEXTS, prose(0, 30), "日本語のテキスト \U0001f9ea\U0001f9ea", "a <|endoftext|> b", "=" * 40]
+    texts = [*ODD_TEXTS, prose(0, 30), "日本語のテキスト \U0001f9ea\U0001f9ea"]
+    texts += ["a <|endoftext|> b", "=" * 40]
     lengths = F.lit([3, 0, 1, 1, None, -4, 7, 2, 10**6])
     sections = F.transform(lengths, lambda n: F.struct(F.lit("s").alias("name"), n.alias("chars")))
     counted = count_tokens(corpus(spark, texts), sections, rule)
@@ -39,7 +40,8 @@ def test_attribution_equals_a_join_of_all_tokens_with_all_sections(spark, offset
 
 
 def test_fields_are_encoded_together_and_counted_apart(spark):
-    rows = frame(spark, "doc_id int, title string, body string", (1, "Hel", "lo you"), (2, None, "a"))
+    layout = "doc_id int, title string, body string"
+    rows = frame(spark, layout, (1, "Hel", "lo you"), (2, None, "a"))
     docs = rows.withColumns(joined_fields("", title=F.col("title"), body=F.col("body")))
     assert by_id(count_tokens(docs, F.col("sections"), "proportional"), "sections") == {
         1: [("title", 0, 3, 0.6), ("body", 3, 9, 1.4)],

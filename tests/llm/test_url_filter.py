@@ -29,7 +29,7 @@ def test_the_longest_rule_equals_brute_force(spark):
     addresses = [
         *[None, "", "example.net/en/", "://", "http://net", "http://net/", "http://planet/"],
         *["HTTP://A.Example.NET/en/x?q#f", "http://example.net/EN/", "http://example.net:80/en/"],
-        *["http://myexample.net/en/", "x://a.example.com/de/?u=http://b.org/fr/", "a://É.org/fr/\n"],
+        *["http://myexample.net/en/", "x://a.example.com/de/?u=x://b.org/fr/", "a://É.org/fr/\n"],
         *["http://example.com?/de/", "http://example.com/de", "http://.net/#/en/"],
     ]
     found = judged(spark, [(url, None) for url in addresses], URL_RULES)
@@ -42,7 +42,7 @@ def test_the_longest_rule_equals_brute_force(spark):
 def test_blocks_follow_chains_of_aliases_unless_one_is_allowed(spark):
     pages = {
         ("http://a.test/1", refresh("//b.test/2/")): "block",
-        ("https://b.test/2?utm_source=x#top", canonical("http://x.bad.test/never-crawled")): "block",
+        ("https://b.test/2?utm_source=x#top", canonical("http://x.bad.test/uncrawled")): "block",
         ("http://www.a.test/1/index.html", ""): "block",
         ("http://a.test/deep/er", canonical("../1")): "block",
         ("http://short.test/x", None): "block",

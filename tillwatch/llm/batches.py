@@ -32,7 +32,7 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def map_texts(
     texts: DataFrame, work: Callable[..., pa.RecordBatch], schema: str, *shared: object
 ) -> DataFrame:
-    """Apply ``work(rows, *shared)`` to all slices of a frame; ``shared`` must be of bounded size."""
+    """Apply ``work(rows, *shared)`` to all slices of a frame; ``shared`` must be bounded."""
     arguments = ship(texts.sparkSession, shared)
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -148,10 +148,8 @@ def _mask(ledger: DataFrame, rules: Sequence[str]) -> int:
 
 def _windows(words: Column) -> Column:
     firsts = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-    return F.transform(
-        firsts,
-        lambda first, at: F.concat_ws(" ", first, *[words[at + i] for i in range(1, REPEAT_WINDOW)]),
-    )
+    steps = range(REPEAT_WINDOW)
+    return F.transform(firsts, lambda _, at: F.concat_ws(" ", *[words[at + i] for i in steps]))
 
 
 def _words_in_repeated_windows(windows: Column) -> Column:
@@ -172,4 +170,5 @@ def _words_in_repeated_windows(windows: Column) -> Column:
 
     entries = F.transform(windows, lambda w, at: F.struct(w.alias("words"), at.alias("start")))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(entries), repeated_starts), covered))
+    starts = let(F.sort_array(entries), repeated_starts)
+    return F.when(all_differ, 0).otherwise(let(starts, covered))

@@ -159,12 +159,13 @@ def _split(rows: DataFrame, axes: range, tasks: int) -> DataFrame:
     ranked = rows.join(F.broadcast(nodes.select("shard", "axis")), "shard", "left")
     ranked = ranked.withColumn("rank", rank)
     cuts = _weighted_medians(ranked, nodes.drop("axis"), tasks)
-    right = F.col("rank") > F.col("cut")
+    right, right_leaves = F.col("rank") > F.col("cut"), F.col("leaves") - left_leaves
     children = {
         "shard": F.col("shard") + F.when(right, left_leaves).otherwise(0),
-        "leaves": F.when(right, F.col("leaves") - left_leaves).when(~right, left_leaves).otherwise(1),
+        "leaves": F.when(right, right_leaves).when(~right, left_leaves).otherwise(1),
     }
-    return ranked.join(F.broadcast(cuts), "shard", "left").withColumns(children).select(rows.columns)
+    moved = ranked.join(F.broadcast(cuts), "shard", "left").withColumns(children)
+    return moved.select(rows.columns)
 
 
 def _weighted_medians(ranked: DataFrame, searches: DataFrame, tasks: int) -> DataFrame:

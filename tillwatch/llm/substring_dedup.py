@@ -46,8 +46,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Earlier means in a document with a smaller key, or further up in the same one. Windows are
     judged on the input, and words are compared as they are. Every row gives its ``key``, the
-    remaining ``text``, ``n_words``, ``n_removed`` and the ``removed`` spans in words. A removed word
-    takes the white space after it along. Null stays null, and repeated rows get the same result.
+    remaining ``text``, ``n_words``, ``n_removed`` and the ``removed`` spans in words. White space
+    after a removed word goes with it. Null stays null, and repeated rows get the same result.
     """
     if window < 1:
         raise InputError("a window has at least one word")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -88,7 +89,7 @@ class ToxicityModel:
         vocabulary = _telling_terms(example_texts, int(toxic.sum()), len(toxic), settings)
         idf = _inverse_frequencies(texts, vocabulary)
         entries = _term_counts(example_texts, vocabulary).select("key.doc_id", "term", "count")
-        entries = entries.distinct().toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
+        entries = entries.distinct().toArrow().sort_by("term").sort_by("doc_id")
         owners, terms, counts = (column.to_numpy() for column in entries.columns)
         rows = np.searchsorted(ids, owners)
         weights = unit_weights(rows, terms, counts, idf)
@@ -121,7 +122,7 @@ class ToxicityModel:
         weights = 1 / (1 - cosines + _NEAREST_DISTANCE)
         return float(weights @ self.labels[examples] / weights.sum())
 
-    def _calibrated(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> ToxicityModel:
+    def _calibrated(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> Self:
         """Fit the curve to the votes that each example gets from the others."""
         votes, k = np.full(len(self.labels), np.nan), self.settings.neighbours
         for own in _runs(rows):
@@ -174,7 +175,7 @@ def _telling_terms(
 ) -> Vocabulary:
     once = example_texts.dropDuplicates(["key"])
     counts = map_texts(once, _terms_by_label, "term bigint, examples bigint, toxic bigint")
-    counts = counts.groupBy("term").agg(F.sum("examples").alias("with"), F.sum("toxic").alias("bad"))
+    counts = counts.groupBy("term").sum("examples", "toxic").toDF("term", "with", "bad")
     having, bad = F.col("with").cast("double"), F.col("bad").cast("double")
     lacking, n_clean = n_examples - having, n_examples - n_toxic
 
@@ -246,7 +247,8 @@ def _scores(rows: pa.RecordBatch, model: ToxicityModel) -> pa.RecordBatch:
     intercept, slope = model.curve
     for own in _runs(owners):
         found, similar = model.index.nearest(terms[own], weights[own], model.settings.neighbours)
-        scores[owners[own.start]] = 1 / (1 + np.exp(-intercept - slope * model.vote(found, similar)))
+        log_odds = intercept + slope * model.vote(found, similar)
+        scores[owners[own.start]] = 1 / (1 + np.exp(-log_odds))
         sizes[owners[own.start]] = len(found[:shown])
         nearest.append(found[:shown])
         cosines.append(similar[:shown])

@@ -27,7 +27,9 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Da
     return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
-def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def judge_pages(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """Give every row of ``pages`` (``page_id``, ``url``, ``html``) a verdict.
 
     A row of ``rules`` (``verdict``, lower-case ``host``, ``path``) fits its host and all
@@ -108,8 +110,8 @@ def _with_rules(mentions: DataFrame, rules: DataFrame) -> DataFrame:
         depths, lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), -depth)
     )
     hosts = mentions.select("host").distinct().select("host", F.explode(domains).alias("domain"))
-    by_host = hosts.join(entries, "domain").groupBy("host").agg(F.collect_set("entry").alias("fits"))
-    by_host = store(by_host, "host-rules")
+    by_host = hosts.join(entries, "domain").groupBy("host")
+    by_host = store(by_host.agg(F.collect_set("entry").alias("fits")), "host-rules")
     listed = by_host.agg(F.sum(F.size("fits"))).first()[0] or 0
 
     best = F.array_max(F.filter("fits", lambda rule: F.col("path").startswith(rule["path"])))

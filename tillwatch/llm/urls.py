@@ -34,7 +34,7 @@ def path_of(url: Column) -> Column:
 
 
 def address_of(url: Column) -> Column:
-    """The URL without scheme, default port, closing slash, tracking and fragment; null if no host."""
+    """A URL less scheme, default port, closing slash, tracking and fragment; null if no host."""
     host = host_of(url)
     kept = F.filter(F.split(_part(url, 3), "&"), lambda one: (one != "") & ~one.rlike(_TRACKING))
     address = F.concat(

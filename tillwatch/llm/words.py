@@ -66,7 +66,7 @@ class Words:
         return np.searchsorted(self.bounds, positions, "right") - 1
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Runs of ``width`` words, or all words of a shorter text: number per text, starts, stops."""
+        """Runs of ``width`` words, or a whole shorter text: number per text, starts and stops."""
         widths = np.minimum(self.counts, width)
         sizes = np.where(widths > 0, self.counts - widths + 1, 0)
         starts = ranges(self.bounds[:-1], sizes)
