@@ -10,6 +10,8 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, by_id, corpus, edited, prose
 from tests.support import rows_of
+from tillwatch.llm import jaccard_join
+from tillwatch.llm.group_pairs import open_pairs
 from tillwatch.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tillwatch.llm.token_groups import TokenGroup
 
@@ -37,6 +39,29 @@ def test_classes_and_link_counts_equal_brute_force(spark, width, threshold, grou
     assert by_id(classes, "n_shingles", "n_links", "component_id") == expected
 
 
+@pytest.mark.parametrize("width, threshold, group_sets", [(3, 0.9, 3), (5, 0.8, 12)])
+def test_classes_without_link_counts_equal_brute_force(spark, width, threshold, group_sets):
+    texts = families()
+    classes = similarity_classes(corpus(spark, texts), width, threshold, group_sets, False)
+    expected = brute_force.similarity_classes(dict(enumerate(texts)), width, threshold)
+    assert by_id(classes, "component_id") == {doc_id: row[2] for doc_id, row in expected.items()}
+
+
+def test_a_huge_class_of_near_copies_needs_a_linear_number_of_pairs(spark, monkeypatch):
+    opened = []
+
+    def counted(texts, members, pairs, **settings):
+        opened.append(pairs.count())
+        return open_pairs(texts, members, pairs, **settings)
+
+    monkeypatch.setattr(jaccard_join, "open_pairs", counted)
+    base = prose(0, 100)
+    docs = corpus(spark, [f"{edited(base, seed, 1)} {seed}" for seed in range(4000)])
+    classes = similarity_classes(docs, group_sets=20, count_links=False)
+    assert set(by_id(classes, "component_id").values()) == {0}
+    assert sum(opened) < 5 * 4000 / 20
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     texts = [prose(seed, words) for seed, words in [(0, 102), (0, 92), (1, 102), (1, 91)]]
     classes = similarity_classes(corpus(spark, texts), 3, 0.9)

@@ -10,27 +10,27 @@
    Connected components join the roots.
 
 Rarity and families decide only how much work is done. No choice of them can lose a link.
+
+Counting the links among a great many near copies takes all pairs of their groups. Classes alone
+don't: each group of a large family is first compared with itself and one other, and groups that
+this has already joined into a cluster are never compared again.
 """
 
 from __future__ import annotations
 
-import hashlib
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
-from itertools import islice
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.errors import InputError
-from tillwatch.llm.batches import changes, map_texts, offsets_of, slices
 from tillwatch.llm.components import connected_components
-from tillwatch.llm.corpus import KEY_TYPE, document_key, helper_name, keyed_texts, only, store, without
-from tillwatch.llm.token_groups import TokenGroup, reaches, roots, shingle_sets
+from tillwatch.llm.corpus import document_key, helper_name, keyed_texts, only, store, without
+from tillwatch.llm.group_pairs import open_pairs
+from tillwatch.llm.shingle_profiles import may_link, shingle_profiles
+from tillwatch.llm.token_groups import reaches
 from tillwatch.runtime import broadcast_if_small
 
 SHINGLE_WORDS = 5
@@ -38,18 +38,6 @@ THRESHOLD = 0.8
 GROUP_SETS = 256
 
 _GROUP_TOKENS = 2**19
-_TOKENS_COUNTED_TOGETHER = 2**22
-_RARITY_SLOTS = 2**24
-_MAX_COMMON_TOKENS = _RARITY_SLOTS // 16
-# A prefix is longer than needed by 3 tokens and a fiftieth of the set. As many must then be
-# shared, which chance never achieves.
-_SPARE_TOKENS, _SIZE_PER_SPARE_TOKEN = 3, 50
-
-_PROFILES = f"key {KEY_TYPE}, digest binary, size bigint, family bigint, prefix array<bigint>"
-_GROUPS = """
-    group bigint, digests array<binary>, copies array<bigint>, sizes binary, union binary, bits binary
-"""
-_LINKS = "digest binary, root binary, links bigint"
 
 
 def similarity_classes(
@@ -57,6 +45,7 @@ def similarity_classes(
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
     group_sets: int = GROUP_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose shingle sets reach ``threshold``, and return one row per document.
 
@@ -65,38 +54,39 @@ def similarity_classes(
 
     The columns are ``key``, ``n_shingles``, ``n_links`` (other documents linked directly),
     ``component_id`` (the smallest ``doc_id`` reachable, itself included), ``is_first`` (it has the
-    smallest key of its class) and ``n_rows`` (how often its row occurs).
+    smallest key of its class) and ``n_rows`` (how often its row occurs). Without ``count_links``
+    there is no ``n_links``, and the work on a class of mutual near copies is linear in its size.
     """
     if not 0 < threshold <= 1 or shingle_words < 1 or not 1 <= group_sets <= 4096:
         raise InputError("a join needs a threshold in (0, 1], words per shingle and 1 to 4096 sets")
     least = Fraction(threshold).limit_denominator(10**6)
     texts = keyed_texts(docs)
-    rarity = _commonness(texts, shingle_words)
-    profiles = map_texts(texts, _profiles, _PROFILES, shingle_words, least, rarity)
-    profiles = store(profiles, "shingle-profiles")
-    documents = profiles.groupBy("key", "digest", "size", "family").agg(F.count("*").alias("n_rows"))
-    documents = store(documents, "shingled-documents")
-
+    compare = partial(open_pairs, texts, width=shingle_words, threshold=least)
+    profiles = store(shingle_profiles(texts, shingle_words, least), "shingle-profiles")
+    documents = store(profiles.groupBy("key", "digest", "size", "family").count(), "documents")
     by_set = documents.where("size > 0").groupBy("digest", "size", "family")
     sets = by_set.agg(
         F.min("key").alias("key"), F.min("key.doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
     sets = store(sets, "shingle-sets")
-    pieces = _pieces_of_large_families(sets, group_sets)
-    members = _with_group(sets, pieces)
-    pairs = _candidate_pairs(_with_group(profiles.where("size > 0"), pieces), least)
-    crowded = members.groupBy("group").count().where("count > 1")
-    pairs = store(pairs.union(crowded.select("group", "group")), "group-pairs")
-    groups = store(_build_groups(texts, members, pairs, shingle_words), "token-groups")
-    links = store(_open_pairs(pairs, groups, least), "set-links")
-    return _classes(documents, sets, links)
+
+    clusters = None if count_links else _large_clusters(sets, profiles, least, group_sets, compare)
+    pieces = _large_families(_in_clusters(sets, clusters), group_sets)
+    members, grouped = (_in_groups(_in_clusters(df, clusters), pieces) for df in (sets, profiles))
+    crowded = members.where("cluster is null").groupBy("group").count().where("count > 1")
+    pairs = _candidate_pairs(grouped.where("size > 0"), least)
+    links = compare(members, pairs.union(crowded.select("group", "group")))
+    if clusters is not None:
+        links = links.union(clusters.withColumn("links", F.lit(1)))
+    classes = _classes(documents, sets, links)
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
     """One row, unchanged, of the first document in every class of :func:`similarity_classes`."""
-    classes = similarity_classes(docs, shingle_words, threshold)
+    classes = similarity_classes(docs, shingle_words, threshold, count_links=False)
     surplus = store(classes.where("not is_first or n_rows > 1"), "near-duplicates")
     kept, repeated = without(docs, surplus), surplus.where("is_first")
     if repeated.isEmpty():
@@ -106,158 +96,79 @@ def drop_near_duplicates(
     return kept.union(once.drop(key))
 
 
-def _commonness(texts: DataFrame, width: int) -> np.ndarray:
-    """A table of fixed size with the logarithm of the commonest tokens' counts, by token hash."""
-
-    def recurring(sets: list[np.ndarray]) -> pa.RecordBatch:
-        tokens = np.concatenate(sets)
-        tokens.sort()
-        thrice = tokens[2:][tokens[2:] == tokens[:-2]]
-        firsts = np.flatnonzero(changes(thrice))
-        counts = np.diff(firsts, append=len(thrice)) + 2
-        return pa.record_batch({"token": thrice[firsts], "count": counts})
-
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for rows in slices(batches):
-            waiting.append(np.concatenate(shingle_sets(rows["text"], width)))
-            if sum(map(len, waiting)) >= _TOKENS_COUNTED_TOGETHER:
-                yield recurring(waiting)
-                waiting = []
-        if waiting:
-            yield recurring(waiting)
-
-    counts = texts.select("text").mapInArrow(task, "token bigint, count bigint").groupBy("token")
-    levels = store(counts.agg(F.log2(F.sum("count")).cast("tinyint").alias("level")), "common")
-    sizes = dict(levels.groupBy("level").count().collect())
-    fitting = [
-        level
-        for level in sizes
-        if sum(size for other, size in sizes.items() if other >= level) <= _MAX_COMMON_TOKENS
-    ]
-    common = levels.where(F.col("level").isin(fitting)).toArrow()
-    table = np.zeros(_RARITY_SLOTS, np.int8)
-    np.maximum.at(table, common["token"].to_numpy() % len(table), common["level"].to_numpy())
-    return table
-
-
-def _profiles(rows: pa.RecordBatch, width: int, least: Fraction, table: np.ndarray) -> pa.RecordBatch:
-    sets = shingle_sets(rows["text"], width)
-    prefixes, families = [], []
-    for tokens in sets:
-        size, levels = len(tokens), table[tokens & (len(table) - 1)]
-        order = levels.argsort(kind="stable")
-        spare = _SPARE_TOKENS + size // _SIZE_PER_SPARE_TOKEN
-        prefixes.append(tokens[order[: size - math.ceil(least * size) + spare]])
-        # Tokens of median rarity are the body of a text, not its edits or its boilerplate.
-        families.append(tokens[np.argmax(levels == levels[order[size // 2]])] if size else 0)
-    offsets = offsets_of(list(map(len, prefixes))).astype(np.int32)
-    return pa.record_batch(
-        {
-            "key": rows["key"],
-            "digest": [hashlib.blake2b(tokens, digest_size=16).digest() for tokens in sets],
-            "size": list(map(len, sets)),
-            "family": np.array(families),
-            "prefix": pa.ListArray.from_arrays(offsets, np.concatenate(prefixes)),
-        }
-    )
-
-
-def _pieces_of_large_families(sets: DataFrame, group_sets: int) -> DataFrame:
+def _large_families(sets: DataFrame, group_sets: int) -> DataFrame:
+    """The families that don't fit into one group, with the number of their ``pieces``."""
     needed = F.ceil(F.greatest(F.count("*") / group_sets, F.sum("size") / _GROUP_TOKENS))
     large = sets.groupBy("family").agg(needed.alias("pieces")).where("pieces > 1")
     return broadcast_if_small(store(large, "large-families"))
 
 
-def _with_group(sets: DataFrame, pieces: DataFrame) -> DataFrame:
+def _group(piece: Column) -> Column:
+    return F.xxhash64("family", piece)
+
+
+def _in_groups(sets: DataFrame, pieces: DataFrame) -> DataFrame:
     piece = F.pmod(F.xxhash64("digest"), F.col("pieces"))
-    return sets.join(pieces, "family", "left").withColumn("group", F.xxhash64("family", piece))
+    return sets.join(pieces, "family", "left").withColumn("group", _group(piece))
+
+
+def _large_clusters(
+    sets: DataFrame,
+    profiles: DataFrame,
+    least: Fraction,
+    group_sets: int,
+    compare: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame | None:
+    """The ``digest`` and ``root`` of sets that a few comparisons join to over a group's worth.
+
+    The groups of a large family are compared along a tree, and families by their first groups.
+    """
+    pieces = _large_families(sets, group_sets)
+    if pieces.isEmpty():
+        return None
+    piece, first = F.col("piece"), F.lit(0).cast("bigint")
+    each = pieces.withColumn("piece", F.explode(F.sequence(first, F.col("pieces") - 1)))
+    partners = F.array_distinct(F.array(_group(piece), _group(F.shiftright(piece, 4))))
+    pairs = each.select(_group(piece).alias("one"), F.explode(partners).alias("other"))
+    firsts = _in_groups(_in_clusters(profiles, None), pieces).where(F.col("group") == _group(first))
+    pairs = pairs.union(_candidate_pairs(firsts, least))
+    joined = connected_components(compare(_in_groups(sets, pieces), pairs).drop("links"))
+    large = joined.groupBy("component").count().where(F.col("count") >= group_sets)
+    large = broadcast_if_small(store(large, "large-clusters"))
+    clustered = joined.join(large, "component").select("node", "component")
+    return store(clustered.toDF("digest", "root"), "clusters")
+
+
+def _in_clusters(sets: DataFrame, clusters: DataFrame | None) -> DataFrame:
+    """Add each set's ``cluster``, if any, which then is its family too."""
+    if clusters is None:
+        return sets.withColumn("cluster", F.lit(None).cast("bigint"))
+    cluster = F.when(F.col("root").isNotNull(), F.xxhash64("root"))
+    known = sets.join(broadcast_if_small(clusters), "digest", "left")
+    return known.withColumns({"cluster": cluster, "family": F.coalesce(cluster, "family")})
 
 
 def _candidate_pairs(profiles: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs of groups, ``one`` and ``other``, that share enough prefix tokens for a link."""
-    unions = profiles.groupBy("group").agg(
+    """The pairs of groups, not of one cluster, that share enough prefix tokens for a link."""
+    unions = profiles.groupBy("group", "cluster").agg(
         F.array_distinct(F.flatten(F.collect_set("prefix"))).alias("tokens"),
-        F.min("size").alias("smallest"),
-        F.max("size").alias("largest"),
-    )
-    matrix = unions.select(F.explode("tokens").alias("token"), "group", "smallest", "largest")
-    meetings = matrix.alias("a").join(matrix.alias("b"), "token").where("a.group < b.group")
-    meetings = meetings.where(
-        reaches(F.col("a.largest"), F.col("b.smallest"), least)
-        & reaches(F.col("b.largest"), F.col("a.smallest"), least)
-    )
-    shared = meetings.groupBy(
-        F.col("a.group").alias("one"),
-        F.col("b.group").alias("other"),
-        F.least("a.smallest", "b.smallest").alias("size"),
-    ).count()
-    count, size = F.col("count"), F.col("size")
-    spare = _SPARE_TOKENS + F.floor(size / _SIZE_PER_SPARE_TOKEN)
-    return shared.where((count >= spare) | reaches(count, size, least)).select("one", "other")
-
-
-def _build_groups(texts: DataFrame, members: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """A :class:`TokenGroup` for every group in a pair, with its sets' digests and copies."""
-
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            counts = batch["members"].value_lengths().to_numpy()
-            listed = pa.RecordBatch.from_struct_array(batch["members"].flatten())
-            sets = (s for rows in slices([listed]) for s in shingle_sets(rows["text"], width))
-            built = [TokenGroup.of(list(islice(sets, count))) for count in counts]
-            by_group = partial(pa.ListArray.from_arrays, offsets_of(counts).astype(np.int32))
-            yield pa.record_batch(
-                {
-                    "group": batch["group"],
-                    "digests": by_group(listed["digest"]),
-                    "copies": by_group(listed["copies"]),
-                    "sizes": [group.sizes.tobytes() for group in built],
-                    "union": [group.union.tobytes() for group in built],
-                    "bits": [group.bits.tobytes() for group in built],
-                }
-            )
-
-    wanted = pairs.select(F.explode(F.array("one", "other")).alias("group")).distinct()
-    chosen = members.join(wanted, "group", "left_semi").select("key", "group", "digest", "copies")
-    chosen = texts.join(broadcast_if_small(store(chosen, "group-members")), "key")
-    listed = chosen.groupBy("group").agg(F.collect_set(F.struct("digest", "copies", "text")))
-    return listed.toDF("group", "members").mapInArrow(task, _GROUPS)
-
-
-def _open_pairs(pairs: DataFrame, groups: DataFrame, least: Fraction) -> DataFrame:
-    """For each set that a pair links: a ``root`` that it reaches, and its ``links`` in documents."""
-
-    def unpacked(stored: pa.StructScalar) -> TokenGroup:
-        sizes, union = (np.frombuffer(stored[f].as_buffer(), np.int64) for f in ("sizes", "union"))
-        bits = np.frombuffer(stored["bits"].as_buffer(), np.uint8).reshape(len(union), -1)
-        return TokenGroup(sizes, union, bits)
-
-    def opened(one: pa.StructScalar, other: pa.StructScalar) -> Iterator[tuple[bytes, bytes, int]]:
-        left, within = unpacked(one), not other.is_valid
-        linked = left.links(left if within else unpacked(other), least)
-        if not linked.any():
-            return
-        of_rows, of_columns = roots(linked | np.eye(len(linked), dtype=bool) if within else linked)
-        sides = [(one, one if within else other, linked, of_rows), (other, one, linked.T, of_columns)]
-        root_digests = one["digests"].as_py()
-        for own, partner, matrix, own_roots in sides[: 1 if within else 2]:
-            digests, counts = own["digests"].as_py(), matrix @ partner["copies"].values.to_numpy()
-            for member in np.flatnonzero(counts):
-                yield digests[member], root_digests[own_roots[member]], counts[member]
-
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if found := [row for pair in zip(*batch.columns) for row in opened(*pair)]:
-                yield pa.record_batch(dict(zip(("digest", "root", "links"), zip(*found))))
-
-    stored = groups.select("group", F.struct(*groups.columns[1:]))
-    both = (
-        pairs.withColumn("other", F.nullif("other", "one"))
-        .join(stored.toDF("other", "right"), "other", "left")
-        .join(stored.toDF("one", "left"), "one")
+        F.struct("group", F.min("size").alias("low"), F.max("size").alias("high")).alias("a"),
     )
-    return both.select("left", "right").mapInArrow(task, _LINKS)
+    matrix = unions.select(F.explode("tokens").alias("token"), "cluster", "a")
+    loose, clustered = matrix.where("cluster is null"), matrix.where("cluster is not null")
+    partners = loose.select("token", F.col("a").alias("b"))
+    among_loose = loose.join(partners, "token").where("a.group < b.group")
+    # A group meets a cluster once per token, and its groups only if it is another cluster.
+    targets = clustered.toDF("token", "target", "b")
+    visits = matrix.join(targets.select("token", "target").distinct(), "token")
+    visits = visits.where("cluster is null or cluster < target").join(targets, ["token", "target"])
+
+    meetings = among_loose.select("a", "b").union(visits.select("a", "b"))
+    a, b = F.col("a"), F.col("b")
+    sizes_fit = reaches(a["high"], b["low"], least) & reaches(b["high"], a["low"], least)
+    shared = meetings.where(sizes_fit).groupBy("a", "b").count()
+    enough = may_link(F.col("count"), F.least(a["low"], b["low"]), least)
+    return shared.where(enough).select(a["group"].alias("one"), b["group"].alias("other"))
 
 
 def _classes(documents: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
@@ -274,12 +185,12 @@ def _classes(documents: DataFrame, sets: DataFrame, links: DataFrame) -> DataFra
     )
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     by_set = linked.join(store(firsts, "class-firsts"), "component")
-    by_set = store(by_set.select("digest", "first", "component_id", n_links.alias("n_links")), "classes")
+    by_set = by_set.select("digest", "first", "component_id", n_links.alias("n_links"))
     return documents.join(by_set, "digest", "left").select(
         "key",
         F.col("size").alias("n_shingles"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "key.doc_id").alias("component_id"),
         (F.coalesce("first", "key") == F.col("key")).alias("is_first"),
-        "n_rows",
+        F.col("count").alias("n_rows"),
     )
