@@ -22,39 +22,55 @@ def lower_words(texts: pa.Array) -> Words:
     return Words.of(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
-def occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For words and for each length of stem: the text and the hash of every occurrence."""
-    words = lower_words(texts)
-    owners, lengths = owners_of(words.counts), words.lengths
-    yield owners, words.hashes().view(np.int64)
-    heads = words.load(words.starts, 8)
+def occurrences(words: Words, different: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For words and for each length of stem: the text and the hash of every occurrence.
+
+    With ``different``, a word counts once per text, and so a stem once for each of its forms.
+    """
+    owners, hashes = owners_of(words.counts), words.hashes()
+    lengths, heads = words.lengths, words.load(words.starts, 8)
+    if different:
+        _, once = np.unique(hashes + mix(owners.view(np.uint64)), return_index=True)
+        owners, hashes, lengths, heads = owners[once], hashes[once], lengths[once], heads[once]
+    yield owners, hashes.view(np.int64)
     for size in STEM_BYTES:
         fits = np.flatnonzero(lengths >= size)
         owners, lengths, heads = owners[fits], lengths[fits], heads[fits]
         yield owners, mix(heads & np.uint64(256**size - 1)).view(np.int64)
 
 
+def tally(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two kinds of small number, in order, and how often each occurs."""
+    pairs = np.sort(rows << 32 | terms)
+    firsts = np.flatnonzero(changes(pairs))
+    return pairs[firsts] >> 32, pairs[firsts] & (2**32 - 1), np.diff(firsts, append=len(pairs))
+
+
 class Vocabulary:
-    """Chosen terms, numbered in the order of their hashes."""
+    """Chosen terms, numbered in the order of their hashes, and ``any_word`` after them.
+
+    That last term counts all words of a text, so that vectors tell how densely the others occur.
+    """
 
     def __init__(self, terms: np.ndarray):
-        self.terms = np.sort(terms)
+        self.terms, self.any_word = np.sort(terms), len(terms)
         self._possible = np.zeros(_FILTER_SLOTS, bool)
         self._possible[self.terms & (_FILTER_SLOTS - 1)] = True
 
     def __len__(self) -> int:
-        return len(self.terms)
+        return len(self.terms) + 1
 
     def counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, the term's number and its count, for the terms that occur, in that order."""
-        pairs = []
-        for owners, hashes in occurrences(texts):
+        """Text, term and count, in that order; a text without a chosen term has no entry."""
+        words, rows, terms = lower_words(texts), [], []
+        for owners, hashes in occurrences(words):
             likely = np.flatnonzero(self._possible[hashes & (_FILTER_SLOTS - 1)])
-            numbers = np.minimum(np.searchsorted(self.terms, hashes[likely]), len(self) - 1)
-            pairs.append((owners[likely] << 32 | numbers)[self.terms[numbers] == hashes[likely]])
-        pairs = np.sort(np.concatenate(pairs))
-        firsts = np.flatnonzero(changes(pairs))
-        return pairs[firsts] >> 32, pairs[firsts] & (2**32 - 1), np.diff(firsts, append=len(pairs))
+            numbers = np.minimum(np.searchsorted(self.terms, hashes[likely]), self.any_word - 1)
+            known = self.terms[numbers] == hashes[likely]
+            rows += [owners[likely[known]]] * 2
+            terms += [numbers[known], np.full(known.sum(), self.any_word)]
+        rows, terms, counts = tally(np.concatenate(rows), np.concatenate(terms))
+        return rows, terms, np.where(terms == self.any_word, words.counts[rows], counts)
 
 
 def unit_weights(

@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.arrow import to_lists, to_vectors
-from tillwatch.functions.columns import random_bits, total
+from tillwatch.functions.columns import random_bits
 from tillwatch.llm.batches import changes, map_texts, mix, offsets_of, owners_of
 from tillwatch.llm.block_max import BlockMaxIndex
 from tillwatch.llm.corpus import KEY_TYPE, keyed_texts, store, without
-from tillwatch.llm.terms import Vocabulary, lower_words, occurrences, unit_weights
+from tillwatch.llm.terms import Vocabulary, lower_words, occurrences, tally, unit_weights
 from tillwatch.llm.words import Fingerprints
 
 THRESHOLD = 0.5
@@ -33,6 +33,9 @@ _SCORES = f"""
     evidence array<struct<doc_id: bigint, toxic: int, similarity: double>>
 """
 _SIGNATURES = 4
+_MIN_TOXIC_EXAMPLES = 3
+# Takes the place of the inverse frequency for the term that every word counts as.
+_ANY_WORD_WEIGHT = 2.0
 # Added to distances, so that an identical example doesn't get an infinite vote.
 _NEAREST_DISTANCE = 0.1
 
@@ -49,9 +52,9 @@ class ToxicitySettings:
 
     max_examples: int = 40_000
     max_terms: int = 8192
-    min_precision: float = 0.7
-    min_significance: float = 20.0
-    neighbours: int = 15
+    min_precision: float = 0.5
+    min_significance: float = 22.0
+    neighbours: int = 7
     evidence: int = 3
     seed: int = 42
 
@@ -80,13 +83,14 @@ class ToxicityModel:
         every score is 0.
         """
         texts = keyed_texts(docs)
-        examples = _examples(texts, labels, settings)
-        example_texts = texts.join(F.broadcast(examples), "key")
+        drawn = _drawn_texts(texts, labels, settings)
+        examples = _without_copies(drawn)
+        example_texts = drawn.join(F.broadcast(examples), "key", "left_semi")
         known = examples.orderBy("key").toArrow()
         toxic = known["toxic"].to_numpy()
         ids = known["key"].combine_chunks().field("doc_id").to_numpy()
 
-        vocabulary = _telling_terms(example_texts, int(toxic.sum()), len(toxic), settings)
+        vocabulary = _telling_terms(example_texts, _toxic_share(toxic), settings)
         idf = _inverse_frequencies(texts, vocabulary)
         entries = _term_counts(example_texts, vocabulary).select("key.doc_id", "term", "count")
         entries = entries.distinct().toArrow().sort_by("term").sort_by("doc_id")
@@ -94,12 +98,7 @@ class ToxicityModel:
         rows = np.searchsorted(ids, owners)
         weights = unit_weights(rows, terms, counts, idf)
 
-        # Examples that share their weightiest term go into the same blocks, for tight bounds.
-        leading = np.full(len(ids), len(vocabulary))
-        by_weight = np.lexsort((-weights, rows))
-        heaviest = by_weight[changes(rows[by_weight])]
-        leading[rows[heaviest]] = terms[heaviest]
-        order = np.lexsort((np.bincount(rows, minlength=len(ids)), leading))
+        order = _similar_together(rows, terms, weights, len(ids), vocabulary.any_word)
         rows = np.argsort(order)[rows]
         index = BlockMaxIndex(rows, terms, weights, len(vocabulary))
         model = cls(settings, vocabulary, idf, index, ids[order], toxic[order])
@@ -131,23 +130,25 @@ class ToxicityModel:
             if len(others):
                 votes[rows[own.start]] = self.vote(found[others], cosines[others])
         alone = np.isnan(votes)
-        prior = self.labels.sum() / max(len(self.labels), 1)
-        base_score = (self.labels[alone].sum() + prior) / (alone.sum() + 1)
+        base_score = (self.labels[alone].sum() + _toxic_share(self.labels)) / (alone.sum() + 1)
         curve = _logistic_curve(votes[~alone], self.labels[~alone])
         return replace(self, curve=curve, base_score=float(base_score))
 
 
-def _examples(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """The ``key`` and ``toxic`` of at most ``max_examples`` documents, one per id."""
+def _drawn_texts(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """The ``key``, ``text`` and ``toxic`` of the documents of at most ``max_examples`` ids."""
     marks = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").try_cast("int"))
     marks = marks.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = marks.join(texts.select("key.doc_id"), "doc_id", "left_semi")
     drawn = drawn.orderBy(random_bits("examples", settings.seed, "doc_id"))
     drawn = store(drawn.limit(settings.max_examples), "drawn-labels")
+    labelled = texts.join(F.broadcast(drawn), F.col("key.doc_id") == F.col("doc_id"))
+    return store(labelled.drop("doc_id").distinct(), "drawn-texts")
 
-    # Copies of one toxic text would make all of its ordinary words look telling.
-    candidates = texts.join(F.broadcast(drawn), F.col("key.doc_id") == F.col("doc_id"))
-    signed = map_texts(candidates, _signed, f"key {KEY_TYPE}, toxic int, signatures array<bigint>")
+
+def _without_copies(drawn: DataFrame) -> DataFrame:
+    """One ``key`` and ``toxic`` per id and text; copies would make ordinary words look telling."""
+    signed = map_texts(drawn, _signed, f"key {KEY_TYPE}, toxic int, signatures array<bigint>")
     signed = signed.select("key", "toxic", F.posexplode("signatures").alias("band", "signature"))
     firsts = signed.groupBy("band", "signature", "toxic").agg(F.min("key").alias("key"))
     originals = firsts.groupBy("key", "toxic").count().where(F.col("count") == _SIGNATURES)
@@ -170,40 +171,51 @@ def _signed(rows: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _telling_terms(
-    example_texts: DataFrame, n_toxic: int, n_examples: int, settings: ToxicitySettings
-) -> Vocabulary:
-    once = example_texts.dropDuplicates(["key"])
-    counts = map_texts(once, _terms_by_label, "term bigint, examples bigint, toxic bigint")
-    counts = counts.groupBy("term").sum("examples", "toxic").toDF("term", "with", "bad")
-    having, bad = F.col("with").cast("double"), F.col("bad").cast("double")
-    lacking, n_clean = n_examples - having, n_examples - n_toxic
-
-    def deviance(seen: Column, row_total: Column, column_total: int) -> Column:
-        ratio = F.try_divide(seen * n_examples, row_total * column_total)
-        return F.when(seen > 0, 2 * seen * F.log(ratio)).otherwise(0.0)
-
-    table = [
-        (bad, having, n_toxic),
-        (having - bad, having, n_clean),
-        (n_toxic - bad, lacking, n_toxic),
-        (lacking - n_toxic + bad, lacking, n_clean),
-    ]
-    significance = total(deviance(*cell) for cell in table)
-    precise = (bad >= settings.min_precision * having) & (bad * n_examples > having * n_toxic)
-    telling = counts.where(precise & (significance >= settings.min_significance))
+def _telling_terms(examples: DataFrame, prior: float, settings: ToxicitySettings) -> Vocabulary:
+    """Every form of a stem in a text is more evidence, though less than another text would be."""
+    layout = "term bigint, weight double, toxic_weight double, toxic_examples bigint"
+    counts = map_texts(examples, _terms_by_label, layout)
+    counts = counts.groupBy("term").sum(*counts.columns[1:]).toDF(*counts.columns)
+    weight, toxic = F.col("weight"), F.col("toxic_weight")
+
+    def deviance(seen: Column, share: float) -> Column:
+        return F.when(seen > 0, 2 * seen * F.log(F.try_divide(seen, weight * share))).otherwise(0.0)
+
+    significance = F.round(deviance(toxic, prior) + deviance(weight - toxic, 1 - prior), 6)
+    telling = counts.where(
+        (F.col("toxic_examples") >= _MIN_TOXIC_EXAMPLES)
+        & (toxic >= max(settings.min_precision, prior) * weight)
+        & (significance >= settings.min_significance)
+    )
     chosen = telling.orderBy(significance.desc(), "term").limit(settings.max_terms)
     return Vocabulary(chosen.toArrow()["term"].to_numpy())
 
 
 def _terms_by_label(rows: pa.RecordBatch) -> pa.RecordBatch:
-    owners, terms = map(np.concatenate, zip(*occurrences(rows["text"])))
+    found = occurrences(lower_words(rows["text"]), different=True)
+    owners, terms = map(np.concatenate, zip(*found))
     coded = pa.array(terms).dictionary_encode()
-    pairs = np.sort(coded.indices.to_numpy().astype(np.int64) * rows.num_rows + owners)
-    codes, owners = np.divmod(pairs[changes(pairs)], rows.num_rows)
-    in_toxic, size = codes[rows["toxic"].to_numpy()[owners] == 1], len(coded.dictionary)
-    counts = {"examples": np.bincount(codes), "toxic": np.bincount(in_toxic, minlength=size)}
-    return pa.record_batch({"term": coded.dictionary, **counts})
+    owners, codes, forms = tally(owners, coded.indices.to_numpy())
+    weights, toxic = 1 + np.log2(forms), rows["toxic"].to_numpy()[owners]
+    return pa.record_batch(
+        {
+            "term": coded.dictionary,
+            "weight": np.bincount(codes, weights).astype(float),
+            "toxic_weight": np.bincount(codes, weights * toxic).astype(float),
+            "toxic_examples": np.bincount(codes, toxic).astype(np.int64),
+        }
+    )
+
+
+def _similar_together(
+    rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, size: int, any_word: int
+) -> np.ndarray:
+    """An order of the examples that gives blocks tight bounds: by main term, then by density."""
+    leading, dilution, plain = np.full(size, any_word), np.zeros(size), terms == any_word
+    by_weight = np.lexsort((-weights, plain, rows))
+    heaviest = by_weight[changes(rows[by_weight])]
+    leading[rows[heaviest]], dilution[rows[plain]] = terms[heaviest], weights[plain]
+    return np.lexsort((dilution, leading))
 
 
 def _term_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -218,7 +230,13 @@ def _inverse_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray
     found = _term_counts(texts, vocabulary).groupBy("term").count().toArrow()
     frequencies = np.zeros(len(vocabulary))
     frequencies[found["term"].to_numpy()] = found["count"].to_numpy()
-    return 1 + np.log((1 + texts.count()) / (1 + frequencies))
+    idf = 1 + np.log((1 + texts.count()) / (1 + frequencies))
+    idf[vocabulary.any_word] = _ANY_WORD_WEIGHT
+    return idf
+
+
+def _toxic_share(labels: np.ndarray) -> float:
+    return float(labels.mean()) if len(labels) else 0.0
 
 
 def _logistic_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
