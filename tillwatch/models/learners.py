@@ -8,11 +8,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import compress
+from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +20,21 @@ from tillwatch.functions.columns import array_of
 from tillwatch.models.linear import LinearClassifier
 from tillwatch.models.trees import TreeClassifier
 from tillwatch.operators.balancing import balanced_weight, class_sizes, example_identity
+from tillwatch.operators.binning import bin_edges, bin_numbers
 from tillwatch.operators.splitting import SEED
-from tillwatch.runtime import materialize, scratch_folder
+from tillwatch.runtime import concurrently, materialize, scratch_folder
 from tillwatch.sources import files
 
-# Fitting makes thousands of passes. A task should be worth its overhead, and fit in memory.
-_MIN_VALUES_PER_TASK = 2**20
+# Fitting makes thousands of passes. A task should be worth its overhead, and fit in memory. The
+# number of tasks sets the order of adding, so it follows from the data alone, never the cluster.
+_MIN_VALUES_PER_TASK = 2**21
 _MAX_VALUES_PER_TASK = 2**24
+_TASKS_BEFORE_THEY_GROW = 256
 # Every task carries the lineage back to the last checkpoint of the predictions.
 _TREES_PER_CHECKPOINT = 4
+# Spark ML looks for thresholds in a sample of the square of this many rows, the most it allows.
+# It is given bin numbers, so it finds every one of them and no more.
+_NATIVE_BINS = 46_340
 
 
 @dataclass(frozen=True)
@@ -44,7 +49,7 @@ class LogisticLearner:
         """Fit on standardised examples."""
         sizes = _two_classes(train)
         rows = sum(sizes.values())
-        tasks = _task_count(train, rows * len(feature_names))
+        tasks = _task_count(rows * len(feature_names))
         fitted = LogisticRegression(
             weightCol="weight",
             regParam=1 / (self.c * rows),
@@ -59,7 +64,12 @@ class LogisticLearner:
 
 @dataclass(frozen=True)
 class BoostedLearner:
-    """Gradient-boosted trees; ``feature_share`` of the features compete at each split."""
+    """Gradient-boosted trees that split between about ``bins`` quantiles of each feature.
+
+    A feature that can't leave ``min_leaf_rows`` on both sides of any split, like the indicator of a
+    rare category, takes no part. Of the others, ``feature_share`` compete at each split. The first
+    tree has full weight, and only the later ones are shrunk by the ``learning_rate``.
+    """
 
     trees: int = 500
     max_depth: int = 6
@@ -67,23 +77,32 @@ class BoostedLearner:
     min_leaf_rows: int = 20
     feature_share: float = 0.8
     row_share: float = 1.0
-    max_bins: int = 32
+    bins: int = 255
     seed: int = SEED
 
     def fit(self, train: DataFrame, feature_names: Sequence[str]) -> TreeClassifier:
-        """Fit on examples, scaled or not."""
-        useful = _splittable_features(train, self.min_leaf_rows)
-        names = list(compress(feature_names, useful))
-        narrowed = F.filter("features", lambda _, place: array_of(useful, "boolean")[place])
-        fitted = self.fit_native(train.withColumn("features", narrowed), len(names))
-        nodes = node_table(train.sparkSession, fitted, names)
-        return TreeClassifier.from_table(nodes, feature_names)
-
-    def fit_native(self, train: DataFrame, width: int) -> GBTClassificationModel:
-        """Fit and return Spark ML's own model."""
-        sizes = _two_classes(train)
+        """Fit on examples, scaled or not. The model is the same for any layout and any cluster."""
+        spark = train.sparkSession
+        sizes, edges = concurrently(
+            spark,
+            partial(_two_classes, train),
+            partial(bin_edges, train, self.bins, self.min_leaf_rows),
+        )
+        edges = edges or {0: []}
+        binned = bin_numbers(F.col("features"), edges, len(feature_names))
+        fitted = self.fit_native(train.withColumn("features", binned), len(edges), sizes)
+        nodes = node_table(spark, fitted, [feature_names[position] for position in edges])
+        own_edges = F.get(array_of(edges.values(), "array<double>"), F.col("feature_no"))
+        threshold = F.get(own_edges, F.col("threshold").cast("int"))
+        return TreeClassifier.from_table(nodes.withColumn("threshold", threshold), feature_names)
+
+    def fit_native(
+        self, train: DataFrame, width: int, sizes: Mapping[int, int] | None = None
+    ) -> GBTClassificationModel:
+        """Fit on features that take few values, and return Spark ML's own model."""
+        sizes = sizes or _two_classes(train)
         weight = F.when(F.col("class") == 1, sizes[0] / sizes[1]).otherwise(1.0)
-        ordered = _in_fixed_order(train, _task_count(train, sum(sizes.values()) * width))
+        ordered = _in_fixed_order(train, _task_count(sum(sizes.values()) * width))
         return GBTClassifier(
             weightCol="weight",
             maxIter=self.trees,
@@ -92,7 +111,7 @@ class BoostedLearner:
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=str(float(self.feature_share)),
             subsamplingRate=self.row_share,
-            maxBins=self.max_bins,
+            maxBins=_NATIVE_BINS,
             seed=self.seed,
             checkpointInterval=_TREES_PER_CHECKPOINT,
         ).fit(materialize(_instances(ordered, weight)))
@@ -123,6 +142,7 @@ def node_table(
         F.col("id").alias("node_id"),
         F.col("treeID").alias("tree_id"),
         is_leaf.alias("is_leaf"),
+        F.col("split.featureIndex").alias("feature_no"),
         F.get(array_of(feature_names, "string"), F.col("split.featureIndex")).alias("feature"),
         F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
         F.col("leftChild").alias("left_id"),
@@ -140,29 +160,9 @@ def _two_classes(train: DataFrame) -> Mapping[int, int]:
     return sizes
 
 
-def _splittable_features(train: DataFrame, leaf_rows: int) -> list[bool]:
-    """Which features could leave ``leaf_rows`` on both sides of a split.
-
-    Indicators of rare categories can't, yet would cost as much as any feature in every pass. The
-    first feature is always kept, since Spark ML needs at least one.
-    """
-    features = F.col("features")
-    extremes = Summarizer.metrics("min", "max").summary(array_to_vector(features))
-    found = train.groupBy(F.size(features)).agg(extremes).first()
-    if found is None:
-        raise InputError("there are no training rows")
-    gaps = [
-        F.zip_with(features, array_of(extreme.toArray().tolist(), "double"), lambda a, b: a - b)
-        for extreme in found[1]
-    ]
-    sides = train.agg(*[Summarizer.numNonZeros(array_to_vector(gap)) for gap in gaps]).first()
-    return [place == 0 or int(min(pair)) >= leaf_rows for place, pair in enumerate(zip(*sides))]
-
-
-def _task_count(train: DataFrame, values: int) -> int:
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(values / _MIN_VALUES_PER_TASK))
-    return max(1, busy_cores, math.ceil(values / _MAX_VALUES_PER_TASK))
+def _task_count(values: int) -> int:
+    small_tasks = min(_TASKS_BEFORE_THEY_GROW, math.ceil(values / _MIN_VALUES_PER_TASK))
+    return max(1, small_tasks, math.ceil(values / _MAX_VALUES_PER_TASK))
 
 
 def _in_fixed_order(train: DataFrame, tasks: int) -> DataFrame:
