@@ -27,9 +27,15 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small(spark):
-    return Warehouse(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _warehouse(spark, "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium(spark):
-    return Warehouse(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _warehouse(spark, "sf0.01")
+
+
+def _warehouse(spark, scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return Warehouse(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))

@@ -8,7 +8,9 @@ import duckdb
 import numpy as np
 
 from tillwatch.frames import small_frame
+from tillwatch.queries.warehouse import Warehouse
 from tillwatch.sources import schemas
+from tillwatch.sources.tables import write_tables
 
 NOON = datetime(2024, 2, 1, 12)
 
@@ -68,6 +70,13 @@ def ranges(spark):
     return frame(spark, schemas.IP_RANGES, *RANGES)
 
 
+def warehouse(spark, folder, **tables):
+    """A warehouse of these tables and of the two usual address ranges."""
+    named = {"ip_ranges": ranges(spark), **tables}
+    write_tables({f"{name}.parquet": df.coalesce(1) for name, df in named.items()}, folder)
+    return Warehouse(spark, str(folder))
+
+
 def examples(spark, matrix, labels=None):
     """Rows numbered from 0 with the given vectors and classes."""
     labels = np.ones(len(matrix), int) if labels is None else np.asarray(labels, int)

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from tests.support import examples, frame, mapping, rows_of
+from tests.support import examples, frame, mapping, plan_of, rows_of
 from tillwatch.errors import InputError
 from tillwatch.models import explanations
 from tillwatch.models.fraud_model import FraudModel
@@ -90,6 +90,13 @@ def test_exported_trees_score_like_the_spark_model(spark):
     assert [root.cover for root in exported.classifier.roots] == [300] * 4
 
 
+def test_the_trees_are_evaluated_once_for_flagged_rows(small):
+    model, rows = small.saved_model(), small.examples()
+    flagged = model.score(rows).where("prediction = 1")
+    for result in (explanations.reason_codes(model, rows), flagged):
+        assert plan_of(result).count("tree_margin(") == 1
+
+
 def test_a_saved_model_replaces_one_of_another_kind(spark, tmp_path):
     trees = TreeClassifier(("a", "b"), (random_tree(np.random.default_rng(11), 4, 2), Node(3, 1.0)))
     for model in (FraudModel(trees, Scaler((1.0, 2.0), (3.0, 4.0))), FraudModel(LINEAR)):

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.errors import InputError
+from tillwatch.functions.columns import evaluated_once
 from tillwatch.models.linear import LinearClassifier
 from tillwatch.models.trees import TreeClassifier
 from tillwatch.operators.metrics import THRESHOLD, predicted
@@ -52,7 +53,7 @@ class FraudModel:
         """Add ``margin`` (log-odds), ``score`` (fraud probability) and ``prediction``."""
         return (
             rows.withColumn("_inputs", self._inputs())
-            .withColumn("margin", self.classifier.margin(F.col("_inputs")))
+            .withColumn("margin", evaluated_once(self.classifier.margin(F.col("_inputs"))))
             .withColumn("score", 1 / (1 + F.exp(-F.col("margin"))))
             .withColumn("prediction", predicted(threshold))
             .drop("_inputs")

@@ -92,11 +92,12 @@ def by_clock(purchases: DataFrame) -> DataFrame:
 def shared_devices(purchases: DataFrame, min_accounts: int = 2) -> DataFrame:
     """The devices that several accounts bought from, with how much of that was fraud.
 
-    Purchases are first reduced per device and account, so a busy device needs no large group.
+    Ids are stripped, and a null or blank one names no device. Purchases are first reduced per
+    device and account, so a busy device needs no large group.
     """
-    device = strip(F.col("device_id")).alias("device_id")
-    known = purchases.where(F.col("device_id").isNotNull())
-    devices = known.groupBy(device).agg(F.count_distinct("user_id").alias("accounts"), *_measures())
+    device = strip(F.col("device_id"))
+    known = purchases.where(device != "").groupBy(device.alias("device_id"))
+    devices = known.agg(F.count_distinct("user_id").alias("accounts"), *_measures())
     return devices.where(F.col("accounts") >= min_accounts)
 
 
