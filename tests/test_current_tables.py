@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -52,6 +53,36 @@ def test_a_stopped_upsert_leaves_the_table_readable(spark, tmp_path):
     assert rows_of(table.read()) == [(1, "new")]
 
 
+def test_a_small_batch_reads_and_compacts_only_its_part(spark, tmp_path):
+    current = CurrentPurchases(spark, tmp_path, CountryLookup.build(ranges(spark)).stored())
+    current.table = replace(current.table, max_changes=2)
+    current.start(purchases(spark, *map(purchase, range(40))), rows_per_part=10)
+    # Made-up damage to all other parts shows that merging doesn't open them.
+    others = {path: path.read_bytes() for path in tmp_path.glob("*/part=[013]/*.parquet")}
+    for path in others:
+        path.write_bytes(b"damaged")
+    for hour in (1, 2):
+        current.merge(updates(spark, update(hour, hour, txn_id=25, age=hour)))
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    written = sorted(f"{p.parent.name[9:]}/{p.name}" for p in tmp_path.glob("*[12]-*/part=*"))
+    assert len(others) == 3
+    assert written == ["1-changes/part=2", "2-changes/part=2", "2-snapshot/part=2"]
+    assert mapping(current.table.read(), "txn_id", "age") == dict.fromkeys(range(40), 30) | {25: 2}
+    unused = ["0000000000-snapshot/part=2", "0000000001-changes/part=2"]
+    assert current.table.unused_folders(keep_commits=1) == [str(tmp_path / name) for name in unused]
+
+
+def test_a_row_can_move_between_parts_and_back(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], split_by="length(value)", max_changes=2)
+    table.replace(pairs(spark, (1, "a"), (2, "b")))
+    for value in ("long", None, "c", "long", "long"):
+        table.upsert(pairs(spark, (1, value)), moved=table.read().where("key = 1"))
+        assert rows_of(table.read()) == [(1, value), (2, "b")]
+    assert rows_of(table.read({1, 7})) == [(2, "b")]
+
+
 UPDATES = [
     update(9, 1, txn_id=1, label=1),
     update(3, 2, txn_id=1, ip_address=float("nan")),

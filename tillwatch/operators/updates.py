@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from tillwatch.frames import union_all
 from tillwatch.operators.cleaning import without_nans
 from tillwatch.operators.velocity import add_velocity
-from tillwatch.runtime import broadcast_if_small
+from tillwatch.runtime import broadcast_if_small, materialize
 
 VERSION = ("received_at", "last_update_id")
+# All that velocities are counted from.
+TIMELINE = ("txn_id", "user_id", "purchase_time")
+PURCHASE_DAY = "unix_date(cast(purchase_time as date))"
 
 
 def first_versions(purchases: DataFrame) -> DataFrame:
@@ -51,6 +54,20 @@ def newer_versions(latest: DataFrame, present: DataFrame) -> DataFrame:
     return latest.join(held, "txn_id", "left").where(is_newer).drop("_held")
 
 
+def unknown_purchases(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrived purchases that aren't stored, once each; of updates, the latest versions."""
+    if {"received_at", "update_id"} <= set(arrived.columns):
+        arrived = latest_versions(arrived).drop(*VERSION)
+    latest = materialize(arrived.distinct())
+    return latest.join(stored_versions(stored.select("txn_id"), latest), "txn_id", "left_anti")
+
+
+def add_chargebacks(purchases: DataFrame, updates: DataFrame) -> DataFrame:
+    """Add the label ``charged_back``: 1 if any update ever marked the purchase as fraud, else 0."""
+    marked = updates.where(F.col("class") == 1).select("txn_id", F.lit(1).alias("charged_back"))
+    return purchases.join(marked.distinct(), "txn_id", "left").fillna(0, ["charged_back"])
+
+
 def recount_scope(
     stored: DataFrame, arrivals: DataFrame, replaced: DataFrame | None = None
 ) -> DataFrame:
@@ -64,7 +81,7 @@ def recount_scope(
     """
     moved = [arrivals] if replaced is None else [arrivals, replaced]
     places = [df.select("user_id", "purchase_time") for df in moved]
-    known = _rows_near(stored, union_all(places).dropna())
+    known = rows_near(stored, union_all(places).dropna())
     if replaced is not None:
         known = known.unionByName(replaced.withColumn("_affected", F.lit(False)))
     candidates = known.withColumnRenamed("txn_count_24h", "old_count").unionByName(
@@ -87,10 +104,10 @@ def revised_velocities(scope: DataFrame) -> DataFrame:
     return add_velocity(scope).where(F.col("_arrived") | differs).drop("_arrived", "_affected")
 
 
-def _rows_near(stored: DataFrame, moved: DataFrame) -> DataFrame:
+def rows_near(stored: DataFrame, moved: DataFrame) -> DataFrame:
     """The stored rows within a day of a moved one; those of the day before aren't ``_affected``."""
     time = F.col("purchase_time")
-    day = F.unix_date(time.cast("date"))
+    day = F.expr(PURCHASE_DAY)
     first, last, count = moved.agg(F.min(day) - 1, F.max(day) + 2, F.count("*")).first()
     start, stop = (F.date_from_unix_date(F.lit(n)).cast("timestamp_ntz") for n in (first, last))
     days = (

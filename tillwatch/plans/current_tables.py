@@ -15,50 +15,63 @@ from tillwatch.operators.velocity import add_velocity
 from tillwatch.runtime import cached, materialize
 from tillwatch.sources.keyed_table import KeyedTable
 
+ROWS_PER_PART = 2**24
+
 
 class CurrentPurchases:
-    """The newest version of every purchase, uncleaned, with its country."""
+    """The newest version of every purchase, uncleaned, with its country; stored by id range."""
 
     def __init__(self, spark: SparkSession, folder: str, lookup: CountryLookup) -> None:
-        self.table = KeyedTable(spark, folder, ["txn_id"], sort_by="txn_id")
+        self.table = KeyedTable(spark, folder, ["txn_id"], split_by="txn_id")
         self.lookup = lookup
 
-    def start(self, purchases: DataFrame) -> None:
+    def start(self, purchases: DataFrame, rows_per_part: int = ROWS_PER_PART) -> None:
         """Store the purchases as first delivered, unless the table exists already."""
         if self.table.last_commit() < 0:
-            self.table.replace(self.lookup.locate(versions.first_versions(purchases)))
+            located = self.lookup.locate(versions.first_versions(purchases))
+            self.table.replace(located, part_width=min(rows_per_part * _id_step(purchases), 2**62))
 
     def merge(self, updates: DataFrame, commit: int | None = None) -> None:
         """Apply the updates that are newer than what is stored."""
         with cached(versions.latest_versions(updates)) as latest:
-            present = versions.stored_versions(self.table.read(), latest)
+            present = versions.stored_versions(self.table.read(self.table.parts_of(latest)), latest)
             self.table.upsert(self.lookup.locate(versions.newer_versions(latest, present)), commit)
 
 
 class CurrentVelocities:
-    """Every purchase's ``txn_count_24h`` under the newest versions of all purchases."""
-
-    _COLUMNS = ("txn_id", "user_id", "purchase_time")
+    """Every purchase's ``txn_count_24h`` under the newest versions of all; stored by day."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, folder, ["txn_id"], sort_by="purchase_time")
+        self.table = KeyedTable(spark, folder, ["txn_id"], split_by=versions.PURCHASE_DAY)
 
     def start(self, purchases: DataFrame) -> None:
         """Store the counts of the purchases as first delivered, unless the table exists already."""
         if self.table.last_commit() < 0:
-            first = versions.first_versions(purchases.select(*self._COLUMNS))
+            first = versions.first_versions(purchases.select(*versions.TIMELINE))
             self.table.replace(add_velocity(first))
 
     def refresh(self, updates: DataFrame) -> DataFrame:
-        """Apply the updates, and list ``old_count`` and ``new_count`` wherever they differ."""
-        stored = self.table.read()
-        narrow = updates.select(*self._COLUMNS, "received_at", "update_id")
+        """Apply the updates, and list ``old_count`` and ``new_count`` wherever they differ.
+
+        An update doesn't tell on which day its purchase was, so ids are looked up in all days,
+        whose files are sorted by id. Only the days around the changes are recounted and written.
+        """
+        narrow = updates.select(*versions.TIMELINE, "received_at", "update_id")
         latest = materialize(versions.latest_versions(narrow))
-        present = materialize(versions.stored_versions(stored, latest))
+        present = materialize(versions.stored_versions(self.table.read(), latest))
         arrivals = materialize(versions.newer_versions(latest, present))
-        scope = materialize(versions.recount_scope(stored, arrivals, present))
+        replaced = materialize(present.join(arrivals, "txn_id", "left_semi"))
+        days = self.table.parts_of(arrivals.unionByName(replaced, True), margin=1)
+        scope = materialize(versions.recount_scope(self.table.read(days), arrivals, replaced))
         revised = materialize(versions.revised_velocities(scope))
         if not revised.isEmpty():
-            self.table.upsert(revised.drop("old_count"))
+            self.table.upsert(revised.drop("old_count"), moved=replaced)
         counts = revised.select("txn_id", "old_count", F.col("txn_count_24h").alias("new_count"))
         return counts.where(~F.col("old_count").eqNullSafe(F.col("new_count")))
+
+
+def _id_step(purchases: DataFrame) -> int:
+    """The usual gap between two ids, judged by the middle half of them."""
+    middle = F.percentile_approx("txn_id", [0.25, 0.75])
+    quartiles, rows = purchases.agg(middle, F.count("*")).first()
+    return max(1, 2 * (quartiles[1] - quartiles[0]) // rows) if quartiles else 1

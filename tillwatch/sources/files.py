@@ -51,6 +51,15 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a new, small UTF-8 file so that it is either there whole or not at all."""
+    draft = f"{location}.draft"
+    write_text(spark, draft, text)
+    file_system, path = hadoop_path(spark, location)
+    if not file_system.rename(hadoop_path(spark, draft)[1], path):
+        raise OSError(f"could not write {location}")
+
+
 def make_temporary_folder(spark: SparkSession, location: str) -> None:
     """Make a folder that is removed when the application ends; it must not exist yet."""
     file_system, path = hadoop_path(spark, location)

@@ -1,104 +1,183 @@
-"""Upserts on plain Parquet.
+"""Upserts on plain Parquet, at a cost that follows the change and not the table.
 
-A table is a folder of numbered commits, each written once: a snapshot of all rows, or the changed
-rows only. A commit counts once Spark has marked it ``_SUCCESS``, so a stopped write leaves the
-table as it was, and a merge writes only what changed. Old commits are never removed here. There
-must be one writer at a time.
+A table is split into parts, such as days or ranges of keys. A commit writes one folder for each
+part that it touches, and then a manifest that lists the folders of every part. It counts once the
+manifest is there, so a stopped write leaves the table as it was. It takes one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.errors import InputError
+from tillwatch.frames import collect_at_most, small_frame
 from tillwatch.runtime import broadcast_if_small
-from tillwatch.sources import files
-from tillwatch.sources.tables import write_table
+from tillwatch.sources import files, schemas
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+MAX_PARTS = 1_000_000
+
+_LATEST = "_latest"
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """The stored ``schema``, and per part its folders: all rows first, then changes in order."""
+
+    schema: str
+    part_width: int
+    parts: dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per non-null key.
 
-    Files are sorted by ``sort_by``, so that a range filter on that column skips most of each.
-    After ``max_changes`` upserts they are folded into a new snapshot, to keep reading cheap.
+    ``split_by`` is an integer SQL expression; a part has the rows for a range of its values. A part
+    that has had ``max_changes`` upserts is rewritten on its own, to keep reading it cheap.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
-    sort_by: str | None = None
+    split_by: str = "0"
     max_changes: int = 32
 
     def last_commit(self) -> int:
         """The number of the newest commit; -1 if nothing has been stored."""
-        return max([-1, *self._commits(_SNAPSHOT), *self._commits(_CHANGES)])
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows after commit ``as_of``, by default the newest."""
-        as_of = self.last_commit() if as_of is None else as_of
-        base = max((n for n in self._commits(_SNAPSHOT) if n <= as_of), default=None)
-        if base is None:
-            raise InputError(f"there is no table at {self.folder}")
-        snapshot = self.spark.read.parquet(self._location(base, _SNAPSHOT))
-        later = [self._location(n, _CHANGES) for n in self._commits(_CHANGES) if base < n <= as_of]
-        if not later:
-            return snapshot
-
-        changes = self.spark.read.schema(snapshot.schema).parquet(*later)
-        changed_keys = broadcast_if_small(changes.select(*self.keys))
-        if len(later) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_file"))
-            changes = (
-                changes.withColumn("_file", F.col("_metadata.file_path"))
-                .withColumn("_place", F.row_number().over(newest_first))
-                .where(F.col("_place") == 1)
-            )
-        unchanged = snapshot.join(changed_keys, list(self.keys), "left_anti")
-        return changes.select(snapshot.columns).unionByName(unchanged)
+        pointer = files.join(self.folder, _LATEST)
+        if not files.exists(self.spark, pointer):
+            return -1
+        begun = files.read_text(self.spark, pointer)
+        if begun.isdigit() and files.exists(self.spark, self._manifest_file(int(begun))):
+            return int(begun)
+        return max(self._commits(), default=-1)
+
+    def parts_of(self, rows: DataFrame, margin: int = 0) -> set[int]:
+        """The parts that these rows fall in, and those within ``margin`` of them."""
+        found = rows.select(self._part(self._manifest().part_width).alias("part")).distinct()
+        numbers = [row["part"] for row in collect_at_most(found, MAX_PARTS, "parts")]
+        return {number + shift for number in numbers for shift in range(-margin, margin + 1)}
+
+    def read(self, parts: Collection[int] | None = None, as_of: int | None = None) -> DataFrame:
+        """The rows of the given or all ``parts`` after commit ``as_of``, by default the newest."""
+        manifest = self._manifest(as_of)
+        wanted = manifest.parts.keys() if parts is None else manifest.parts.keys() & map(str, parts)
+        return self._merge(manifest, [manifest.parts[part] for part in wanted])
 
     def changes(self, commit: int) -> DataFrame:
         """The rows that one upsert wrote."""
-        return self.spark.read.parquet(self._location(commit, _CHANGES))
-
-    def replace(self, rows: DataFrame, commit: int | None = None) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._write(rows, self.last_commit() + 1 if commit is None else commit, _SNAPSHOT)
-
-    def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
+        written = self._scan(self._manifest(commit), self._folders(commit, "changes").values())
+        return written.where("not _gone").drop("_gone", "_home")
+
+    def replace(self, rows: DataFrame, commit: int | None = None, part_width: int = 1) -> None:
+        """Make ``rows`` the whole content, with ``part_width`` values of ``split_by`` to a part."""
+        commit, marked = self._new_commit(commit), self._marked(rows, part_width)
+        parts = {part: [folder] for part, folder in self._write(marked, commit, "snapshot").items()}
+        self._publish(_Manifest(schemas.ddl(dict(marked.dtypes)), part_width, parts), commit)
+
+    def upsert(
+        self, rows: DataFrame, commit: int | None = None, moved: DataFrame | None = None
+    ) -> None:
         """Insert or replace ``rows``, which have distinct keys.
 
+        If ``split_by`` can change for a key, ``moved`` must have the stored rows that are replaced.
         A stream numbers its commits by its batches, so that it can tell when one is replayed.
         """
-        snapshots = self._commits(_SNAPSHOT)
-        if not snapshots:
+        if self.last_commit() < 0:
             self.replace(rows, commit)
             return
-        commit = self.last_commit() + 1 if commit is None else commit
-        self._write(rows, commit, _CHANGES)
-        if commit - max(snapshots) >= self.max_changes:
-            self._write(self.read(), commit, _SNAPSHOT)
-
-    def _commits(self, kind: str) -> list[int]:
-        markers = files.find(self.spark, self.folder, f"[0-9]*-{kind}/_SUCCESS")
-        return [int(marker.split("/")[-2].split("-")[0]) for marker in markers]
-
-    def _location(self, commit: int, kind: str) -> str:
-        return files.join(self.folder, _commit_name(commit, kind))
-
-    def _write(self, rows: DataFrame, commit: int, kind: str) -> None:
-        if commit in self._commits(kind):
-            raise FileExistsError(self._location(commit, kind))
-        if self.sort_by is not None:
-            rows = rows.sortWithinPartitions(self.sort_by)
-        write_table(rows, self.folder, _commit_name(commit, kind))
+        commit, manifest = self._new_commit(commit), self._manifest()
+        marked = self._marked(rows, manifest.part_width)
+        if moved is not None:
+            former = self._marked(moved, manifest.part_width, gone=True)
+            marked = marked.unionByName(former.join(marked, [*self.keys, "_home"], "left_anti"))
+        parts = dict(manifest.parts)
+        for part, folder in self._write(marked, commit, "changes").items():
+            parts[part] = [*parts.get(part, []), folder]
+        if due := {part: own for part, own in parts.items() if len(own) > self.max_changes}:
+            merged = self._marked(self._merge(manifest, due.values()), manifest.part_width)
+            parts = {part: own for part, own in parts.items() if part not in due}
+            parts |= {part: [own] for part, own in self._write(merged, commit, "snapshot").items()}
+        self._publish(replace(manifest, parts=parts), commit)
+
+    def unused_folders(self, keep_commits: int = 2) -> list[str]:
+        """The folders that none of the newest commits needs. Removing them is left to you."""
+        kept = self._commits()[-keep_commits:]
+        used = {f for commit in kept for own in self._manifest(commit).parts.values() for f in own}
+        older = [commit for commit in self._commits() if commit not in kept]
+        written = [self._folders(n, kind) for n in older for kind in ("snapshot", "changes")]
+        unused = {folder for folders in written for folder in folders.values()} - used
+        return sorted(files.join(self.folder, folder) for folder in unused)
+
+    def _part(self, width: int) -> Column:
+        return F.expr(f"coalesce(cast({self.split_by} as bigint) div {width}, 0)")
+
+    def _marked(self, rows: DataFrame, width: int, gone: bool = False) -> DataFrame:
+        """Rows as stored: with their part, and whether they only mark that a key has left it."""
+        return rows.withColumns({"_home": self._part(width), "_gone": F.lit(gone)})
+
+    def _merge(self, manifest: _Manifest, parts: Collection[list[str]]) -> DataFrame:
+        rows = self._scan(manifest, [own[0] for own in parts])
+        if later := [folder for own in parts for folder in own[1:]]:
+            changes, identity = self._scan(manifest, later), [*self.keys, "_home"]
+            replaced = broadcast_if_small(changes.select(identity))
+            unchanged = rows.join(replaced, identity, "left_anti")
+            newest_first = Window.partitionBy(identity).orderBy(F.desc("_file"))
+            newest = (
+                changes.withColumn("_file", F.col("_metadata.file_path"))
+                .withColumn("_place", F.row_number().over(newest_first))
+                .where("_place = 1 and not _gone")
+            )
+            rows = newest.select(rows.columns).unionByName(unchanged)
+        return rows.drop("_gone", "_home")
+
+    def _scan(self, manifest: _Manifest, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], manifest.schema)
+        locations = [files.join(self.folder, folder) for folder in folders]
+        return self.spark.read.schema(manifest.schema).parquet(*locations)
+
+    def _write(self, marked: DataFrame, commit: int, kind: str) -> dict[str, str]:
+        dealt = marked.withColumn("part", F.col("_home")).hint("rebalance", "part")
+        ordered = dealt.sortWithinPartitions("part", *self.keys)
+        location = files.join(self.folder, _commit_name(commit, kind))
+        ordered.write.parquet(location, mode="overwrite", partitionBy="part")
+        return self._folders(commit, kind)
+
+    def _folders(self, commit: int, kind: str) -> dict[str, str]:
+        name = _commit_name(commit, kind)
+        found = files.find(self.spark, self.folder, f"{name}/part=*")
+        parts = [location.rpartition("=")[2] for location in found]
+        return {part: f"{name}/part={part}" for part in parts}
+
+    def _commits(self) -> list[int]:
+        found = files.find(self.spark, self.folder, "[0-9]*-manifest")
+        return [int(location.split("/")[-1].split("-")[0]) for location in found]
+
+    def _new_commit(self, commit: int | None) -> int:
+        last = self.last_commit()
+        if commit is not None and commit <= last:
+            raise FileExistsError(self._manifest_file(commit))
+        return last + 1 if commit is None else commit
+
+    def _manifest_file(self, commit: int) -> str:
+        return files.join(self.folder, _commit_name(commit, "manifest"))
+
+    def _manifest(self, commit: int | None = None) -> _Manifest:
+        location = self._manifest_file(self.last_commit() if commit is None else commit)
+        if not files.exists(self.spark, location):
+            raise InputError(f"there is no table at {self.folder}")
+        return _Manifest(**json.loads(files.read_text(self.spark, location)))
+
+    def _publish(self, manifest: _Manifest, commit: int) -> None:
+        """The pointer goes first: it can be ahead of the commits, which shows, but never behind."""
+        files.write_text(self.spark, files.join(self.folder, _LATEST), str(commit))
+        files.publish_text(self.spark, self._manifest_file(commit), json.dumps(asdict(manifest)))
 
 
 def _commit_name(commit: int, kind: str) -> str:

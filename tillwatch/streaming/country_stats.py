@@ -44,7 +44,8 @@ def start(
             current.merge(arrived, commit)
         if tallies.last_commit() < commit:
             added = current.table.changes(commit)
-            removed = stored_versions(current.table.read(as_of=commit - 1), added)
+            before = current.table.read(current.table.parts_of(added), as_of=commit - 1)
+            removed = stored_versions(before, added)
             changed = union_all([tallies.read(), _votes(added, 1), _votes(removed, -1)])
             tallies.replace(_summed(changed), commit)
 

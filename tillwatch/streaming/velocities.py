@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.operators.updates import recount_scope, revised_velocities
+from tillwatch.operators.updates import PURCHASE_DAY, recount_scope, revised_velocities
 from tillwatch.operators.velocity import add_velocity
 from tillwatch.runtime import cached
 from tillwatch.sources import files
@@ -28,7 +28,8 @@ def start(purchases: DataFrame, output: str, every: str | None = None) -> Stream
             table.replace(add_velocity(delivered.distinct()), batch)
         elif last_commit < batch:
             with cached(delivered.distinct()) as arrivals:
-                with cached(recount_scope(table.read(), arrivals)) as scope:
+                nearby = table.read(table.parts_of(arrivals, margin=1))
+                with cached(recount_scope(nearby, arrivals)) as scope:
                     table.upsert(revised_velocities(scope).drop("old_count"), batch)
 
     events = purchases.select("txn_id", "user_id", "purchase_time")
@@ -42,4 +43,4 @@ def read(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, files.join(output, "velocities"), ["txn_id"], sort_by="purchase_time")
+    return KeyedTable(spark, files.join(output, "velocities"), ["txn_id"], split_by=PURCHASE_DAY)
