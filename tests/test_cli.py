@@ -35,6 +35,13 @@ def test_nested_settings_can_be_overridden():
     assert options.settings == TrainingSettings(boosted=BoostedLearner(trees=7), folds=0)
 
 
+def test_lists_are_separated_by_commas():
+    parse = cli.build_parser().parse_args
+    evaluate = parse("evaluate --model=m --data=d --report=r --thresholds=0.2,0.9".split())
+    encode = parse("encode --purchases=p --ip-ranges=i --output=o --set categories=a,b".split())
+    assert (evaluate.thresholds, encode.settings.categories) == ((0.2, 0.9), ("a", "b"))
+
+
 @pytest.mark.parametrize("setting", ["boosted.leaves=7", "boosted=7", "folds=many"])
 def test_a_bad_setting_is_refused(setting):
     with pytest.raises(SystemExit):

@@ -4,10 +4,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import NOON, frame, mapping, purchase, purchases, rows_of
+from tests.support import NOON, arrays_of, frame, mapping, purchase, purchases, rows_of
 from tillwatch.errors import InputError
 from tillwatch.operators import features, velocity
 from tillwatch.operators.encoding import OneHotEncoding
+from tillwatch.operators.scaling import Scaler
 
 TICK = timedelta(microseconds=1)
 
@@ -82,6 +83,34 @@ def test_the_vector_can_be_rebuilt_from_its_names(spark):
     assert mapping(rebuilt, "txn_id", "features") == {1: [0, 0, 30, 0, 1], 2: [1, 0, 30, 1, 1]}
 
 
+@pytest.mark.parametrize("categories", [("source", "browser", "sex"), ()])
+def test_the_compact_form_expands_to_the_standardised_vector(spark, categories):
+    sources = ["Ads", "Mail", "Mail", None, "SEO", "Unseen in train"]
+    bought = [purchase(n, source=s, age=n, sex="MMMMMF"[n]) for n, s in enumerate(sources)]
+    rows = features.add_numeric_features(purchases(spark, *bought))
+    rows = rows.withColumnRenamed("txn_id", "row_id")
+    layout = features.FeatureLayout.fit(rows, categories)
+    whole, compact = layout.add_vector(rows), rows.select("row_id", "class", layout.compact())
+    expected = Scaler.fit(whole.where("row_id < 5"))
+    scaler = layout.fit_scaler(compact.where("row_id < 5"))
+    expanded = compact.withColumn("features", layout.expansion(scaler)(F.col("features")))
+    assert scaler.is_close_to(expected)
+    assert arrays_of(expanded)[2] == pytest.approx(arrays_of(expected.transform(whole))[2])
+
+
+def test_tens_of_thousands_of_categories_are_all_encoded(spark):
+    rows = spark.range(30_000).selectExpr("id", "format_string('%05d', id) AS shop")
+    rows = rows.withColumns(dict.fromkeys(features.NUMERIC_FEATURES, F.lit(0)))
+    layout = features.FeatureLayout.fit(rows, ["shop"])
+    compact = rows.select("id", layout.compact()).cache()
+    expand = layout.expansion(layout.fit_scaler(compact))
+    (vector,) = compact.where("id = 29999").select(expand(F.col("features"))).first()
+    assert len(layout.names) == len(vector) == 6 + 29_999
+    assert [name for name, value in zip(layout.names, vector) if value > 0] == ["shop_29999"]
+    with pytest.raises(InputError, match="more than 100 categories"):
+        OneHotEncoding.fit(rows, ["shop"], max_categories=100)
+
+
 def test_an_unknown_feature_cannot_be_built():
     with pytest.raises(InputError, match="'basket_size' can't be built"):
         features.FeatureLayout.covering(["age", "basket_size"])

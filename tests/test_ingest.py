@@ -4,12 +4,13 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import examples, rows_of
+from tests.support import examples, purchase, purchases, rows_of
 from tillwatch.errors import InputError
 from tillwatch.models.splits import Splits, read_test_csv
-from tillwatch.plans import ingest
+from tillwatch.plans import geo_table, ingest
+from tillwatch.sources.csv_files import write_csv
 from tillwatch.sources.schemas import PURCHASE_FILES
-from tillwatch.sources.tables import read_table
+from tillwatch.sources.tables import read_table, write_table
 
 HEADER = ",".join(PURCHASE_FILES)
 SOUND = '7,2024-01-01 00:00:00,2024-02-30 00:00:00,1e2, D1 ,"a,""b""","",F,30,1.2.3.4,1'
@@ -51,6 +52,53 @@ def test_a_header_without_the_expected_columns_fails(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("first_line", ["foo,bar", "", SOUND])
+def test_every_file_must_start_with_the_header(spark, tmp_path, first_line):
+    delivered = land(tmp_path / "in", a=[HEADER, *[SOUND] * 9], b=[first_line, HEADER, SOUND])
+    for load in (ingest.ingest_purchases, ingest.load_purchases):
+        with pytest.raises(InputError, match="the first line of b.csv lacks the header"):
+            load(spark, delivered, tmp_path / "out")
+
+
+def test_a_file_split_across_tasks_has_one_first_line(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    delivered = land(tmp_path / "in", a=[HEADER, *[SOUND] * 99])
+    assert ingest.ingest_purchases(session, delivered, tmp_path / "out").count() == 99
+
+
+def test_an_export_gives_the_same_clean_rows_as_its_table(spark, medium, tmp_path):
+    # CSV has one way to write both null and empty text, so the table is made to agree with it.
+    table = medium.table("shop_transactions").replace("", None)
+    write_table(table, tmp_path, "table")
+    tables = tmp_path / "table", medium.location("ip_ranges")
+    exports = [write_csv(read_table(spark, at), tmp_path, f"csv{n}") for n, at in enumerate(tables)]
+    expected = geo_table.run(spark, *tables, tmp_path / "a")
+    found = geo_table.run(spark, *exports, tmp_path / "b")
+    assert (found.dtypes, rows_of(found)) == (expected.dtypes, rows_of(expected))
+    audits = [rows_of(read_table(spark, tmp_path / name / "cleaning_audit")) for name in "ab"]
+    assert audits[0] == audits[1]
+
+
+@pytest.mark.parametrize("browser", ['a,"b" ', 'two\nlines, "quoted"\n\n'])
+def test_exports_keep_line_breaks_and_extreme_values(spark, tmp_path, browser):
+    late = datetime(2024, 3, 10, 2, 30, 0, 1)
+    odd = purchase(2**63 - 1, browser=browser, purchase_value=float("-inf"), purchase_time=late)
+    rows = purchases(spark, odd, purchase(1, None, device_id="\\", ip_address=1e300, age=None))
+    loaded = ingest.load_purchases(spark, write_csv(rows, tmp_path, "in"), tmp_path)
+    assert rows_of(loaded) == rows_of(rows)
+
+
+def test_exports_may_write_numbers_and_times_as_data_frame_libraries_do(spark, tmp_path):
+    record = "0,7.0,2024-01-01,2024-01-02T03:04:05.123456789,nan,D,Ads,L,F, 30.0,0.0.1.2,NA"
+    lines = [f",{HEADER}", record, record.replace("30.0", "30.5")]
+    times = datetime(2024, 1, 1), datetime(2024, 1, 2, 3, 4, 5, 123456)
+    loaded = ingest.load_purchases(spark, land(tmp_path / "in", a=lines), tmp_path)
+    assert rows_of(loaded) == [(7, *times, None, "D", "Ads", "L", "F", 30, 258.0, None)]
+    quarantine = read_table(spark, tmp_path / "ingested_purchases" / "quarantine")
+    assert rows_of(quarantine, "reason") == [("bad age",)]
+
+
 def test_range_columns_are_found_by_name(spark, tmp_path):
     lines = [
         "country,upper_bound_ip_address,lower_bound_ip_address",

@@ -27,6 +27,7 @@ from tillwatch.models.splits import Splits, read_test_csv
 from tillwatch.operators.balancing import class_sizes, real_rows
 from tillwatch.plans import card_fraud, end_to_end, explain, geo_table, scoring, training
 from tillwatch.plans.training import TrainingSettings
+from tillwatch.queries import jobs
 from tillwatch.sources.stage import Stage
 from tillwatch.sources.tables import read_table, write_table
 
@@ -96,6 +97,33 @@ def test_a_restart_continues_with_the_first_unfinished_stage(spark, small, finis
     assert [old == new for old, new in zip(before, run_ids(finished))] == [True, False, False]
 
 
+def test_a_restart_notices_a_new_input_file(spark, small, tmp_path):
+    raw, output = tmp_path / "raw", tmp_path / "run"
+
+    def run():
+        result = end_to_end.run(spark, raw, small.location("ip_ranges"), output, SETTINGS)
+        return {txn_id % 2 for txn_id, in rows_of(result, "txn_id")}, run_ids(output)
+
+    small.table("shop_transactions").where("txn_id % 2 = 0").write.parquet(str(raw))
+    first = run()
+    assert first[0] == {0} and run() == first
+    small.table("shop_transactions").where("txn_id % 2 = 1").write.parquet(str(raw), "append")
+    parities, runs = run()
+    assert parities == {0, 1} and not set(runs) & set(first[1])
+
+
+def test_the_preprocessing_query_returns_every_clean_purchase_and_balances_train(spark, small):
+    rows = jobs.preprocess_job(spark, small.folder).toPandas()
+    real, train = rows[rows.txn_id.notna()], rows[rows.split == "train"]
+    clean = jobs.geo_table_build(spark, small.folder)
+    assert sorted(real.txn_id) == [n for n, in rows_of(clean, "txn_id")]
+    assert sum(real.split == "test") == len(rows) - len(train) == math.ceil(len(real) / 5)
+    assert train["class"].mean() == 0.5
+    numbers = real[real.split == "train"].iloc[:, 3:].to_numpy()
+    assert numbers.mean(axis=0) == pytest.approx([0] * 6, abs=1e-9)
+    assert numbers.std(axis=0) == pytest.approx([1] * 6)
+
+
 def test_a_stage_without_its_inputs_fails_clearly(spark, tmp_path):
     with pytest.raises(InputError, match="are missing"):
         training.run(spark, tmp_path / "data", tmp_path / "models")
@@ -129,7 +157,7 @@ def test_card_payments_are_all_scored_by_one_model(spark, medium, tmp_path):
 
 
 def test_purchases_from_csv_files_get_ids(spark, small, tmp_path):
-    delivered = small.table("legacy_transactions").where(~F.isnan("purchase_value"))
+    delivered = small.table("legacy_transactions")
     delivered.write.csv(str(tmp_path / "in"), header=True, escape='"')
     table = geo_table.build(spark, tmp_path / "in", small.location("ip_ranges"), tmp_path / "out")
     assert table.raw.count() == delivered.count()

@@ -3,7 +3,9 @@ import pytest
 
 from tests.support import arrays_of, distances_between, examples, rows_of, standardised
 from tillwatch.errors import InputError
-from tillwatch.operators.neighbours import APPROXIMATE, nearest_neighbours
+from tillwatch.operators import neighbours
+from tillwatch.operators.cleaning import clean
+from tillwatch.operators.neighbours import APPROXIMATE, SearchEffort, nearest_neighbours
 from tillwatch.queries import preparation
 
 RANDOM = np.random.default_rng(6)
@@ -43,9 +45,36 @@ def test_neighbours_equal_brute_force(spark, cloud, max_block_rows):
 
 def test_approximate_neighbours_keep_their_bound(spark):
     matrix = CLOUDS["numbers and rare indicators"]
-    result = nearest_neighbours(examples(spark, matrix), slack=APPROXIMATE, max_block_rows=90)
+    effort = SearchEffort(slack=0.5)
+    result = nearest_neighbours(examples(spark, matrix), effort=effort, max_block_rows=90)
+    found, nearest = checked_distances(result, np.arange(len(matrix)), matrix)
+    assert np.all(found <= (1 + effort.slack) * nearest + 1e-8)
+    assert np.mean(found <= nearest[:, -1:] + 1e-6) >= 0.9
+
+
+def test_probing_card_features_visits_an_ever_smaller_share_of_blocks(spark, medium, monkeypatch):
+    payments = clean(medium.table("card_transactions")).orderBy("card_txn_id")
+    matrix = standardised(payments.drop("card_txn_id", "class").toPandas().to_numpy())
+    shares, visitors = [], neighbours._visitors
+
+    def counted(routed):
+        visits, blocks = routed.selectExpr("avg(size(routes))", "count(distinct block)").first()
+        shares.append(visits / blocks)
+        return visitors(routed)
+
+    monkeypatch.setattr(neighbours, "_visitors", counted)
+    for part in (matrix[::4], matrix):
+        result = nearest_neighbours(examples(spark, part), effort=APPROXIMATE, max_block_rows=100)
+        found, nearest = checked_distances(result, np.arange(len(part)), part)
+        assert np.mean(found <= nearest[:, -1:] + 1e-6) >= 0.9
+    assert shares[1] < 0.6 * shares[0]
+
+
+@pytest.mark.parametrize("cloud", CLOUDS)
+def test_probing_finds_nine_in_ten_neighbours(spark, cloud):
+    matrix = CLOUDS[cloud]
+    result = nearest_neighbours(examples(spark, matrix), effort=APPROXIMATE, max_block_rows=90)
     found, nearest = checked_distances(result, np.arange(len(matrix)), matrix)
-    assert np.all(found <= (1 + APPROXIMATE) * nearest + 1e-8)
     assert np.mean(found <= nearest[:, -1:] + 1e-6) >= 0.9
 
 

@@ -18,9 +18,12 @@ from tests.support import (
     standardised,
 )
 from tillwatch.errors import InputError
+from tillwatch.models import learners
 from tillwatch.models.fraud_model import FraudModel
-from tillwatch.models.learners import BoostedLearner, LogisticLearner
+from tillwatch.models.learners import BoostedLearner, LogisticLearner, unnamed_features
+from tillwatch.operators.binning import bin_edges
 from tillwatch.plans import experiments
+from tillwatch.plans.training import TrainingSettings
 from tillwatch.queries import modelling
 from tillwatch.sources.tables import read_table
 
@@ -68,6 +71,63 @@ def test_boosting_does_not_depend_on_layout(small):
     assert first == second
 
 
+def test_boosting_does_not_depend_on_the_cores(spark, monkeypatch):
+    # More rows than Spark ML would sample for 255 bins, and enough for several tasks.
+    draw = np.random.default_rng(0)
+    matrix = draw.normal(size=(80_000, 27)).round(2)
+    rows = examples(spark, matrix, matrix[:, :3].sum(axis=1) > draw.normal(size=80_000)).cache()
+    models = []
+    for cores in (1, 5):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        models.append(BoostedLearner(trees=3).fit(rows.repartition(cores), unnamed_features(rows)))
+    assert models[0] == models[1]
+
+
+def test_leaving_out_unsplittable_features_changes_no_tree(spark, monkeypatch):
+    draw = np.random.default_rng(1)
+    matrix = np.hstack([draw.random((600, 5)) < 0.015, draw.normal(size=(600, 3))])
+    rows = examples(spark, matrix, 9 * matrix[:, 0] + matrix[:, 6] > draw.normal(size=600))
+    learner, widths = BoostedLearner(trees=4, feature_share=1), []
+
+    def all_edges(train, bins, leaf_rows):
+        edges = bin_edges(train, bins)
+        widths.extend([len(bin_edges(train, bins, leaf_rows)), len(edges)])
+        return edges
+
+    pruned = mapping(FraudModel(learner.fit(rows, "abcdefgh")).score(rows), "row_id", "score")
+    monkeypatch.setattr(learners, "bin_edges", all_edges)
+    whole = mapping(FraudModel(learner.fit(rows, "abcdefgh")).score(rows), "row_id", "score")
+    assert widths == [3, 8]
+    assert pruned == pytest.approx(whole, abs=1e-12)
+
+
+def test_thresholds_send_the_training_rows_where_the_fit_did(spark):
+    draw = np.random.default_rng(2)
+    matrix = np.hstack([np.zeros((900, 1)), draw.exponential(size=(900, 2)) * [1e-3, 1e9]])
+    rows = examples(spark, matrix, draw.random(900) < 0.3)
+
+    def check(node, reached):
+        assert node.cover == len(reached)
+        if node.left is not None:
+            left = reached[:, node.feature] <= node.threshold
+            check(node.left, reached[left])
+            check(node.right, reached[~left])
+
+    for root in BoostedLearner(trees=2).fit(rows, "abc").roots:
+        assert root.left is not None
+        check(root, matrix)
+
+
+def test_constant_features_give_trees_of_one_leaf(spark):
+    fitted = BoostedLearner(trees=2).fit(examples(spark, np.ones((50, 2)), np.arange(50) % 2), "ab")
+    assert [root.left for root in fitted.roots] == [None, None]
+
+
+def test_the_seed_of_a_run_reaches_the_trees():
+    assert TrainingSettings(seed=7).learners["boosted"].seed == 7
+    assert TrainingSettings(boosted=BoostedLearner(seed=3), seed=7).learners["boosted"].seed == 3
+
+
 def test_oversampling_inside_folds_scores_only_real_rows(small, tmp_path):
     splits, learner = small.unnamed_splits(), BoostedLearner(trees=2, max_depth=2)
     legit, frauds = np.bincount(arrays_of(splits.train)[1])

@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import fields, is_dataclass, replace
+from functools import partial
 from typing import Any
 
 from tillwatch.commands import COMMANDS
@@ -48,7 +49,7 @@ def override(settings: Any, name: str, text: str) -> Any:
     """Settings with one, possibly nested, field changed: ``boosted.trees`` to ``"200"``."""
     head, _, rest = name.partition(".")
     present = getattr(settings, head)
-    changed = override(present, rest, text) if rest else type(present)(text)
+    changed = override(present, rest, text) if rest else _read_like(present, text)
     return replace(settings, **{head: changed})
 
 
@@ -73,7 +74,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif default is None:
         command.add_argument(flag)
     elif is_dataclass(default):
-        listed = ", ".join(f"{name}={value}" for name, value in _leaves(default))
+        listed = ", ".join(f"{name}={_written(value)}" for name, value in _leaves(default))
         command.add_argument(
             "--set",
             dest=parameter.name,
@@ -86,7 +87,19 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         action = argparse.BooleanOptionalAction
         command.add_argument(flag, action=action, default=default, help=f"default: {default}")
     else:
-        command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+        read, shown = partial(_read_like, default), f"default: {_written(default)}"
+        command.add_argument(flag, type=read, default=default, help=shown)
+
+
+def _read_like(example: Any, text: str) -> Any:
+    """Text as a value of the example's type; the items of a tuple are separated by commas."""
+    if isinstance(example, tuple):
+        return tuple(map(type(example[0]) if example else str, filter(None, text.split(","))))
+    return type(example)(text)
+
+
+def _written(value: Any) -> str:
+    return ",".join(map(str, value)) if isinstance(value, tuple) else str(value)
 
 
 def _leaves(settings: Any, prefix: str = "") -> Iterator[tuple[str, Any]]:

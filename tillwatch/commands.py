@@ -17,12 +17,15 @@ from tillwatch.models.splits import Splits
 from tillwatch.operators.geo import CountryLookup
 from tillwatch.operators.metrics import THRESHOLD
 from tillwatch.plans import (
+    backtest,
     card_fraud,
     comparison,
     end_to_end,
+    evaluation,
     experiments,
     explain,
     geo_table,
+    indicator_table,
     ingest,
     preprocess,
     reports,
@@ -155,7 +158,8 @@ COMMANDS: dict[str, Callable] = {
     "ingest-purchases": ingest.ingest_purchases,
     "ingest-ip-ranges": ingest.ingest_ip_ranges,
     "ingest-inferred": ingest.ingest_inferred,
-    "build-geo-table": geo_table.build,
+    "build-geo-table": geo_table.run,
+    "encode": indicator_table.run,
     "explore": reports.exploratory_report,
     "report-features": reports.feature_report,
     "preprocess": preprocess.run,
@@ -166,7 +170,10 @@ COMMANDS: dict[str, Callable] = {
     "tune": tune,
     "train-cards": card_fraud.run,
     "compare-models": comparison.run,
+    "evaluate": evaluation.run,
+    "backtest": backtest.run,
     "score": scoring.score_purchases,
+    "score-new": scoring.score_new_purchases,
     "grade-countries": scoring.grade_countries,
     "merge-updates": merge_updates,
     "refresh-velocities": refresh_velocities,

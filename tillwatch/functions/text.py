@@ -17,6 +17,7 @@ WHITE_SPACE = (
 
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_INFINITY = r"[+-]?(?i:inf(?:inity)?)"
 _BARE_FRACTION = r"[+-]?\.[0-9]++"
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
@@ -42,6 +43,16 @@ def parse_decimal(text: Column) -> Column:
     return F.when(matches(text, _DECIMAL), text.try_cast("double"))
 
 
+def parse_exported_integer(text: Column, data_type: str = "bigint") -> Column:
+    """An integer that may be padded or end in '.0', as a column with gaps is often written."""
+    return parse_integer(F.regexp_replace(F.trim(text), r"\.0*\z", ""), data_type)
+
+
+def parse_exported_double(text: Column) -> Column:
+    """A number that may be padded or infinite."""
+    return F.when(matches(text, f" *+(?:{_DECIMAL}|{_INFINITY}) *+"), text.try_cast("double"))
+
+
 def parse_truncated(text: Column) -> Column:
     """A decimal number truncated toward zero, keeping all 64 bits; null beyond them."""
     size = F.abs(parse_decimal(text))
@@ -64,3 +75,14 @@ def split_record(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         matches(closed, f"(?:(?:{_CSV_FIELD}),)++"), F.transform(fields, unquote)
     )
+
+
+def join_record(fields: Column) -> Column:
+    """An array of texts as one record, with every field quoted and null as empty."""
+    doubled = F.transform(fields, lambda field: F.replace(field, F.lit('"'), F.lit('""')))
+    return F.concat(F.lit('"'), F.array_join(doubled, '","', ""), F.lit('"'))
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line is sound so far, but stops in the middle of a quoted field."""
+    return line.contains('"') & matches(line, f'(?:(?:{_CSV_FIELD}),)*+"(?:[^"]++|"")*+')

@@ -15,7 +15,9 @@ from pyspark.sql.types import StringType
 from tillwatch.functions.columns import column
 from tillwatch.functions.text import matches, strip
 
-_TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIMESTAMP = _DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_ISO_TIMESTAMP = r"\s*" + _DATE + r"(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?\s*"
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -23,6 +25,11 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(matches(text, _TIMESTAMP), text.try_cast("timestamp_ntz"))
 
 
+def parse_iso_timestamp(text: Column) -> Column:
+    """A real moment in ISO form without a zone, possibly padded, to the microsecond; else null."""
+    return F.when(matches(text, _ISO_TIMESTAMP), text.try_cast("timestamp_ntz"))
+
+
 def time_column(df: DataFrame, name: str) -> Column:
     """A column of times, which may be stored as ISO text; unreadable text fails the job."""
     value = column(name)

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import array_of, quoted
 from tillwatch.operators.balancing import oversample
+from tillwatch.operators.neighbours import EXACT, SearchEffort
 from tillwatch.operators.scaling import Scaler
 from tillwatch.operators.splitting import SEED
 from tillwatch.runtime import concurrently, spread
 from tillwatch.sources import files, schemas
-from tillwatch.sources.csv_files import Delivery
+from tillwatch.sources.csv_files import Delivery, write_csv
 from tillwatch.sources.stage import Stage, finished_part
 from tillwatch.sources.tables import feature_table, read_feature_names, read_table, write_table
 
@@ -44,12 +45,12 @@ class Splits:
         )
         return cls(train, test, feature_names)
 
-    def prepared(self, seed: int = SEED, slack: float = 0.0) -> Splits:
+    def prepared(self, seed: int = SEED, search: SearchEffort = EXACT) -> Splits:
         """Standardise both splits by the train rows, and oversample those, unless that is done."""
         if self.scaler is not None:
             return self
         scaler = Scaler.fit(self.train)
-        balanced = oversample(scaler.transform(self.train), seed=seed, slack=slack)
+        balanced = oversample(scaler.transform(self.train), seed=seed, search=search)
         return Splits(balanced, scaler.transform(self.test), self.feature_names, scaler)
 
     def save(self, folder: str) -> None:
@@ -59,7 +60,7 @@ class Splits:
             partial(write_table, self.train, folder, "train"),
             partial(write_table, self.test, folder, "test"),
             partial(write_table, feature_table(spark, self.feature_names), folder, "feature_names"),
-            partial(self._write_test_csv, files.join(folder, "test_csv")),
+            partial(self._write_test_csv, folder),
         ]
         if self.scaler is not None:
             writes.append(partial(self.scaler.save, spark, folder))
@@ -85,16 +86,9 @@ class Splits:
             Scaler.load(spark, stage.folder) if prepared else None,
         )
 
-    def _write_test_csv(self, location: str) -> None:
+    def _write_test_csv(self, folder: str) -> None:
         named = [f"features[{i}] AS {quoted(name)}" for i, name in enumerate(self.feature_names)]
-        self.test.selectExpr("row_id", "class", *named).write.csv(
-            location,
-            mode="overwrite",
-            header=True,
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
+        write_csv(self.test.selectExpr("row_id", "class", *named), folder, "test_csv")
 
 
 def read_test_csv(spark: SparkSession, location: str) -> DataFrame:

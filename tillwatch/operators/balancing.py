@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.errors import InputError
 from tillwatch.frames import collect_at_most
-from tillwatch.functions.columns import random_bits, random_fraction
-from tillwatch.operators.neighbours import nearest_neighbours
+from tillwatch.functions.columns import evaluated_once, random_bits, random_fraction
+from tillwatch.operators.neighbours import EXACT, SearchEffort, nearest_neighbours
 from tillwatch.operators.scaling import cell_moments
 from tillwatch.operators.splitting import SEED
 from tillwatch.operators.windows import running_sums
@@ -25,6 +25,7 @@ NEIGHBOURS = 5
 
 _MAX_CLASSES = 1000
 _DRAWS_PER_TASK = 2_000_000
+_DRAWS_PER_LIST = 16
 
 
 def class_sizes(rows: DataFrame) -> dict[int, int]:
@@ -66,14 +67,20 @@ def example_identity(rows: DataFrame) -> Column:
 
 
 def oversample(
-    train: DataFrame, neighbours: int = NEIGHBOURS, seed: int = SEED, slack: float = 0.0
+    train: DataFrame,
+    neighbours: int = NEIGHBOURS,
+    seed: int = SEED,
+    search: SearchEffort = EXACT,
+    expand: Callable[[Column], Column] = lambda features: features,
 ) -> DataFrame:
     """Raise every class to the size of the largest with synthetic rows.
 
     Each lies at a random ``gap`` on the way from a random row of its class, ``base_id``, to one
     of that row's nearest neighbours in the class, ``neighbour_id``. It has no ``row_id`` but a
-    ``draw_no``; on real rows those four columns are null. Features should be standardised. A
-    positive ``slack`` makes the neighbour search approximate.
+    ``draw_no``; on real rows those four columns are null.
+
+    Distances are measured, and rows returned, in the vectors that ``expand`` makes of ``features``,
+    which should be standardised. Joins carry the features as given, however wide those vectors are.
     """
     sizes = class_sizes(train)
     largest = max(sizes.values(), default=0)
@@ -85,13 +92,17 @@ def oversample(
 
     real = train.select("row_id", "class", "features")
     blanks = {"draw_no": "bigint", "base_id": "bigint", "neighbour_id": "bigint", "gap": "double"}
+    whole = expand(F.col("features"))
     result = real.withColumns({name: F.lit(None).cast(kind) for name, kind in blanks.items()})
+    result = result.withColumn("features", whole)
     for label, size in sizes.items():
         if size < largest:
             members = materialize(real.where(F.col("class") == label))
-            pairs = _neighbour_pairs(members, neighbours, slack)
+            pairs = _neighbour_pairs(members.withColumn("features", whole), neighbours, search)
             draws = _draw(pairs, size * neighbours, largest - size, label, seed)
-            result = result.unionByName(_interpolate(draws, members), allowMissingColumns=True)
+            gap = random_fraction(f"gap of {label}", seed, "draw_no")
+            made = _interpolate(draws, members, expand, gap, largest - size)
+            result = result.unionByName(made, allowMissingColumns=True)
     return result
 
 
@@ -117,12 +128,12 @@ def split_summary(scaled: DataFrame) -> DataFrame:
     )
 
 
-def _neighbour_pairs(members: DataFrame, neighbours: int, slack: float) -> DataFrame:
+def _neighbour_pairs(members: DataFrame, neighbours: int, search: SearchEffort) -> DataFrame:
     """The ids of every row of one class and each of its neighbours, numbered from 0."""
     ids = members.select("row_id", "class")
     near, numbered = concurrently(
         members.sparkSession,
-        partial(nearest_neighbours, members, neighbours, slack),
+        partial(nearest_neighbours, members, neighbours, search),
         partial(running_sums, ids, ["class"], F.col("row_id"), {"member_no": F.lit(1)}),
     )
     pair_no = (F.col("member_no") - 1) * neighbours + F.col("neighbour_rank") - 1
@@ -132,24 +143,33 @@ def _neighbour_pairs(members: DataFrame, neighbours: int, slack: float) -> DataF
 
 
 def _draw(pairs: DataFrame, pair_count: int, needed: int, label: int, seed: int) -> DataFrame:
-    """Draw pairs and gaps uniformly.
+    """Draw pairs uniformly, and list each pair's ``draws``, in several lists if many."""
+    pair_no = F.pmod(random_bits(f"pair of {label}", seed, "id"), F.lit(pair_count))
+    list_no = F.expr(f"id div {pair_count * _DRAWS_PER_LIST}")
+    lists = pairs.sparkSession.range(needed).groupBy(pair_no.alias("pair_no"), list_no)
+    drawn = lists.agg(F.collect_list("id").alias("draws")).join(pairs, "pair_no")
+    return drawn.select("base_id", "neighbour_id", "draws")
 
-    The draws are spread by hand: Spark would pack such narrow rows into few tasks, unaware that
-    each is about to gain a vector.
-    """
-    spark = pairs.sparkSession
-    draws = spark.range(needed).select(
-        F.col("id").alias("draw_no"),
-        F.pmod(random_bits(f"pair of {label}", seed, "id"), F.lit(pair_count)).alias("pair_no"),
-        random_fraction(f"gap of {label}", seed, "id").alias("gap"),
-    )
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(needed / _DRAWS_PER_TASK))
-    return draws.join(pairs, "pair_no").drop("pair_no").repartition(tasks, "draw_no")
 
+def _interpolate(
+    draws: DataFrame, members: DataFrame, expand: Callable[[Column], Column], gap: Column, rows: int
+) -> DataFrame:
+    """Fetch and expand the two ends once per list, and only then make a row per draw.
 
-def _interpolate(draws: DataFrame, members: DataFrame) -> DataFrame:
+    The lists are spread by hand: Spark would pack them into few tasks, unaware of how they grow.
+    """
     bases = members.withColumnRenamed("row_id", "base_id")
     targets = members.select(F.col("row_id").alias("neighbour_id"), F.col("features").alias("to"))
-    between = F.zip_with("features", "to", lambda base, to: base + F.col("gap") * (to - base))
-    joined = draws.join(targets, "neighbour_id").join(bases, "base_id")
-    return joined.withColumn("features", between).drop("to")
+    cores = draws.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(rows / _DRAWS_PER_TASK))
+    ends = F.struct(expand(F.col("features")).alias("base"), expand(F.col("to")).alias("to"))
+    between = F.zip_with("ends.base", "ends.to", lambda base, to: base + F.col("gap") * (to - base))
+    return (
+        draws.join(targets, "neighbour_id")
+        .join(bases, "base_id")
+        .repartition(tasks, F.array_min("draws"))
+        .withColumn("ends", evaluated_once(ends))
+        .withColumn("draw_no", F.explode("draws"))
+        .withColumn("gap", evaluated_once(gap))
+        .select("class", "draw_no", "base_id", "neighbour_id", "gap", between.alias("features"))
+    )

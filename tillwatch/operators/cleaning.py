@@ -10,17 +10,19 @@ from functools import partial, reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from tillwatch.frames import small_frame
+from tillwatch.frames import collect_at_most, small_frame
 from tillwatch.functions.columns import as_rows, column, nan_to_null, total
 from tillwatch.functions.text import strip
 from tillwatch.functions.times import parse_timestamp
 from tillwatch.operators.order_statistics import exact_medians
 from tillwatch.operators.profiling import column_profile
 from tillwatch.runtime import concurrently
+from tillwatch.sources import files
+from tillwatch.sources.tables import MAX_FEATURES, read_table, write_table
 
 # A text column holds times if its lower-cased name contains one of these words.
 TIME_WORDS = ("time", "date")
@@ -29,6 +31,8 @@ ROW_IDS = ("txn_id", "card_txn_id")
 # Columns in which a fraction has no meaning, so that their median is rounded down.
 WHOLE_NUMBERS = ("user_id", "class")
 
+_TABLE = "fill_values"
+
 
 def fix_types(df: DataFrame) -> DataFrame:
     """Strip text, turn text time columns into timestamps, and write NaN as null."""
@@ -92,6 +96,29 @@ class Cleaner:
         )
         return cls({name: medians.get(name) for name in numeric}, commonest, whole_numbers)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the values in ``folder``; numbers are written as text, which keeps them exact."""
+        rows = [(name, True, None if n is None else str(n)) for name, n in self.medians.items()]
+        rows += [(name, False, text) for name, text in self.commonest.items()]
+        table = small_frame(spark, rows, "column_name string, is_number boolean, value string")
+        is_whole = F.col("column_name").isin(*self.whole_numbers)
+        write_table(table.withColumn("is_whole", is_whole).coalesce(1), folder, _TABLE)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Cleaner:
+        """The values that were saved in ``folder``."""
+
+        def number(text: str | None) -> float | Fraction | None:
+            return text and (Fraction(text) if text[-1].isdigit() else float(text))
+
+        table = read_table(spark, files.join(folder, _TABLE))
+        rows = collect_at_most(table, MAX_FEATURES, "columns")
+        return cls(
+            {row["column_name"]: number(row["value"]) for row in rows if row["is_number"]},
+            {row["column_name"]: row["value"] for row in rows if not row["is_number"]},
+            tuple(row["column_name"] for row in rows if row["is_whole"]),
+        )
+
     def fill(self, typed: DataFrame) -> DataFrame:
         """Fill the gaps of a table whose types are fixed. Times are never filled.
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +13,10 @@ from pyspark.sql import functions as F
 from tillwatch.errors import InputError
 from tillwatch.functions.columns import array_of, evaluated_once
 from tillwatch.functions.times import elapsed_seconds, time_column
-from tillwatch.operators.encoding import OneHotEncoding
+from tillwatch.operators.encoding import MAX_CATEGORIES, OneHotEncoding
+from tillwatch.operators.scaling import Scaler
 from tillwatch.operators.velocity import add_velocity
+from tillwatch.runtime import concurrently
 
 NUMERIC_FEATURES = (
     "purchase_value",
@@ -57,28 +61,35 @@ def add_numeric_features(purchases: DataFrame) -> DataFrame:
 class FeatureLayout:
     """The order of the feature vector: the six numbers, then indicators by column and value.
 
-    Ids, device, address, raw times and the label never enter the vector.
+    Ids, device, address, raw times and the label never enter the vector. Rows are stored and
+    shuffled in a compact form, with one place per category column in lieu of its indicators.
     """
 
     encoding: OneHotEncoding
 
     @classmethod
-    def fit(cls, purchases: DataFrame, categories: Sequence[str] | None = None) -> FeatureLayout:
+    def fit(
+        cls,
+        purchases: DataFrame,
+        categories: Sequence[str] | None = None,
+        max_categories: int = MAX_CATEGORIES,
+    ) -> FeatureLayout:
         """Lay out the given category columns, by default the usual ones that are present."""
         if categories is None:
             categories = [name for name in CATEGORY_FEATURES if name in purchases.columns]
-        return cls(OneHotEncoding.fit(purchases, categories))
+        return cls(OneHotEncoding.fit(purchases, categories, max_categories))
 
     @classmethod
-    def covering(cls, names: Sequence[str]) -> FeatureLayout:
-        """A layout that has all the named features; fails if one can't be built."""
-        categories = {column: [] for column in CATEGORY_FEATURES}
-        for name in names:
-            column, separator, value = name.partition("_")
-            if separator and column in categories:
-                categories[column].append(value)
-            elif name not in NUMERIC_FEATURES:
+    def covering(
+        cls, names: Sequence[str], columns: Sequence[str] = CATEGORY_FEATURES
+    ) -> FeatureLayout:
+        """A layout that has all the named features; fails if ``columns`` can't give one."""
+        categories = {}
+        for name in filter(lambda name: name not in NUMERIC_FEATURES, names):
+            column = max((c for c in columns if name.startswith(f"{c}_")), key=len, default=None)
+            if column is None:
                 raise InputError(f"the model's feature {name!r} can't be built from purchases")
+            categories.setdefault(column, []).append(name.removeprefix(f"{column}_"))
         return cls(OneHotEncoding(categories))
 
     @property
@@ -98,3 +109,51 @@ class FeatureLayout:
         places = array_of(map(self.names.index, names), "int")
         picked = F.transform(places, lambda place: F.col("features")[place])
         return rows.withColumn("features", evaluated_once(vector)).withColumn("features", picked)
+
+    def compact(self) -> Column:
+        """The compact ``features`` of rows that have passed :func:`add_numeric_features`."""
+        parts = [*map(F.col, NUMERIC_FEATURES), *self.encoding.places()]
+        return F.array(*[part.cast("double") for part in parts]).alias("features")
+
+    def fit_scaler(self, compact: DataFrame) -> Scaler:
+        """The scaler of the whole vectors. An indicator's moments follow from its count."""
+        width, features = len(NUMERIC_FEATURES), F.col("features")
+        places = F.slice(features, width + 1, len(self.encoding.categories))
+        counted = compact.select(F.posexplode(places)).groupBy("pos", "col").count()
+        numbers, counts = concurrently(
+            compact.sparkSession,
+            lambda: Scaler.fit(compact.select(F.slice(features, 1, width).alias("features"))),
+            lambda: {(column, int(place)): count for column, place, count in counted.collect()},
+        )
+        rows = sum(count for (column, _), count in counts.items() if column == 0)
+        shares = tuple(
+            counts.get((column, place + 1), 0) / rows
+            for column, kept in enumerate(self.encoding.categories.values())
+            for place in range(len(kept))
+        )
+        spreads = tuple(math.sqrt(share * (1 - share)) or 1.0 for share in shares)
+        return Scaler(numbers.centers + shares, numbers.spreads + spreads)
+
+    def expansion(self, scaler: Scaler) -> Callable[[Column], Column]:
+        """The function from compact features to the whole, standardised vector.
+
+        A standardised indicator has only two values, so its part is copied from constants.
+        """
+        centers, spreads, width = scaler.centers, scaler.spreads, len(NUMERIC_FEATURES)
+        levels = [[(x - mid) / spread for mid, spread in zip(centers, spreads)] for x in (0, 1)]
+        borders = list(accumulate(map(len, self.encoding.categories.values()), initial=width))
+
+        def expand(compact: Column) -> Column:
+            parts = [F.array(*[(compact[i] - centers[i]) / spreads[i] for i in range(width)])]
+            for position, (start, stop) in enumerate(pairwise(borders), width):
+                off, on = (array_of(level[start:stop], "double") for level in levels)
+                place = compact[position].cast("int")
+                before = F.greatest(place - 1, F.lit(0))
+                parts += [
+                    F.slice(off, 1, before),
+                    F.slice(on, before + 1, place - before),
+                    F.slice(off, place + 1, stop - start),
+                ]
+            return F.concat(*parts)
+
+        return expand

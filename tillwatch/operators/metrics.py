@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import as_rows, ratio_or_zero
+from tillwatch.functions.columns import array_of, as_rows, ratio_or_zero
 from tillwatch.operators.windows import running_sums
 from tillwatch.runtime import broadcast_if_small, materialize
 
@@ -111,7 +111,7 @@ def threshold_sweep(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFr
 
 
 def evaluate(
-    sweep: DataFrame, keys: Sequence[str] = BY_MODEL, threshold: float = THRESHOLD
+    sweep: DataFrame, keys: Sequence[str] = BY_MODEL, threshold: Column | float = THRESHOLD
 ) -> DataFrame:
     """Per group of a sweep: its size, the outcomes and F1 at the threshold, and both areas.
 
@@ -130,9 +130,22 @@ def evaluate(
     return summary.withColumn("f1", _f1(tp, fp, F.col("fn")))
 
 
-def evaluate_scores(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
+def evaluate_scores(
+    scores: DataFrame, keys: Sequence[str] = BY_MODEL, threshold: float = THRESHOLD
+) -> DataFrame:
     """:func:`evaluate` straight from the scores."""
-    return evaluate(threshold_sweep(scores, keys), keys)
+    return evaluate(threshold_sweep(scores, keys), keys, threshold)
+
+
+def evaluate_thresholds(
+    scores: DataFrame, thresholds: Sequence[float], keys: Sequence[str] = BY_MODEL
+) -> DataFrame:
+    """:func:`evaluate` with ``precision`` and ``recall``, per ``threshold``, from one sweep."""
+    chosen = F.explode(array_of(sorted(set(thresholds)), "double"))
+    sweep = threshold_sweep(scores, keys).withColumn("threshold", chosen)
+    tp, fp, fn, _ = map(F.col, OUTCOMES)
+    shares = {"precision": ratio_or_zero(tp, tp + fp), "recall": ratio_or_zero(tp, tp + fn)}
+    return evaluate(sweep, [*keys, "threshold"], F.col("threshold")).withColumns(shares)
 
 
 def precision_recall_curve(sweep: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
@@ -224,16 +237,18 @@ def fold_summary(folds: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
     return summary.withColumn("summary", F.concat_ws(" ± ", *shown))
 
 
-def evaluate_folds(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
+def evaluate_folds(
+    scores: DataFrame, keys: Sequence[str] = BY_MODEL, threshold: float = THRESHOLD
+) -> DataFrame:
     """:func:`evaluate` per ``fold``; rows without a fold are left out."""
-    return evaluate_scores(scores.where(F.col("fold").isNotNull()), [*keys, "fold"])
+    return evaluate_scores(scores.where(F.col("fold").isNotNull()), [*keys, "fold"], threshold)
 
 
 def _f1(tp: Column, fp: Column, fn: Column) -> Column:
     return ratio_or_zero(2 * tp, 2 * tp + fp + fn)
 
 
-def _outcomes(frauds: Column, legit: Column, threshold: float) -> list[Column]:
+def _outcomes(frauds: Column, legit: Column, threshold: Column | float) -> list[Column]:
     flagged = predicted(threshold)
     terms = (frauds * flagged, legit * flagged, frauds * (1 - flagged), legit * (1 - flagged))
     return [F.sum(term).alias(name) for name, term in zip(OUTCOMES, terms)]

@@ -6,11 +6,15 @@
 3. It then visits only those other blocks whose bounding box is nearer than that. A block with many
    visitors is copied into lanes, so that no task gets more than a bounded share.
 4. The nearest of all finds are the answer. The sample affects the work, not the distances.
+
+With dozens of independent features no box is out of reach, and the exact search becomes quadratic.
+Probing divides space by centroids instead, and a row visits only its nearest few cells.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,29 +23,49 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from tillwatch.errors import InputError
 from tillwatch.functions.arrow import to_lists, to_matrix
 from tillwatch.functions.columns import random_bits, random_fraction
+from tillwatch.operators.centroids import Centroids
 from tillwatch.operators.kd_tree import TIE_MARGIN, KdTree, nearest
 from tillwatch.runtime import broadcast_if_small, materialize
 from tillwatch.sources.schemas import conform
 
-# With this slack a neighbour is at most 1.5 times as far as the true one; nearly all are exact.
-APPROXIMATE = 0.5
-
 _MIN_BLOCK_ROWS = 1024
 _MAX_BLOCK_VALUES = 2**23
 _MAX_SAMPLE_VALUES = 2**24
 _SAMPLES_PER_CELL = 16
+_SAMPLES_PER_CENTROID = 64
+_ROUTES_AT_ONCE = 2**22
+# A block's number has its cell in the high bits.
+_CELL_SHIFT = 32
 _FOUND = "found array<struct<distance: double, neighbour_id: bigint>>"
 
 
+@dataclass(frozen=True)
+class SearchEffort:
+    """How much of the exact search to give up; by default nothing.
+
+    With ``slack``, each distance is within the factor ``1 + slack`` of the exact one. With
+    ``probes``, a row visits at most that many times the square root of the number of cells, so the
+    share of the rows that it is compared with falls as they grow.
+    """
+
+    slack: float = 0.0
+    probes: float = 0.0
+
+
+EXACT = SearchEffort()
+APPROXIMATE = SearchEffort(probes=3.0)
+
+
 @dataclass(frozen=True)
 class _Grid:
-    """The cells of space, which are the leaves of a tree, and the blocks each is dealt into."""
+    """The cells of space, and the blocks that each is dealt into."""
 
-    tree: KdTree
+    cells: KdTree | Centroids
     blocks: dict[int, range]
     width: int
 
@@ -53,27 +77,36 @@ class _Grid:
         """The block that a row belongs to."""
 
         def place(vectors: pa.Array, draws: pa.Array) -> pa.Array:
-            result, bits = np.empty(len(vectors), np.int32), draws.to_numpy()
-            for cell, rows in self.tree.home_leaves(to_matrix(vectors, self.width)):
+            result, bits = np.empty(len(vectors), np.int64), draws.to_numpy()
+            for cell, rows in self.cells.home_leaves(to_matrix(vectors, self.width)):
                 result[rows] = self.blocks[cell].start + bits[rows] % len(self.blocks[cell])
             return pa.array(result)
 
-        return F.arrow_udf(place, "int")(features, draw)
+        return F.arrow_udf(place, "bigint")(features, draw)
 
-    def blocks_within(self, features: Column, reach: Column) -> Column:
-        """The blocks of all cells whose box lies within a row's reach."""
+    def with_routes(self, asking: DataFrame, slack: float) -> DataFrame:
+        """Add ``routes``: the blocks of all cells within reach of a row's ``radius``."""
+        step = max(1, _ROUTES_AT_ONCE // self.block_count)
 
-        def route(vectors: pa.Array, reaches: pa.Array) -> pa.Array:
+        def route(rows: pa.RecordBatch) -> pa.Array:
             owners, targets = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            points = to_matrix(vectors, self.width)
-            for cell, rows in self.tree.leaves_within(points, reaches.to_numpy()):
-                owners.append(np.repeat(rows, len(self.blocks[cell])))
-                targets.append(np.tile(self.blocks[cell], len(rows)))
+            points = to_matrix(rows["features"], self.width)
+            reach = (rows["radius"].to_numpy() + TIE_MARGIN) / (1 + slack)
+            for cell, near in self.cells.leaves_within(points, reach):
+                owners.append(np.repeat(near, len(self.blocks[cell])))
+                targets.append(np.tile(self.blocks[cell], len(near)))
             owners, targets = np.concatenate(owners), np.concatenate(targets)
             order = np.argsort(owners)
-            return to_lists(owners[order], pa.array(targets[order], pa.int32()), len(points))
+            return to_lists(owners[order], pa.array(targets[order]), len(rows))
 
-        return F.arrow_udf(route, "array<int>")(features, reach)
+        def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), step):
+                    rows = batch.slice(start, step)
+                    yield rows.append_column("routes", route(rows))
+
+        layout = StructType([*asking.schema]).add("routes", ArrayType(LongType()))
+        return asking.mapInArrow(task, layout)
 
 
 @dataclass(frozen=True)
@@ -97,7 +130,7 @@ class _Search:
             rows = members.select(["block", "row_id"])
             return rows.append_column("features", features).append_column("found", found)
 
-        layout = f"block int, row_id bigint, features array<double>, {_FOUND}"
+        layout = f"block bigint, row_id bigint, features array<double>, {_FOUND}"
         return self._grouped(placed, "block").applyInArrow(in_block, layout)
 
     def away(self, visitors: DataFrame, members: DataFrame, *keys: str) -> DataFrame:
@@ -130,35 +163,41 @@ class _Search:
 
 
 def nearest_neighbours(
-    points: DataFrame, count: int = 5, slack: float = 0.0, max_block_rows: int | None = None
+    points: DataFrame,
+    count: int = 5,
+    effort: SearchEffort = EXACT,
+    max_block_rows: int | None = None,
 ) -> DataFrame:
     """Each row's ``count`` nearest other rows by Euclidean distance, or all if there are fewer.
 
     ``points`` has a unique ``row_id`` and finite ``features``; it is read three times, so it
     should be stored. The result has ``row_id``, ``neighbour_rank``, ``neighbour_id`` and
-    ``distance``. It is exact unless ``slack`` is positive; then far less is searched, and each
-    distance is within the factor ``1 + slack`` of the exact one.
+    ``distance``. Distances are always true; with less than the full ``effort``, some neighbours
+    may not be the nearest.
     """
     points = conform(points, {"row_id": "bigint", "features": "array<double>"}, "the points")
     rows, width = _measure(points)
     max_block_rows = max_block_rows or max(_MIN_BLOCK_ROWS, _MAX_BLOCK_VALUES // width)
     cores = points.sparkSession.sparkContext.defaultParallelism
     block_rows = min(max_block_rows, max(_MIN_BLOCK_ROWS, math.ceil(rows / cores)))
-    grid = _plan_grid(points, rows, width, block_rows)
+    if effort.probes:
+        block_rows = min(max_block_rows, _MIN_BLOCK_ROWS)
+    grid = _plan_grid(points, rows, width, block_rows, effort.probes, count)
     tasks = min(grid.block_count, max(cores, math.ceil(rows * width / _MAX_BLOCK_VALUES)))
-    search = _Search(width, count, slack, tasks)
+    search = _Search(width, count, effort.slack, tasks)
 
     block = grid.home_block(F.col("features"), random_bits("block", 0, "row_id"))
     finds = search.at_home(points.withColumn("block", block))
     if grid.block_count > 1:
         at_home = materialize(finds)
-        visitors = _visitors(at_home, _with_boxes(grid, at_home), count, slack)
+        routed = _routed(at_home, grid if effort.probes else _with_boxes(grid, at_home), search)
         # Fresh aliases keep the two sides of the cogroup apart, though both come from one table.
         members = at_home.select([F.col(n).alias(n) for n in ("block", "row_id", "features")])
         if rows > max_block_rows:
-            away = search.away(*_in_lanes(visitors, members, max_block_rows), "block", "lane")
+            lanes = _in_lanes(_visitors(materialize(routed)), members, max_block_rows)
+            away = search.away(*lanes, "block", "lane")
         else:
-            away = search.away(visitors, members, "block")
+            away = search.away(_visitors(routed), members, "block")
         finds = at_home.select("row_id", "found").unionByName(away)
 
     rank = F.row_number().over(Window.partitionBy("row_id").orderBy("distance", "neighbour_id"))
@@ -180,49 +219,52 @@ def _measure(points: DataFrame) -> tuple[int, int]:
     return rows, width or 1
 
 
-def _plan_grid(points: DataFrame, rows: int, width: int, block_rows: int) -> _Grid:
+def _plan_grid(
+    points: DataFrame, rows: int, width: int, block_rows: int, probes: float, count: int
+) -> _Grid:
     if rows <= block_rows:
         return _Grid(KdTree({}), {0: range(1)}, width)
-    share = min(1.0, _SAMPLES_PER_CELL / block_rows, _MAX_SAMPLE_VALUES / width / rows)
+    samples = _SAMPLES_PER_CENTROID if probes else _SAMPLES_PER_CELL
+    share = min(1.0, samples / block_rows, _MAX_SAMPLE_VALUES / width / rows)
     # Single precision hides the last digits of scaled values, which vary with the order of adding.
     drawn = points.where(random_fraction("grid", 0, "row_id") < share).select(
         "row_id", F.col("features").cast("array<float>")
     )
     sample = to_matrix(drawn.toArrow().sort_by("row_id")["features"], width).astype(np.float64)
-    tree = KdTree.grow(sample, _SAMPLES_PER_CELL)
-    sizes = {cell: len(members) for cell, members in tree.home_leaves(sample)} or {0: 1}
-    blocks, first = {}, 0
+    if probes and len(sample):
+        cells = Centroids.fit(sample, samples)
+        # Only occupied cells stay, so that probing one more than ``count`` finds enough rows.
+        centres = cells.centres[[cell for cell, _ in cells.home_leaves(sample)]]
+        cells = Centroids(centres, max(count + 1, math.ceil(probes * math.sqrt(len(centres)))))
+    else:
+        cells = KdTree.grow(sample, samples)
+    sizes = {cell: len(members) for cell, members in cells.home_leaves(sample)} or {0: 1}
+    blocks = {}
     for cell, size in sizes.items():
+        first = cell << _CELL_SHIFT
         blocks[cell] = range(first, first + max(1, round(size / share / block_rows)))
-        first = blocks[cell].stop
-    return _Grid(tree, blocks, width)
+    return _Grid(cells, blocks, width)
 
 
 def _with_boxes(grid: _Grid, placed: DataFrame) -> _Grid:
-    """The grid with the exact bounding box of every cell, from one row per block."""
+    """The grid with the exact bounding box of every cell. The sample's size bounds their number."""
     extremes = Summarizer.metrics("min", "max").summary(array_to_vector(F.col("features")))
-    by_block = dict(placed.groupBy("block").agg(extremes).collect())
-    boxes = {}
-    for cell, blocks in grid.blocks.items():
-        corners = [corner.toArray() for block in blocks for corner in by_block.get(block, ())]
-        if corners:
-            boxes[cell] = (np.min(corners, axis=0), np.max(corners, axis=0))
-    return replace(grid, tree=grid.tree.with_boxes(boxes, grid.width))
+    by_cell = placed.groupBy(F.shiftright("block", _CELL_SHIFT)).agg(extremes).collect()
+    boxes = {cell: (low.toArray(), high.toArray()) for cell, (low, high) in by_cell}
+    return replace(grid, cells=grid.cells.with_boxes(boxes, grid.width))
 
 
-def _visitors(at_home: DataFrame, grid: _Grid, count: int, slack: float) -> DataFrame:
-    """One row for each other block in which a row might find a nearer neighbour.
+def _routed(at_home: DataFrame, grid: _Grid, search: _Search) -> DataFrame:
+    """The rows with their ``routes``. One with enough copies of itself at home stays there."""
+    radius = F.coalesce(F.get("found", search.count - 1)["distance"], F.lit(math.inf))
+    asking = at_home.select("block", "row_id", "features", radius.alias("radius"))
+    return grid.with_routes(asking.where(F.col("radius") > 0), search.slack)
 
-    A row with enough copies of itself at home has radius 0 and stays there.
-    """
-    radius = F.coalesce(F.get("found", count - 1)["distance"], F.lit(math.inf))
-    reach = (F.col("radius") + TIE_MARGIN) / (1 + slack)
-    others = F.array_remove(grid.blocks_within(F.col("features"), reach), F.col("block"))
-    return (
-        at_home.withColumn("radius", radius)
-        .where(F.col("radius") > 0)
-        .select(F.explode(others).alias("block"), "row_id", "features", "radius")
-    )
+
+def _visitors(routed: DataFrame) -> DataFrame:
+    """One row for each other block in which a row might find a nearer neighbour."""
+    others = F.explode(F.array_remove("routes", F.col("block")))
+    return routed.select(others.alias("block"), "row_id", "features", "radius")
 
 
 def _in_lanes(

@@ -13,7 +13,9 @@ from tillwatch.sources import schemas
 from tillwatch.sources.tables import log_table, read_table, write_tables
 
 
-def run(spark: SparkSession, scores: str, report: str) -> DataFrame:
+def run(
+    spark: SparkSession, scores: str, report: str, threshold: float = metrics.THRESHOLD
+) -> DataFrame:
     """Write each model's diagnostics and curves; return the ``run_summary``, which marks the best.
 
     The best model has the highest average precision; the smallest name wins a tie.
@@ -23,9 +25,10 @@ def run(spark: SparkSession, scores: str, report: str) -> DataFrame:
     sweep, folds = concurrently(
         spark,
         lambda: materialize(metrics.threshold_sweep(log)),
-        lambda: metrics.evaluate_folds(log),
+        lambda: metrics.evaluate_folds(log, threshold=threshold),
     )
-    results = materialize(mark_best(metrics.evaluate(sweep), "auc_pr", "model_name"))
+    results = metrics.evaluate(sweep, threshold=threshold)
+    results = materialize(mark_best(results, "auc_pr", "model_name"))
     shown = [F.round(name, 4).alias(name) for name in ("auc_roc", "auc_pr", "f1")]
     tables = {
         "confusion_matrix": metrics.confusion_matrix(results),

@@ -1,6 +1,7 @@
 """Load CSV deliveries into typed tables, with a quarantine for the records that don't fit.
 
-Each job writes the tables ``accepted`` and ``quarantine`` and returns the first.
+Each job parses its records once, into the table ``records``, whose partition ``accepted=true`` it
+returns. The other records are listed in the table ``quarantine``.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from tillwatch.frames import small_frame
 from tillwatch.functions.text import parse_decimal, parse_integer
 from tillwatch.sources import csv_files, files, schemas
 from tillwatch.sources.csv_files import Delivery
-from tillwatch.sources.tables import read_table, write_table, write_tables
+from tillwatch.sources.tables import distinct_names, read_table, write_table
 
 log = logging.getLogger(__name__)
 
+_OWN_COLUMNS = ("file_name", "accepted", "rejection")
+
 
 def ingest_purchases(spark: SparkSession, location: str, output: str) -> DataFrame:
     """Load purchase files. A bad number rejects a record; a bad time just becomes null."""
@@ -50,34 +53,48 @@ def ingest_inferred(spark: SparkSession, location: str, output: str) -> DataFram
         text = F.get("fields", place)
         return F.when(text != "", text) if types[place] == "string" else text.try_cast(types[place])
 
-    names = _distinct_names(delivery.header)
-    typed = [value(place).alias(name) for place, name in enumerate(names)]
-    tables = {"accepted": sound.select(typed), "quarantine": csv_files.rejected(records)}
-    return _report(write_tables(tables, output), output)
+    names = distinct_names(delivery.header, _OWN_COLUMNS)
+    row = F.struct(*[value(place).alias(name) for place, name in enumerate(names)])
+    return _store(records.withColumn("row", row), output).drop("file_name")
 
 
-def load_purchases(spark: SparkSession, location: str, workspace: str) -> DataFrame:
-    """Purchases from a table, or from CSV files, which are first ingested below ``workspace``.
+def load_purchases(
+    spark: SparkSession, location: str, workspace: str, label: str | None = "class"
+) -> DataFrame:
+    """Purchases from a table, or from a CSV export, which is first ingested below ``workspace``.
 
-    Times and addresses that a table stores as text stay text, for cleaning to interpret.
+    Both give the same rows. In an export, times may have fractions and NaN is a missing number;
+    a time or an address that can't be read is missing too. Times and addresses that a table stores
+    as text stay text, for cleaning to interpret. The column ``label`` becomes ``class``; with None,
+    the purchases need no label.
     """
+    needed = {name: kind for name, kind in schemas.PURCHASE_FIELDS.items() if name != "class"}
+    needed |= {} if label is None else {label: "int"}
     if _holds_csv(spark, location):
-        ingested = ingest_purchases(spark, location, files.join(workspace, "ingested_purchases"))
-        return ingested.drop("file_name")
-    table = read_table(spark, location)
-    stored = dict(table.dtypes)
-    declared = {**stored, **schemas.PURCHASE_FIELDS}
-    for name in ("signup_time", "purchase_time", "ip_address"):
-        if stored.get(name) == "string":
-            declared[name] = "string"
-    return schemas.conform(table, declared, str(location))
+        delivery = Delivery.read(spark, location, list(needed), line_breaks=True)
+        found = {name: "string" for name in delivery.header if name not in ("", *_OWN_COLUMNS)}
+        layout = csv_files.layout_of(found | needed, csv_files.EXPORT_TYPES)
+        layout = {name: csv_files.PURCHASE_EXPORT_LAYOUT.get(name, layout[name]) for name in layout}
+        stored = _store(delivery.parse(layout), files.join(workspace, "ingested_purchases"))
+        purchases = stored.drop("file_name")
+    else:
+        table = read_table(spark, location)
+        found = dict(table.dtypes)
+        for name in ("signup_time", "purchase_time", "ip_address"):
+            if found.get(name) == "string":
+                needed[name] = "string"
+        purchases = schemas.conform(table, found | needed, str(location))
+    if label in (None, "class"):
+        return purchases
+    return purchases.drop("class").withColumnRenamed(label, "class")
 
 
 def load_ip_ranges(spark: SparkSession, location: str, workspace: str) -> DataFrame:
     """Address ranges from a table, or from CSV files, which are ingested below ``workspace``."""
     if _holds_csv(spark, location):
-        ingested = ingest_ip_ranges(spark, location, files.join(workspace, "ingested_ip_ranges"))
-        return ingested.drop("file_name")
+        layout = csv_files.IP_RANGE_LAYOUT
+        parsed = Delivery.read(spark, location, list(layout), line_breaks=True).parse(layout)
+        return _store(parsed, files.join(workspace, "ingested_ip_ranges")).drop("file_name")
     return read_table(spark, location, schemas.IP_RANGES)
 
 
@@ -95,14 +112,15 @@ def _holds_csv(spark: SparkSession, location: str) -> bool:
 
 
 def _store(parsed: DataFrame, output: str) -> DataFrame:
-    tables = {"accepted": csv_files.accepted(parsed), "quarantine": csv_files.rejected(parsed)}
-    return _report(write_tables(tables, output), output)
-
-
-def _report(stored: dict[str, DataFrame], output: str) -> DataFrame:
-    if skipped := stored["quarantine"].count():
+    """Write all records in one pass; return the accepted ones, each with its ``file_name``."""
+    accepted = F.col("reason").isNull()
+    rejection = F.when(~accepted, F.struct("line", "reason")).alias("rejection")
+    records = parsed.select("file_name", "row.*", rejection, accepted.alias("accepted"))
+    stored = write_table(records, output, "records", partition_by=["accepted"])
+    rejected = stored.where("not accepted").select("file_name", "rejection.*")
+    if skipped := write_table(rejected, output, "quarantine").count():
         log.warning("%d records were set aside in %s", skipped, files.join(output, "quarantine"))
-    return stored["accepted"]
+    return stored.where("accepted").drop("accepted", "rejection")
 
 
 def _infer_columns(records: DataFrame, header: Sequence[str]) -> DataFrame:
@@ -138,14 +156,3 @@ def _infer_columns(records: DataFrame, header: Sequence[str]) -> DataFrame:
             *[F.when(is_numeric, F.col(name)).alias(name) for name in ("min_value", "max_value")],
         )
     )
-
-
-def _distinct_names(header: Sequence[str]) -> list[str]:
-    """Names that a table can hold: an empty or repeated one gets its position appended."""
-    names, taken = [], {""}
-    for place, name in enumerate(header):
-        while name.lower() in taken:
-            name = f"{name}_{place}"
-        names.append(name)
-        taken.add(name.lower())
-    return names

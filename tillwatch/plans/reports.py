@@ -12,7 +12,7 @@ from tillwatch.frames import union_all
 from tillwatch.operators import fraud_rates, histograms
 from tillwatch.operators.features import hours_since_signup
 from tillwatch.operators.profiling import preview, profile_tables
-from tillwatch.operators.scaling import Scaler, cell_moments
+from tillwatch.operators.scaling import cell_moments
 from tillwatch.plans import geo_table
 from tillwatch.plans.preprocess import PreprocessSettings, split_with_features
 from tillwatch.runtime import concurrently
@@ -67,15 +67,16 @@ def feature_report(
     settings: PreprocessSettings = PreprocessSettings(),
 ) -> DataFrame:
     """Write fraud by hour, weekday and velocity, and the class balance through preprocessing."""
-    located = geo_table.build(spark, purchases, ip_ranges, report).rows
+    located = geo_table.build(spark, purchases, ip_ranges, report, settings.label).rows
     rows, layout = split_with_features(located, settings)
-    train = layout.add_vector(rows.where(F.col("split") == "train"))
+    train = rows.where(F.col("split") == "train")
     delays = rows.withColumn("hours_since_signup", hours_since_signup())
 
     def matrix_summary() -> DataFrame:
         size, countries = rows.agg(F.count("*"), F.count_distinct("country")).first()
         counts = {"row_count": size, "feature_count": len(layout.names), "countries": countries}
-        moments = cell_moments(Scaler.fit(train).transform(train))
+        expand = layout.expansion(layout.fit_scaler(train))
+        moments = cell_moments(train.select(expand(F.col("features")).alias("features")))
         return moments.withColumns({name: F.lit(n).cast("bigint") for name, n in counts.items()})
 
     summary, delay_density, velocities = concurrently(

@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.frames import small_frame
 from tillwatch.models.fraud_model import FraudModel
-from tillwatch.operators import fraud_rates, rules
+from tillwatch.operators import fraud_rates, rules, updates
+from tillwatch.operators.cleaning import Cleaner, drop_incomplete, fix_types
 from tillwatch.operators.features import FeatureLayout, add_numeric_features
 from tillwatch.operators.geo import geolocate
 from tillwatch.operators.metrics import THRESHOLD
 from tillwatch.plans import geo_table
 from tillwatch.plans.ingest import load_ip_ranges, load_purchases
 from tillwatch.runtime import materialize
+from tillwatch.sources import files
 from tillwatch.sources.schemas import require_columns
-from tillwatch.sources.tables import write_table
+from tillwatch.sources.tables import log_table, write_table
+
+_SCORES = "scored_purchases"
 
 
 def score_purchases(
@@ -23,14 +29,61 @@ def score_purchases(
     model: str,
     output: str,
     threshold: float = THRESHOLD,
+    fill_values: str | None = None,
+) -> DataFrame:
+    """Clean and locate purchases, build the model's features, and write ``scored_purchases``.
+
+    The purchases need no ``class``. Their gaps are filled from the purchases themselves, or, as
+    suits a small batch, with the values that preprocessing saved in the folder ``fill_values``.
+    """
+    loaded = FraudModel.load(spark, model)
+    cleaner = None if fill_values is None else Cleaner.load(spark, fill_values)
+    located = geo_table.build(spark, purchases, ip_ranges, output, None, cleaner).rows
+    scored = _scored(loaded, add_numeric_features(located), threshold)
+    return write_table(scored.select("txn_id", "country", "score", "prediction"), output, _SCORES)
+
+
+def score_new_purchases(
+    spark: SparkSession,
+    history: str,
+    arrivals: str,
+    ip_ranges: str,
+    model: str,
+    output: str,
+    threshold: float = THRESHOLD,
+    fill_values: str | None = None,
 ) -> DataFrame:
-    """Clean and locate purchases, build the model's features, and write ``scored_purchases``."""
+    """Score the ``arrivals`` that ``history`` lacks, counting velocities across both.
+
+    Of several versions of a purchase the latest counts. Gaps are filled with the values saved in
+    the folder ``fill_values``; without one they are learnt from the history and saved in
+    ``output``, for later runs. The history is scanned, but only its purchases by the same accounts
+    around the same days are shuffled. ``scored_purchases`` is replaced, and ``scoring_report``
+    tells how many new purchases were too incomplete to score.
+    """
     loaded = FraudModel.load(spark, model)
-    layout = FeatureLayout.covering(loaded.feature_names)
-    located = geo_table.build(spark, purchases, ip_ranges, output).rows
-    rows = layout.add_vector(add_numeric_features(located), loaded.feature_names)
-    result = loaded.score(rows, threshold).select("txn_id", "country", "score", "prediction")
-    return write_table(result, output, "scored_purchases")
+    past = load_purchases(spark, history, files.join(output, "history"), None).drop("class")
+    arrived = load_purchases(spark, arrivals, output, None).drop("class")
+    require_columns(past.columns, ["txn_id"], str(history))
+    require_columns(arrived.columns, ["txn_id"], str(arrivals))
+    if fill_values is None:
+        Cleaner.fit(past).save(spark, output)
+    cleaner = Cleaner.load(spark, fill_values or output)
+
+    new = materialize(updates.unknown_purchases(arrived, past))
+    clean = materialize(cleaner.clean(new))
+    timeline = drop_incomplete(cleaner.fill(fix_types(past))).select(*updates.TIMELINE)
+    recent = updates.rows_near(timeline, clean).select(*updates.TIMELINE).distinct()
+    both = clean.withColumn("_is_new", F.lit(True)).unionByName(recent, allowMissingColumns=True)
+    featured = add_numeric_features(materialize(both)).where("_is_new")
+    located = geolocate(featured, load_ip_ranges(spark, ip_ranges, output))
+    shown = ("txn_id", "purchase_value", "age", "country", "txn_count_24h", "score", "prediction")
+    scored = write_table(_scored(loaded, located, threshold).select(*shown), output, _SCORES)
+
+    counts = [(total := new.count(), kept := clean.count(), total - kept)]
+    report = small_frame(spark, counts, "new_purchases bigint, scored bigint, dropped bigint")
+    log_table("scoring_report", write_table(report, output, "scoring_report"))
+    return scored
 
 
 def grade_countries(
@@ -49,3 +102,8 @@ def grade_countries(
     tiers = rules.country_tiers(fraud_rates.by_country(located), min_transactions)
     stored = write_table(tiers, output, "country_tiers")
     return rules.add_country_tier(located.drop("class"), stored)
+
+
+def _scored(model: FraudModel, featured: DataFrame, threshold: float) -> DataFrame:
+    layout = FeatureLayout.covering(model.feature_names, featured.columns)
+    return model.score(layout.add_vector(featured, model.feature_names), threshold)

@@ -9,11 +9,14 @@ from tillwatch.frames import stack
 from tillwatch.operators.features import NUMERIC_FEATURES
 from tillwatch.operators.geo import CountryLookup
 from tillwatch.plans import (
+    backtest,
     card_fraud,
     comparison,
     end_to_end,
+    evaluation,
     explain,
     geo_table,
+    indicator_table,
     preprocess,
     reports,
     scoring,
@@ -78,6 +81,35 @@ def batch_scoring_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scoring.score_purchases(spark, *data.shop_inputs(), data.location("tree_nodes"), output)
 
 
+def incremental_scoring_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The purchases known only from updates, filled as the history is and scored by the trees."""
+    tables = ("shop_transactions", "shop_updates", "ip_ranges", "tree_nodes")
+    inputs = map(Warehouse(spark, sf_dir).location, tables)
+    return scoring.score_new_purchases(spark, *inputs, scratch_folder(spark, "new-scores"))
+
+
+def model_evaluation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How both saved models do on the test rows at the thresholds 0.3, 0.5 and 0.7."""
+    locate, report = Warehouse(spark, sf_dir).location, scratch_folder(spark, "evaluation")
+    models = {"boosted": locate("tree_nodes"), "logistic": locate("linear_terms")}
+    rows, names = locate("model_rows"), locate("model_features")
+    return evaluation.run(spark, models, rows, report, names, thresholds=(0.3, 0.5, 0.7))
+
+
+def monthly_backtest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every month's purchases scored by a logistic model of the months before."""
+    inputs = Warehouse(spark, sf_dir).shop_inputs()
+    return backtest.run(spark, *inputs, scratch_folder(spark, "backtest"))
+
+
+def custom_encoding_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored indicator columns of country and channel, counted against chargebacks."""
+    data, output = Warehouse(spark, sf_dir), scratch_folder(spark, "indicators")
+    settings = indicator_table.EncodingSettings("charged_back", ("country", "source"))
+    updates = data.location("shop_updates")
+    return indicator_table.run(spark, *data.shop_inputs(), output, updates, settings)
+
+
 def card_fraud_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every card payment scored by the better of the two classifiers trained on them."""
     payments = Warehouse(spark, sf_dir).location("card_transactions")

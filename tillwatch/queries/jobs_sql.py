@@ -1,6 +1,6 @@
 """DuckDB statements of the outputs of those jobs that involve no random draw."""
 
-from tillwatch.queries import attribution_sql
+from tillwatch.queries import attribution_sql, modelling_sql
 from tillwatch.queries import shared_sql as shared
 
 GEO_TABLE_BUILD = f"WITH {shared.CLEAN_PURCHASES} FROM clean"
@@ -66,9 +66,7 @@ SELECT model_name, total_rows,
 FROM results
 """
 
-BATCH_SCORING_JOB = f"""
-WITH RECURSIVE {shared.FEATURED_PURCHASES},
-inputs AS (
+_FEATURED_SCORES = f"""inputs AS (
     SELECT txn_id AS row_id, feature, CASE feature
         WHEN 'purchase_value' THEN purchase_value
         WHEN 'age' THEN age
@@ -80,11 +78,73 @@ inputs AS (
             'source_' || source, 'browser_' || browser, 'sex_' || sex, 'country_' || country))::INT
         END AS feature_value
     FROM featured, (SELECT DISTINCT feature FROM tree_nodes)),
-{shared.tree_scores("inputs")}
+{shared.tree_scores("inputs")}"""
+
+BATCH_SCORING_JOB = f"""
+WITH RECURSIVE {shared.FEATURED_PURCHASES}, {_FEATURED_SCORES}
 SELECT txn_id, country, score, (score >= 0.5)::INT AS prediction
 FROM featured JOIN scores ON row_id = txn_id
 """
 
+_NUMBERS = ("purchase_value", "age", "ip_address")
+_BOTH = "(FROM typed UNION ALL FROM arrived)"
+
+INCREMENTAL_SCORING_JOB = f"""
+WITH RECURSIVE {shared.TYPED_PURCHASES}, {shared.UPDATED_PURCHASES},
+arrived AS (
+    SELECT * EXCLUDE (update_id, received_at) REPLACE (
+        {", ".join(f"{shared.number(name)} AS {name}" for name in _NUMBERS)},
+        {", ".join(f"{shared.stripped(name)} AS {name}" for name in shared.TEXT_COLUMNS)})
+    FROM updated ANTI JOIN shop_transactions USING (txn_id)),
+filled AS ({shared.filled("typed", _NUMBERS, shared.TEXT_COLUMNS, _BOTH)}),
+complete AS (
+    SELECT DISTINCT * FROM (SELECT * EXCLUDE (class) FROM filled) WHERE COLUMNS(*) IS NOT NULL),
+featured AS (
+    SELECT *, {shared.TIME_FEATURES}, {shared.recent_count()} AS txn_count_24h
+    FROM ({shared.located("complete")})
+    QUALIFY txn_id IN (SELECT txn_id FROM arrived)),
+{_FEATURED_SCORES}
+SELECT txn_id, purchase_value, age, country, txn_count_24h, score, (score >= 0.5)::INT AS prediction
+FROM featured JOIN scores ON row_id = txn_id
+"""
+
+MODEL_EVALUATION_JOB = f"""
+WITH tested AS (
+    SELECT model_name, class, round(score, 12) AS score
+    FROM (
+        SELECT 'boosted' AS model_name, * FROM ({modelling_sql.SCORE_WITH_SAVED_TREES})
+        UNION ALL SELECT 'logistic', * FROM ({modelling_sql.SCORE_WITH_SAVED_LINEAR}))
+    JOIN model_rows USING (row_id) WHERE split = 'test'),
+outcomes AS (
+    SELECT model_name, threshold,
+        count(*) FILTER (class = 1 AND score >= threshold) AS tp,
+        count(*) FILTER (class = 0 AND score >= threshold) AS fp,
+        count(*) FILTER (class = 1 AND score < threshold) AS fn,
+        count(*) FILTER (class = 0 AND score < threshold) AS tn
+    FROM tested, (SELECT unnest([0.3, 0.5, 0.7]::DOUBLE[]) AS threshold) GROUP BY ALL)
+SELECT outcomes.*,
+    coalesce(tp / nullif(tp + fp, 0), 0) AS precision,
+    coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
+    coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1, auc_roc, auc_pr
+FROM outcomes JOIN ({shared.ranking_metrics("tested", "model_name")}) USING (model_name)
+"""
+
+CUSTOM_ENCODING_JOB = f"""
+WITH {shared.PURCHASES},
+labelled AS (
+    SELECT {shared.stripped("country")} AS country, {shared.stripped("source")} AS source,
+        txn_id IN (SELECT txn_id FROM shop_updates WHERE class = 1) AS charged_back
+    FROM ({shared.located("purchases")})),
+indicators AS (
+    SELECT name, value, count(*) AS true_rows, count(*) FILTER (charged_back) AS positive_rows
+    FROM labelled UNPIVOT (value FOR name IN (country, source)) GROUP BY name, value
+    QUALIFY row_number() OVER (PARTITION BY name ORDER BY value) > 1)
+SELECT (row_number() OVER (ORDER BY name, value) - 1)::INT AS column_no,
+    name || '_' || value AS column_name, true_rows,
+    (SELECT count(*) FROM labelled) - true_rows AS false_rows, positive_rows
+FROM indicators
+"""
+
 EXPLAIN_JOB = f"""
 WITH {attribution_sql.TREE_EXPLANATIONS}
 SELECT 'case' AS section, case_no AS rank, case_name AS name, row_id, score AS value FROM cases

@@ -49,9 +49,9 @@ def minority_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_minority_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Five near minority rows for each minority train row, from a much shorter search."""
+    """Five near minority rows for each minority train row, from the nearest few cells only."""
     minority = _scaled_minority(spark, sf_dir)
-    return neighbours.nearest_neighbours(minority, slack=neighbours.APPROXIMATE)
+    return neighbours.nearest_neighbours(minority, effort=neighbours.APPROXIMATE)
 
 
 def smote_oversample(spark: SparkSession, sf_dir: str) -> DataFrame:

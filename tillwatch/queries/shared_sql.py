@@ -37,15 +37,15 @@ def commonest(name: str, table: str) -> str:
         GROUP BY {name} ORDER BY count(*) DESC, {name} LIMIT 1)"""
 
 
-def filled(table: str, fractional: tuple[str, ...], texts: tuple[str, ...]) -> str:
-    """Typed purchases with their gaps filled."""
+def filled(table: str, fractional: tuple[str, ...], texts: tuple[str, ...], rows: str = "") -> str:
+    """Typed purchases, or other ``rows``, with their gaps filled from those purchases."""
     fills = [
         f"coalesce(user_id, (SELECT floor(median(user_id))::BIGINT FROM {table})) AS user_id",
         f"coalesce(class, (SELECT floor(median(class))::INT FROM {table})) AS class",
         *[f"coalesce({n}::DOUBLE, (SELECT median({n}) FROM {table})) AS {n}" for n in fractional],
         *[f"coalesce({n}, {commonest(n, table)}) AS {n}" for n in texts],
     ]
-    return f"SELECT * REPLACE ({', '.join(fills)}) FROM {table}"
+    return f"SELECT * REPLACE ({', '.join(fills)}) FROM {rows or table}"
 
 
 def located(table: str) -> str:

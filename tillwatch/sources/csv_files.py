@@ -2,7 +2,8 @@
 
 Spark's CSV reader repairs broken quotes, forgives padded numbers and drops blank records without
 a trace. So files are read as lines of text, which splits large ones across tasks just as well,
-and are parsed by column expressions. No record may span lines.
+and are parsed by column expressions. Only exports with line breaks inside quoted fields are left
+to Spark's reader.
 """
 
 from __future__ import annotations
@@ -16,24 +17,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.errors import InputError
+from tillwatch.functions.addresses import parse_address
 from tillwatch.functions.columns import evaluated_once
-from tillwatch.functions.text import parse_decimal, parse_integer, parse_truncated, split_record
-from tillwatch.functions.times import parse_timestamp
+from tillwatch.functions.text import (
+    ends_inside_quotes,
+    join_record,
+    parse_decimal,
+    parse_exported_double,
+    parse_exported_integer,
+    parse_integer,
+    parse_truncated,
+    split_record,
+)
+from tillwatch.functions.times import parse_iso_timestamp, parse_timestamp
 from tillwatch.runtime import materialize
 from tillwatch.sources import files, schemas
 
+_REPEATS_AT_ONCE = 65_536
+
 
 @dataclass(frozen=True)
 class Field:
     """How one field is read: ``parse`` gives null for text that it can't use.
 
-    Such text rejects the record unless the field is ``lenient``. An empty field is null, and
-    rejects the record only if it is ``required``.
+    Such text rejects the record unless the field is ``lenient``. A field that is ``missing`` is
+    null, and rejects the record only if it is ``required``.
     """
 
     parse: Callable[[Column], Column]
     lenient: bool = False
     required: bool = False
+    missing: tuple[str, ...] = ("",)
 
 
 FIELD_TYPES: Mapping[str, Field] = {
@@ -44,15 +58,34 @@ FIELD_TYPES: Mapping[str, Field] = {
     "timestamp_ntz": Field(parse_timestamp, lenient=True),
 }
 
+# What databases and data-frame libraries write for a missing number.
+_NO_NUMBER = ("", "NaN", "nan", "NA", "N/A", "NULL", "null")
+
+# Exports of tables, whose numbers and times take more forms than a shop's own files may.
+EXPORT_TYPES: Mapping[str, Field] = {
+    "string": FIELD_TYPES["string"],
+    "int": Field(partial(parse_exported_integer, data_type="int"), missing=_NO_NUMBER),
+    "bigint": Field(parse_exported_integer, missing=_NO_NUMBER),
+    "double": Field(parse_exported_double, missing=_NO_NUMBER),
+    "timestamp_ntz": Field(parse_iso_timestamp, lenient=True),
+}
+
 Layout = Mapping[str, Field]
 
 
-def layout_of(schema: schemas.Schema) -> Layout:
-    """The usual way to read each column of a schema."""
-    return {name: FIELD_TYPES[data_type] for name, data_type in schema.items()}
+def layout_of(schema: schemas.Schema, types: Mapping[str, Field] = FIELD_TYPES) -> Layout:
+    """The way to read each column of a schema."""
+    return {name: types[data_type] for name, data_type in schema.items()}
 
 
 PURCHASE_LAYOUT = layout_of(schemas.PURCHASE_FILES)
+PURCHASE_EXPORT_LAYOUT: Layout = {
+    **layout_of(schemas.PURCHASE_UPDATES, EXPORT_TYPES),
+    "txn_id": Field(parse_exported_integer, required=True),
+    "ip_address": Field(
+        lambda text: F.coalesce(parse_exported_double(text), parse_address(text)), lenient=True
+    ),
+}
 IP_RANGE_LAYOUT: Layout = {
     "lower_bound_ip_address": Field(parse_truncated, required=True),
     "upper_bound_ip_address": Field(parse_truncated, required=True),
@@ -68,21 +101,34 @@ class Delivery:
     records: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, location: str, expected: Sequence[str] = ()) -> Delivery:
-        """Open a file or a folder of files; fail if a header lacks ``expected`` columns."""
+    def read(
+        cls,
+        spark: SparkSession,
+        location: str,
+        expected: Sequence[str] = (),
+        line_breaks: bool = False,
+    ) -> Delivery:
+        """Open a file or a folder; fail unless each starts with a header of ``expected`` columns.
+
+        With ``line_breaks``, a quoted field may go on in the next line.
+        """
         if not files.exists(spark, location):
             raise InputError(f"there are no files at {location}")
-        text = spark.read.text(str(location))
-        first = text.where(F.col("_metadata.file_block_start") == 0).first()
-        header_line = ",".join(expected) if first is None else first["value"]
+        lines = file_lines(spark.read.text(str(location)))
+        first = lines.where("in_first_block").first()
+        header_line = ",".join(expected) if first is None else first["line"]
         header = next(csv.reader([header_line]))
         schemas.require_columns(header, expected, f"the header in {location}")
 
-        lines, is_header = file_lines(text), F.col("line") == header_line
-        headers = materialize(count_headers(lines, is_header))
-        if odd := headers.where(F.col("headers") == 0).first():
-            raise InputError(f"{odd['file_name']} lacks the header {header_line!r}")
-        return cls(header, without_headers(lines, is_header, headers))
+        is_header = F.col("line") == header_line
+        survey = materialize(survey_files(lines, is_header))
+        headless = F.min(F.when(~F.col("has_header"), F.col("file_name")))
+        odd_file, open_lines = survey.agg(headless, F.sum("open_lines")).first()
+        if odd_file:
+            raise InputError(f"the first line of {odd_file} lacks the header {header_line!r}")
+        if line_breaks and open_lines:
+            return cls(header, _records_across_lines(spark, location, len(header)))
+        return cls(header, without_headers(lines, is_header, survey))
 
     def fields(self) -> DataFrame:
         """The records with their ``fields``, or with the ``reason`` why they have none."""
@@ -97,14 +143,15 @@ class Delivery:
     def parse(self, layout: Layout) -> DataFrame:
         """The records with a typed ``row``, and the ``reason`` if they are to be rejected."""
         texts = {name: F.get("fields", self.header.index(name)) for name in layout}
+        present = {name: ~texts[name].isin(*field.missing) for name, field in layout.items()}
         values = [
-            field.parse(F.when(texts[name] != "", texts[name])).alias(name)
+            field.parse(F.when(present[name], texts[name])).alias(name)
             for name, field in layout.items()
         ]
         reasons = [F.col("reason")]
         for name, field in layout.items():
             if not field.lenient:
-                expected = (texts[name] != "") | field.required
+                expected = present[name] | field.required
                 reasons.append(F.when(expected & F.col("row")[name].isNull(), f"bad {name}"))
         typed = self.fields().withColumn("row", evaluated_once(F.struct(*values)))
         return typed.select("file_name", "line", "row", F.coalesce(*reasons).alias("reason"))
@@ -121,31 +168,84 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def file_lines(text: DataFrame) -> DataFrame:
-    """The non-empty lines of a text source, batch or stream, with the file they came from."""
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return text.where(F.col("value") != "").select(
+    """The lines of a text source, batch or stream, with the file they came from."""
+    return text.select(
         F.col("_metadata.file_path").alias("path"),
-        name.alias("file_name"),
+        _file_name(),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
         F.col("value").alias("line"),
     )
 
 
-def count_headers(lines: DataFrame, is_header: Column) -> DataFrame:
-    """One row per file with its header ``line`` and the number of such ``headers`` in it."""
-    kinds = lines.groupBy("path", "file_name", F.when(is_header, F.col("line")).alias("line"))
-    return (
-        kinds.count()
-        .groupBy("path", "file_name")
+def survey_files(lines: DataFrame, is_header: Column) -> DataFrame:
+    """One row per file of ``lines``, which must still be in the order of the scan.
+
+    It tells whether the file ``has_header`` in its first line, that header ``line``, the number of
+    such ``headers`` anywhere in it, and the number of ``open_lines``, which end inside quotes.
+    """
+    position = F.when(F.col("in_first_block"), F.monotonically_increasing_id())
+    line = F.col("line")
+    kinds = (
+        lines.withColumn("position", position)
+        .groupBy("path", "file_name", F.when(is_header, line).alias("header"))
         .agg(
-            F.max("line").alias("line"),
-            F.sum(F.when(F.col("line").isNull(), 0).otherwise(F.col("count"))).alias("headers"),
+            F.count("*").alias("lines"),
+            F.min("position").alias("position"),
+            F.count_if(ends_inside_quotes(line)).alias("open_lines"),
         )
     )
+    headers = F.col("header").isNotNull()
+    return kinds.groupBy("path", "file_name").agg(
+        F.min_by(headers, "position").alias("has_header"),
+        F.max("header").alias("line"),
+        F.sum(F.when(headers, F.col("lines"))).alias("headers"),
+        F.sum("open_lines").alias("open_lines"),
+    )
 
 
-def without_headers(lines: DataFrame, is_header: Column, headers: DataFrame) -> DataFrame:
-    """All lines but one header per file: a header in mid-file is a record like any other."""
-    extra = F.explode(F.sequence(F.lit(2), "headers"))
-    repeats = headers.where(F.col("headers") > 1).select("file_name", "line", extra)
-    records = lines.where(~is_header).select("file_name", "line")
+def without_headers(lines: DataFrame, is_header: Column, survey: DataFrame) -> DataFrame:
+    """All non-empty lines but each file's header: one in mid-file is a record like any other."""
+    extra = F.col("headers") - F.col("has_header").cast("int")
+    firsts = F.explode(F.sequence(F.lit(1), extra, F.lit(_REPEATS_AT_ONCE))).alias("first")
+    each = F.explode(F.sequence("first", F.least(F.col("first") + (_REPEATS_AT_ONCE - 1), extra)))
+    repeats = survey.where(extra > 0).select("*", firsts).select("file_name", "line", each)
+    records = lines.where(~is_header & (F.col("line") != "")).select("file_name", "line")
     return records.unionByName(repeats.select(records.columns))
+
+
+def write_csv(df: DataFrame, folder: str, name: str) -> str:
+    """Export a table as the CSV files ``name`` in ``folder``, and return their location.
+
+    Nulls and empty text become empty fields. Everything else can be read back as it was.
+    """
+    location = files.join(folder, name)
+    df.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
+        location,
+        mode="overwrite",
+        header=True,
+        escape='"',
+        emptyValue="",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+    return location
+
+
+def _records_across_lines(spark: SparkSession, location: str, width: int) -> DataFrame:
+    """Records as Spark's reader finds them. Such files can't be split, so each is one task."""
+    names = [f"field_{place}" for place in range(width)]
+    parsed = spark.read.csv(
+        str(location),
+        schemas.ddl(dict.fromkeys([*names, "corrupt"], "string")),
+        header=True,
+        multiLine=True,
+        escape='"',
+        columnNameOfCorruptRecord="corrupt",
+    )
+    line = F.coalesce("corrupt", join_record(F.array(*names)))
+    return materialize(parsed.select(_file_name(), line.alias("line")))
+
+
+def _file_name() -> Column:
+    escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped).alias("file_name")

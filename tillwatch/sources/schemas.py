@@ -27,7 +27,7 @@ PURCHASE_FIELDS: Schema = {
 PURCHASES: Schema = {"txn_id": "bigint", **PURCHASE_FIELDS}
 PURCHASE_UPDATES: Schema = {"update_id": "bigint", "received_at": "timestamp_ntz", **PURCHASES}
 
-# Files carry no purchase number, and write addresses as numbers or as dotted quads.
+# A shop's own files carry no purchase number, and write addresses as numbers or as dotted quads.
 PURCHASE_FILES: Schema = {**PURCHASE_FIELDS, "ip_address": "string"}
 
 IP_RANGES: Schema = {

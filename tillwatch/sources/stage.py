@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.errors import InputError
 from tillwatch.sources import files
@@ -71,7 +72,22 @@ def finished_part(spark: SparkSession, location: str, name: str) -> Stage:
     return part if part.was_started() else stage
 
 
-def lineage(spark: SparkSession, location: str) -> str:
-    """Names an input for a status file: by its run if a job made it, else by its location."""
+def lineage(spark: SparkSession, location: str) -> dict[str, Any]:
+    """Describes an input for a status file, so that any change of it shows.
+
+    A job's output is known by its run. Anything else is known by the names, sizes and modification
+    times of its files, which Spark lists without reading them.
+    """
     stage = Stage(spark, location)
-    return stage.require_finished()["run"] if stage.was_started() else str(location)
+    if stage.was_started():
+        return {"run": stage.require_finished()["run"]}
+    if not files.exists(spark, location):
+        raise InputError(f"there is no table at {location}")
+    listing = spark.read.load(str(location), "binaryFile", recursiveFileLookup=True)
+    summary = listing.agg(
+        F.count("*").alias("files"),
+        F.sum("length").alias("bytes"),
+        F.max(F.unix_millis("modificationTime")).alias("modified"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("digest"),
+    )
+    return {"location": str(location), **summary.first().asDict()}

@@ -19,7 +19,8 @@ from tillwatch.sources import files, schemas
 
 log = logging.getLogger(__name__)
 
-MAX_FEATURES = 20_000
+# Names and figures per feature go to every task, so their number is checked.
+MAX_FEATURES = 2**24
 
 
 def read_table(
@@ -32,10 +33,12 @@ def read_table(
     return df if schema is None else schemas.conform(df, schema, str(location))
 
 
-def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(
+    df: DataFrame, folder: str, name: str, partition_by: Sequence[str] | None = None
+) -> DataFrame:
     """Store ``df`` as the table ``name`` in ``folder`` and return it as read back."""
     location = files.join(folder, name)
-    df.write.mode("overwrite").parquet(location)
+    df.write.mode("overwrite").parquet(location, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
@@ -46,6 +49,17 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(tables, concurrently(spark, *writes)))
 
 
+def distinct_names(wanted: Sequence[str], reserved: Sequence[str] = ()) -> list[str]:
+    """Names that one table can hold, whatever their case: a clash gets its position appended."""
+    names, taken = [], {name.upper().casefold() for name in ("", *reserved)}
+    for place, name in enumerate(wanted):
+        while name.upper().casefold() in taken:
+            name = f"{name}_{place}"
+        names.append(name)
+        taken.add(name.upper().casefold())
+    return names
+
+
 def feature_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """Feature names with their positions in the feature vector."""
     rows = [(name, position) for position, name in enumerate(names)]

@@ -25,14 +25,14 @@ _REPORT_LAYOUT = (
 def start(text: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append a text stream's records to ``accepted`` and ``quarantine``, and report on each file.
 
-    Every batch has its own partition of those tables, which a replay overwrites. A file without
-    the expected header goes to the quarantine whole, so that it can't block the stream.
+    Every batch has its own partition of those tables, which a replay overwrites. A file whose first
+    line isn't the expected header goes to the quarantine whole, so that it can't block the stream.
     """
 
     def load(lines: DataFrame, batch: int) -> None:
         header = list(PURCHASE_LAYOUT)
         is_header = F.replace(F.col("line"), F.lit('"')) == ",".join(header)
-        with cached(csv_files.count_headers(lines, is_header)) as headers:
+        with cached(csv_files.survey_files(lines, is_header)) as headers:
             records = csv_files.without_headers(lines, is_header, headers)
             parsed = _reject_headless(Delivery(header, records).parse(PURCHASE_LAYOUT), headers)
             with cached(parsed):
@@ -61,7 +61,7 @@ def read(spark: SparkSession, output: str) -> DataFrame:
 
 def _reject_headless(parsed: DataFrame, headers: DataFrame) -> DataFrame:
     verdict = F.lit("file lacks the expected header").alias("verdict")
-    headless = headers.where(F.col("headers") == 0).select("file_name", verdict)
+    headless = headers.where(~F.col("has_header")).select("file_name", verdict)
     judged = parsed.join(broadcast_if_small(headless), "file_name", "left")
     return judged.withColumn("reason", F.coalesce("verdict", "reason")).drop("verdict")
 
