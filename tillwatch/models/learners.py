@@ -31,7 +31,7 @@ _MIN_VALUES_PER_TASK = 2**21
 _MAX_VALUES_PER_TASK = 2**24
 _TASKS_BEFORE_THEY_GROW = 256
 # Every task carries the lineage back to the last checkpoint of the predictions.
-_TREES_PER_CHECKPOINT = 4
+_TREES_PER_CHECKPOINT = 8
 # Spark ML looks for thresholds in a sample of the square of this many rows, the most it allows.
 # It is given bin numbers, so it finds every one of them and no more.
 _NATIVE_BINS = 46_340

@@ -53,14 +53,17 @@ class Splits:
         balanced = oversample(scaler.transform(self.train), seed=seed, search=search)
         return Splits(balanced, scaler.transform(self.test), self.feature_names, scaler)
 
-    def save(self, folder: str) -> None:
-        """Store each split as its own table, and the test set also as CSV with named columns."""
+    def save(self, folder: str, test_as_text: DataFrame | None = None) -> None:
+        """Store each split as its own table, and the test set also as CSV with named columns.
+
+        A caller that has the test rows with their features as text can save the formatting.
+        """
         spark = self.train.sparkSession
         writes = [
             partial(write_table, self.train, folder, "train"),
             partial(write_table, self.test, folder, "test"),
             partial(write_table, feature_table(spark, self.feature_names), folder, "feature_names"),
-            partial(self._write_test_csv, folder),
+            partial(self._write_test_csv, test_as_text or self.test, folder),
         ]
         if self.scaler is not None:
             writes.append(partial(self.scaler.save, spark, folder))
@@ -86,9 +89,9 @@ class Splits:
             Scaler.load(spark, stage.folder) if prepared else None,
         )
 
-    def _write_test_csv(self, folder: str) -> None:
+    def _write_test_csv(self, test: DataFrame, folder: str) -> None:
         named = [f"features[{i}] AS {quoted(name)}" for i, name in enumerate(self.feature_names)]
-        write_csv(self.test.selectExpr("row_id", "class", *named), folder, "test_csv")
+        write_csv(test.selectExpr("row_id", "class", *named), folder, "test_csv")
 
 
 def read_test_csv(spark: SparkSession, location: str) -> DataFrame:

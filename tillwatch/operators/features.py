@@ -134,19 +134,21 @@ class FeatureLayout:
         spreads = tuple(math.sqrt(share * (1 - share)) or 1.0 for share in shares)
         return Scaler(numbers.centers + shares, numbers.spreads + spreads)
 
-    def expansion(self, scaler: Scaler) -> Callable[[Column], Column]:
+    def expansion(self, scaler: Scaler, data_type: str = "double") -> Callable[[Column], Column]:
         """The function from compact features to the whole, standardised vector.
 
-        A standardised indicator has only two values, so its part is copied from constants.
+        A standardised indicator has only two values, so its part is copied from constants. That
+        also spares formatting them row by row where the ``data_type`` is string.
         """
         centers, spreads, width = scaler.centers, scaler.spreads, len(NUMERIC_FEATURES)
         levels = [[(x - mid) / spread for mid, spread in zip(centers, spreads)] for x in (0, 1)]
         borders = list(accumulate(map(len, self.encoding.categories.values()), initial=width))
+        vector = f"array<{data_type}>"
 
         def expand(compact: Column) -> Column:
             parts = [F.array(*[(compact[i] - centers[i]) / spreads[i] for i in range(width)])]
             for position, (start, stop) in enumerate(pairwise(borders), width):
-                off, on = (array_of(level[start:stop], "double") for level in levels)
+                off, on = (array_of(level[start:stop], "double").cast(vector) for level in levels)
                 place = compact[position].cast("int")
                 before = F.greatest(place - 1, F.lit(0))
                 parts += [
@@ -154,6 +156,6 @@ class FeatureLayout:
                     F.slice(on, before + 1, place - before),
                     F.slice(off, place + 1, stop - start),
                 ]
-            return F.concat(*parts)
+            return F.concat(*[part.cast(vector) for part in parts])
 
         return expand
