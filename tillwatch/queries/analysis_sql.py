@@ -90,7 +90,7 @@ SHARED_DEVICES = f"""
 WITH {shared.PURCHASES}
 SELECT {shared.stripped("device_id")} AS device_id, count(DISTINCT user_id) AS accounts,
     {shared.FRAUD_MEASURES}
-FROM purchases WHERE device_id IS NOT NULL GROUP BY 1 HAVING accounts >= 2
+FROM purchases WHERE {shared.stripped("device_id")} <> '' GROUP BY 1 HAVING accounts >= 2
 """
 
 _VALUES_AND_AGES = """
