@@ -121,14 +121,14 @@ class Delivery:
         schemas.require_columns(header, expected, f"the header in {location}")
 
         is_header = F.col("line") == header_line
-        survey = materialize(survey_files(lines, is_header))
+        by_file = materialize(inspect_files(lines, is_header))
         headless = F.min(F.when(~F.col("has_header"), F.col("file_name")))
-        odd_file, open_lines = survey.agg(headless, F.sum("open_lines")).first()
+        odd_file, open_lines = by_file.agg(headless, F.sum("open_lines")).first()
         if odd_file:
             raise InputError(f"the first line of {odd_file} lacks the header {header_line!r}")
         if line_breaks and open_lines:
             return cls(header, _records_across_lines(spark, location, len(header)))
-        return cls(header, without_headers(lines, is_header, survey))
+        return cls(header, without_headers(lines, is_header, by_file))
 
     def fields(self) -> DataFrame:
         """The records with their ``fields``, or with the ``reason`` why they have none."""
@@ -177,7 +177,7 @@ def file_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def survey_files(lines: DataFrame, is_header: Column) -> DataFrame:
+def inspect_files(lines: DataFrame, is_header: Column) -> DataFrame:
     """One row per file of ``lines``, which must still be in the order of the scan.
 
     It tells whether the file ``has_header`` in its first line, that header ``line``, the number of
@@ -203,12 +203,12 @@ def survey_files(lines: DataFrame, is_header: Column) -> DataFrame:
     )
 
 
-def without_headers(lines: DataFrame, is_header: Column, survey: DataFrame) -> DataFrame:
+def without_headers(lines: DataFrame, is_header: Column, by_file: DataFrame) -> DataFrame:
     """All non-empty lines but each file's header: one in mid-file is a record like any other."""
     extra = F.col("headers") - F.col("has_header").cast("int")
     firsts = F.explode(F.sequence(F.lit(1), extra, F.lit(_REPEATS_AT_ONCE))).alias("first")
     each = F.explode(F.sequence("first", F.least(F.col("first") + (_REPEATS_AT_ONCE - 1), extra)))
-    repeats = survey.where(extra > 0).select("*", firsts).select("file_name", "line", each)
+    repeats = by_file.where(extra > 0).select("*", firsts).select("file_name", "line", each)
     records = lines.where(~is_header & (F.col("line") != "")).select("file_name", "line")
     return records.unionByName(repeats.select(records.columns))
 

@@ -32,7 +32,7 @@ def start(text: DataFrame, output: str, every: str | None = None) -> StreamingQu
     def load(lines: DataFrame, batch: int) -> None:
         header = list(PURCHASE_LAYOUT)
         is_header = F.replace(F.col("line"), F.lit('"')) == ",".join(header)
-        with cached(csv_files.survey_files(lines, is_header)) as headers:
+        with cached(csv_files.inspect_files(lines, is_header)) as headers:
             records = csv_files.without_headers(lines, is_header, headers)
             parsed = _reject_headless(Delivery(header, records).parse(PURCHASE_LAYOUT), headers)
             with cached(parsed):
