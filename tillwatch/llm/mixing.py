@@ -136,17 +136,17 @@ class Mixture:
             log.warning("sampling rates still moved after %d sweeps", max_sweeps)
         return cls(marginals, cells.select("cell", "tokens", "targets", "rate"))
 
-    def draw(self, docs: DataFrame, seed: int = 42) -> DataFrame:
+    def draw(self, docs: DataFrame, seed: int = 42, identity: str | None = None) -> DataFrame:
         """Every row with its cell's ``rate`` and the number of ``copies`` drawn at that rate.
 
-        Draws are hashes of the document and the seed, so repeated rows and retries agree. Rows of
-        a cell that the fit did not see have rate 0.
+        Draws are hashes of the seed and the document, or its ``identity`` column, so repeated rows
+        and retries agree. Rows of a cell that the fit did not see have rate 0.
         """
         cell, rate = helper_name(), helper_name()
         rates = broadcast_if_small(self.cells.select("cell", "rate").toDF(cell, rate))
         rated = docs.withColumn(cell, _cell(self.marginals)).join(rates, cell, "left")
         known = F.coalesce(F.col(rate), F.lit(0.0))
-        copies = F.floor(known + random_fraction("mixing", seed, document_key(rated)))
+        copies = F.floor(known + random_fraction("mixing", seed, identity or document_key(rated)))
         return rated.withColumns({"rate": known, "copies": copies.cast("int")}).drop(cell, rate)
 
     def sample(self, docs: DataFrame, seed: int = 42) -> DataFrame:

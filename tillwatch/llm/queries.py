@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import quality, sharding, toxicity, url_filter
-from tillwatch.llm.corpus import store, text_or_empty, words_of
+from tillwatch.llm.corpus import document_key, store, text_or_empty, words_of
 from tillwatch.llm.decontamination import find_overlaps
 from tillwatch.llm.jaccard_join import similarity_classes
 from tillwatch.llm.mixing import Mixture, with_tokens_and_topic
@@ -144,13 +144,8 @@ def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mixture_draws(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's chance to enter a mix of half the tokens, and whether it was drawn."""
     docs = with_tokens_and_topic(table(spark, sf_dir, "documents"))
-    drawn = Mixture.fit(docs).draw(docs)
-    return drawn.select(
-        "doc_id",
-        "source",
-        "lang",
-        "topic",
-        "n_tokens",
-        F.col("rate").alias("probability"),
-        (F.col("copies") > 0).alias("selected"),
-    )
+    shown = "doc_id", "source", "lang", "topic", "n_tokens"
+    described = store(docs.select(document_key(docs).alias("key"), *shown), "topics")
+    drawn = Mixture.fit(described).draw(described, identity="key")
+    selected = (F.col("copies") > 0).alias("selected")
+    return drawn.select(*shown, F.col("rate").alias("probability"), selected)
