@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import as_rows
 from tillwatch.llm.corpus import store
+from tillwatch.runtime import broadcast_if_small
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,16 +34,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link's lower end on to that end's own lowest neighbour."""
-    lowest = links.groupBy("node").agg(F.min("lower")).toDF("lower", "lowest")
-    moved = links.join(lowest, "lower", "left")
+    moved = links.join(broadcast_if_small(_lowest(links).toDF("lower", "lowest")), "lower", "left")
     return moved.select("node", F.coalesce("lowest", "lower").alias("lower"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
-    lowest = links.groupBy("node").agg(F.min("lower").alias("lowest"))
-    siblings = links.join(lowest, "node").where("lower != lowest").select("lower", "lowest")
-    return lowest.union(siblings).toDF("node", "lower").distinct()
+    lowest = _lowest(links)
+    siblings = links.join(broadcast_if_small(lowest), "node").where("lower != lowest")
+    return lowest.union(siblings.select("lower", "lowest")).toDF("node", "lower").distinct()
+
+
+def _lowest(links: DataFrame) -> DataFrame:
+    """Stored, because a join straight onto an aggregation is one that Spark can't split."""
+    return store(links.groupBy("node").agg(F.min("lower").alias("lowest")), "lowest")
 
 
 def _are_stars(links: DataFrame) -> bool:
