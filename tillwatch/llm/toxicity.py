@@ -93,7 +93,7 @@ class ToxicityModel:
         vocabulary = _telling_terms(example_texts, _toxic_share(toxic), settings)
         idf = _inverse_frequencies(texts, vocabulary)
         entries = _term_counts(example_texts, vocabulary).select("key.doc_id", "term", "count")
-        entries = entries.distinct().toArrow().sort_by("term").sort_by("doc_id")
+        entries = store(entries, "example-terms").toArrow().sort_by("term").sort_by("doc_id")
         owners, terms, counts = (column.to_numpy() for column in entries.columns)
         rows = np.searchsorted(ids, owners)
         weights = unit_weights(rows, terms, counts, idf)
@@ -188,7 +188,7 @@ def _telling_terms(examples: DataFrame, prior: float, settings: ToxicitySettings
         & (significance >= settings.min_significance)
     )
     chosen = telling.orderBy(significance.desc(), "term").limit(settings.max_terms)
-    return Vocabulary(chosen.toArrow()["term"].to_numpy())
+    return Vocabulary(store(chosen, "terms").toArrow()["term"].to_numpy())
 
 
 def _terms_by_label(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -227,7 +227,7 @@ def _term_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    found = _term_counts(texts, vocabulary).groupBy("term").count().toArrow()
+    found = store(_term_counts(texts, vocabulary).groupBy("term").count(), "frequencies").toArrow()
     frequencies = np.zeros(len(vocabulary))
     frequencies[found["term"].to_numpy()] = found["count"].to_numpy()
     idf = 1 + np.log((1 + texts.count()) / (1 + frequencies))
