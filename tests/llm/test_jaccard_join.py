@@ -47,14 +47,41 @@ def test_classes_without_link_counts_equal_brute_force(spark, width, threshold,
     assert by_id(classes, "component_id") == {doc_id: row[2] for doc_id, row in expected.items()}
 
 
-def test_a_huge_class_of_near_copies_needs_a_linear_number_of_pairs(spark, monkeypatch):
-    opened = []
+@pytest.fixture
+def opened(monkeypatch):
+    """How many pairs of groups each comparison opens."""
+    counts = []
 
     def counted(texts, members, pairs, **settings):
-        opened.append(pairs.count())
+        counts.append(pairs.count())
         return open_pairs(texts, members, pairs, **settings)
 
     monkeypatch.setattr(jaccard_join, "open_pairs", counted)
+    return counts
+
+
+def test_texts_that_are_mostly_one_boilerplate_are_not_all_compared(spark, opened):
+    texts = [f"{prose(0, 170)} {prose(seed, 30 + seed % 20)}" for seed in range(1, 1001)]
+    classes = similarity_classes(corpus(spark, texts), group_sets=20)
+    assert set(by_id(classes, "n_links").values()) == {0}
+    assert sum(opened) < 2 * 1000 / 20
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_no_link_is_lost_when_all_differences_fall_into_the_prefixes(spark, threshold):
+    # Long words sort first, so each pair shares only the fewest prefix tokens that a link can.
+    texts = []
+    for shared in range(1, 200):
+        differing = int(shared / Fraction(str(threshold))) - shared
+        for split in {0, differing // 3, differing // 2}:
+            common = [f"{shared}.{split}.{n}" for n in range(shared)]
+            rare = [f"{shared}.{split}.{n}.longer" for n in range(differing)]
+            texts += [" ".join(common + rare[:split]), " ".join(common + rare[split:])]
+    classes = similarity_classes(corpus(spark, texts), 1, threshold)
+    assert by_id(classes, "component_id") == {at: at - at % 2 for at in range(len(texts))}
+
+
+def test_a_huge_class_of_near_copies_needs_a_linear_number_of_pairs(spark, opened):
     base = prose(0, 100)
     docs = corpus(spark, [f"{edited(base, seed, 1)} {seed}" for seed in range(4000)])
     classes = similarity_classes(docs, group_sets=20, count_links=False)

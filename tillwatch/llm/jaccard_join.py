@@ -18,7 +18,6 @@ this has already joined into a cluster are never compared again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -29,7 +28,7 @@ from tillwatch.errors import InputError
 from tillwatch.llm.components import connected_components
 from tillwatch.llm.corpus import document_key, helper_name, keyed_texts, only, store, without
 from tillwatch.llm.group_pairs import open_pairs
-from tillwatch.llm.shingle_profiles import may_link, shingle_profiles
+from tillwatch.llm.shingle_profiles import needed_tokens, shingle_profiles
 from tillwatch.llm.token_groups import reaches
 from tillwatch.runtime import broadcast_if_small
 
@@ -70,13 +69,15 @@ def similarity_classes(
     )
     sets = store(sets, "shingle-sets")
 
-    clusters = None if count_links else _large_clusters(sets, profiles, least, group_sets, compare)
-    pieces = _large_families(_in_clusters(sets, clusters), group_sets)
-    members, grouped = (_in_groups(_in_clusters(df, clusters), pieces) for df in (sets, profiles))
-    crowded = members.where("cluster is null").groupBy("group").count().where("count > 1")
-    pairs = _candidate_pairs(grouped.where("size > 0"), least)
-    links = compare(members, pairs.union(crowded.select("group", "group")))
-    if clusters is not None:
+    profiles, pieces = profiles.where("size > 0"), _large_families(sets, group_sets)
+    members, grouped = _in_groups(sets, pieces), _in_groups(profiles, pieces)
+    if count_links or pieces.isEmpty():
+        pairs = _candidate_pairs(_matrix(grouped), least)
+        links = compare(members, pairs.union(_inner_pairs(members)))
+    else:
+        early = compare(members, _spanning_pairs(grouped, pieces, least))
+        clusters = _large_clusters(early, group_sets)
+        links = compare(*_around_clusters(sets, profiles, clusters, least, group_sets))
         links = links.union(clusters.withColumn("links", F.lit(1)))
     classes = _classes(documents, sets, links)
     return classes if count_links else classes.drop("n_links")
@@ -112,63 +113,76 @@ def _in_groups(sets: DataFrame, pieces: DataFrame) -> DataFrame:
     return sets.join(pieces, "family", "left").withColumn("group", _group(piece))
 
 
-def _large_clusters(
-    sets: DataFrame,
-    profiles: DataFrame,
-    least: Fraction,
-    group_sets: int,
-    compare: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame | None:
-    """The ``digest`` and ``root`` of sets that a few comparisons join to over a group's worth.
+def _matrix(profiles: DataFrame) -> DataFrame:
+    """A row per ``group`` and ``token`` of its prefixes, with its ``low`` and ``high`` set size."""
+    unions = profiles.groupBy("group").agg(
+        F.array_distinct(F.flatten(F.collect_set("prefix"))).alias("tokens"),
+        F.min("size").alias("low"),
+        F.max("size").alias("high"),
+    )
+    return unions.select(F.explode("tokens").alias("token"), "group", "low", "high")
 
-    The groups of a large family are compared along a tree, and families by their first groups.
-    """
-    pieces = _large_families(sets, group_sets)
-    if pieces.isEmpty():
-        return None
+
+def _candidate_pairs(matrix: DataFrame, least: Fraction) -> DataFrame:
+    """The pairs of groups, ``one`` and ``other``, that share enough prefix tokens for a link."""
+    meetings = matrix.alias("a").join(matrix.alias("b"), "token").where("a.group < b.group")
+    a, b = ((F.col(f"{side}.low"), F.col(f"{side}.high")) for side in "ab")
+    meetings = meetings.where(reaches(a[1], b[0], least) & reaches(b[1], a[0], least))
+    shared = meetings.groupBy("a.group", "b.group", needed_tokens(a, b, least)).count()
+    shared = shared.toDF("one", "other", "needed", "count")
+    return shared.where("count >= needed").select("one", "other")
+
+
+def _inner_pairs(members: DataFrame) -> DataFrame:
+    """Every group of several sets, paired with itself."""
+    return members.groupBy("group").count().where("count > 1").select("group", "group")
+
+
+def _spanning_pairs(profiles: DataFrame, pieces: DataFrame, least: Fraction) -> DataFrame:
+    """A few pairs that connect large families: a tree within each, and their first groups."""
     piece, first = F.col("piece"), F.lit(0).cast("bigint")
     each = pieces.withColumn("piece", F.explode(F.sequence(first, F.col("pieces") - 1)))
     partners = F.array_distinct(F.array(_group(piece), _group(F.shiftright(piece, 4))))
-    pairs = each.select(_group(piece).alias("one"), F.explode(partners).alias("other"))
-    firsts = _in_groups(_in_clusters(profiles, None), pieces).where(F.col("group") == _group(first))
-    pairs = pairs.union(_candidate_pairs(firsts, least))
-    joined = connected_components(compare(_in_groups(sets, pieces), pairs).drop("links"))
-    large = joined.groupBy("component").count().where(F.col("count") >= group_sets)
-    large = broadcast_if_small(store(large, "large-clusters"))
-    clustered = joined.join(large, "component").select("node", "component")
-    return store(clustered.toDF("digest", "root"), "clusters")
+    trees = each.select(_group(piece).alias("one"), F.explode(partners).alias("other"))
+    firsts = profiles.where(F.col("group") == _group(first))
+    return trees.union(_candidate_pairs(_matrix(firsts), least))
 
 
-def _in_clusters(sets: DataFrame, clusters: DataFrame | None) -> DataFrame:
-    """Add each set's ``cluster``, if any, which then is its family too."""
-    if clusters is None:
-        return sets.withColumn("cluster", F.lit(None).cast("bigint"))
-    cluster = F.when(F.col("root").isNotNull(), F.xxhash64("root"))
-    known = sets.join(broadcast_if_small(clusters), "digest", "left")
-    return known.withColumns({"cluster": cluster, "family": F.coalesce(cluster, "family")})
+def _large_clusters(links: DataFrame, group_sets: int) -> DataFrame:
+    """The ``digest`` and ``root`` of the sets that these links join to over a group's worth."""
+    joined = connected_components(links.select("digest", "root")).toDF("digest", "root")
+    large = joined.groupBy("root").count().where(F.col("count") >= group_sets)
+    large = broadcast_if_small(store(large, "large-clusters"))
+    clustered = joined.join(large, "root").select("digest", "root")
+    return store(clustered.union(large.select("root", "root")), "clusters")
 
 
-def _candidate_pairs(profiles: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs of groups, not of one cluster, that share enough prefix tokens for a link."""
-    unions = profiles.groupBy("group", "cluster").agg(
-        F.array_distinct(F.flatten(F.collect_set("prefix"))).alias("tokens"),
-        F.struct("group", F.min("size").alias("low"), F.max("size").alias("high")).alias("a"),
-    )
-    matrix = unions.select(F.explode("tokens").alias("token"), "cluster", "a")
-    loose, clustered = matrix.where("cluster is null"), matrix.where("cluster is not null")
-    partners = loose.select("token", F.col("a").alias("b"))
-    among_loose = loose.join(partners, "token").where("a.group < b.group")
-    # A group meets a cluster once per token, and its groups only if it is another cluster.
-    targets = clustered.toDF("token", "target", "b")
-    visits = matrix.join(targets.select("token", "target").distinct(), "token")
-    visits = visits.where("cluster is null or cluster < target").join(targets, ["token", "target"])
-
-    meetings = among_loose.select("a", "b").union(visits.select("a", "b"))
-    a, b = F.col("a"), F.col("b")
-    sizes_fit = reaches(a["high"], b["low"], least) & reaches(b["high"], a["low"], least)
-    shared = meetings.where(sizes_fit).groupBy("a", "b").count()
-    enough = may_link(F.col("count"), F.least(a["low"], b["low"]), least)
-    return shared.where(enough).select(a["group"].alias("one"), b["group"].alias("other"))
+def _around_clusters(
+    sets: DataFrame, profiles: DataFrame, clusters: DataFrame, least: Fraction, group_sets: int
+) -> tuple[DataFrame, DataFrame]:
+    """The sets with each cluster in groups of its own, and the candidate pairs not within one.
+
+    In the matrix a whole cluster stands as one group, so its common tokens are no hot keys.
+    """
+    named = broadcast_if_small(clusters.select("digest", F.xxhash64("root").alias("cluster")))
+    sets = sets.join(named, "digest", "left").withColumn("family", F.coalesce("cluster", "family"))
+    sets = store(sets, "clustered-sets")
+    pieces = _large_families(sets, group_sets)
+    members = _in_groups(sets, pieces)
+    inside = members.where("cluster is not null")
+
+    sizes = inside.groupBy("cluster").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    sizes = broadcast_if_small(store(sizes, "cluster-sizes"))
+    tokens = profiles.join(named, "digest").select(F.explode("prefix").alias("token"), "cluster")
+    merged = tokens.distinct().join(sizes, "cluster").withColumnRenamed("cluster", "group")
+    loose = _matrix(_in_groups(profiles.join(named, "digest", "left_anti"), pieces))
+
+    pairs = _candidate_pairs(loose.unionByName(merged), least)
+    groups = store(inside.select("cluster", "group").distinct(), "cluster-groups")
+    for side in pairs.columns:
+        expanded = pairs.join(groups.toDF(side, "group"), side, "left")
+        pairs = expanded.withColumn(side, F.coalesce("group", side)).select("one", "other")
+    return members, pairs.union(_inner_pairs(members.where("cluster is null")))
 
 
 def _classes(documents: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import changes, map_texts, offsets_of, slices
 from tillwatch.llm.corpus import KEY_TYPE, store
-from tillwatch.llm.token_groups import reaches, shingle_sets
+from tillwatch.llm.token_groups import shingle_sets
 
 _TOKENS_COUNTED_TOGETHER = 2**22
 _RARITY_SLOTS = 2**24
@@ -22,6 +22,9 @@ _MAX_COMMON_TOKENS = _RARITY_SLOTS // 16
 # A prefix is longer than needed by 3 tokens and a fiftieth of the set. As many must then be
 # shared, which chance hardly ever achieves.
 _SPARE_TOKENS, _SIZE_PER_SPARE_TOKEN = 3, 50
+_ROUNDING = 1e-3
+# Families of common text are divided by size, since narrow ranges of size give tight bounds.
+_SIZE_BAND = 1.03
 
 _PROFILES = f"key {KEY_TYPE}, digest binary, size bigint, family bigint, prefix array<bigint>"
 
@@ -35,10 +38,20 @@ def shingle_profiles(texts: DataFrame, width: int, threshold: Fraction) -> DataF
     return map_texts(texts, _profiles, _PROFILES, width, threshold, _commonness(texts, width))
 
 
-def may_link(shared: Column, smaller_size: Column, threshold: Fraction) -> Column:
-    """Whether two sets whose prefixes have so many ``shared`` tokens can reach the threshold."""
-    spare = _SPARE_TOKENS + F.floor(smaller_size / _SIZE_PER_SPARE_TOKEN)
-    return (shared >= spare) | reaches(shared, smaller_size, threshold)
+def needed_tokens(
+    sizes: tuple[Column, Column], other_sizes: tuple[Column, Column], threshold: Fraction
+) -> Column:
+    """The fewest prefix tokens that similar sets share, given the range of each one's size.
+
+    Sets of x and y tokens must overlap in t (x + y) / (1 + t). The one whose prefix ends first
+    has only t x tokens, less the spare ones, after it; all further overlap is in both prefixes.
+    """
+    (low, high), (other_low, other_high), t = sizes, other_sizes, float(threshold)
+    smallest = F.least(low, other_low)
+    further = t / (1 + t) * F.least(low - t * other_high, other_low - t * high)
+    spare = _SPARE_TOKENS + F.floor(smallest / _SIZE_PER_SPARE_TOKEN)
+    needed = spare + F.greatest(F.floor(further - _ROUNDING), F.lit(0))
+    return F.least(needed, F.ceil(t * smallest - _ROUNDING))
 
 
 def _commonness(texts: DataFrame, width: int) -> np.ndarray:
@@ -90,7 +103,9 @@ def _profiles(
         spare = _SPARE_TOKENS + size // _SIZE_PER_SPARE_TOKEN
         prefixes.append(tokens[order[: size - math.ceil(threshold * size) + spare]])
         # Tokens of median rarity are the body of a text, not its edits or its boilerplate.
-        families.append(tokens[np.argmax(levels == levels[order[size // 2]])] if size else 0)
+        body = levels[order[size // 2]] if size else 0
+        band = int(math.log(size, _SIZE_BAND)) if body else 0
+        families.append(tokens[np.argmax(levels == body)] ^ band if size else 0)
     offsets = offsets_of(list(map(len, prefixes))).astype(np.int32)
     return pa.record_batch(
         {
