@@ -1,10 +1,11 @@
 """Rules, aliases and the blocks that pass between them. The sites are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.support import frame, mapping, rows_of
-from tillwatch.llm import urls
+from tillwatch.llm import corpus, urls
 from tillwatch.llm.queries import URL_RULES
 from tillwatch.llm.url_filter import judge_pages, rule_table
 
@@ -39,7 +40,9 @@ def test_the_longest_rule_equals_brute_force(spark):
         assert verdict in (row.verdict, None)
 
 
-def test_blocks_follow_chains_of_aliases_unless_one_is_allowed(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_blocks_follow_chains_of_aliases_unless_one_is_allowed(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", broadcast_bytes)
     pages = {
         ("http://a.test/1", refresh("//b.test/2/")): "block",
         ("https://b.test/2?utm_source=x#top", canonical("http://x.bad.test/uncrawled")): "block",

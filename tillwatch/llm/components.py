@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import as_rows
-from tillwatch.llm.corpus import store
-from tillwatch.runtime import broadcast_if_small
+from tillwatch.llm.corpus import broadcast_if_light, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,14 +33,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link's lower end on to that end's own lowest neighbour."""
-    moved = links.join(broadcast_if_small(_lowest(links).toDF("lower", "lowest")), "lower", "left")
+    moved = links.join(broadcast_if_light(_lowest(links).toDF("lower", "lowest")), "lower", "left")
     return moved.select("node", F.coalesce("lowest", "lower").alias("lower"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
     lowest = _lowest(links)
-    siblings = links.join(broadcast_if_small(lowest), "node").where("lower != lowest")
+    siblings = links.join(broadcast_if_light(lowest), "node").where("lower != lowest")
     return lowest.union(siblings.select("lower", "lowest")).toDF("node", "lower").distinct()
 
 

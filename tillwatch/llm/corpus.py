@@ -14,6 +14,7 @@ from tillwatch.sources.tables import write_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 KEY_TYPE = "struct<doc_id: bigint, version: int>"
+MAX_BROADCAST_BYTES = 2**26
 
 _WHILE_STORING = {
     # Once a table is written, nothing will read the shuffle files that led to it.
@@ -60,6 +61,12 @@ def store(df: DataFrame, label: str) -> DataFrame:
         return write_table(df, scratch_folder(spark, label), "rows")
 
 
+def broadcast_if_light(stored: DataFrame) -> DataFrame:
+    """Hint a broadcast if the bytes allow it; for rows with strings, whose count proves nothing."""
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(stored) if (size or 0) <= MAX_BROADCAST_BYTES else stored
+
+
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key is in the stored frame ``chosen``."""
     return _match(docs, chosen, "left_semi")

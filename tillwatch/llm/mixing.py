@@ -18,8 +18,15 @@ from pyspark.sql import functions as F
 from tillwatch.errors import InputError
 from tillwatch.frames import union_all
 from tillwatch.functions.columns import column, random_fraction, ratio_or_zero
-from tillwatch.llm.corpus import WORD, document_key, helper_name, let, text_or_empty
-from tillwatch.runtime import broadcast_if_small, materialize
+from tillwatch.llm.corpus import (
+    WORD,
+    broadcast_if_light,
+    document_key,
+    helper_name,
+    let,
+    text_or_empty,
+)
+from tillwatch.runtime import materialize
 
 log = logging.getLogger(__name__)
 
@@ -143,7 +150,7 @@ class Mixture:
         and retries agree. Rows of a cell that the fit did not see have rate 0.
         """
         cell, rate = helper_name(), helper_name()
-        rates = broadcast_if_small(self.cells.select("cell", "rate").toDF(cell, rate))
+        rates = broadcast_if_light(self.cells.select("cell", "rate").toDF(cell, rate))
         rated = docs.withColumn(cell, _cell(self.marginals)).join(rates, cell, "left")
         known = F.coalesce(F.col(rate), F.lit(0.0))
         copies = F.floor(known + random_fraction("mixing", seed, identity or document_key(rated)))

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import as_rows
 from tillwatch.llm.components import connected_components
-from tillwatch.llm.corpus import store
+from tillwatch.llm.corpus import broadcast_if_light, store
 from tillwatch.llm.urls import address_of, alias_targets, host_of, path_of
-from tillwatch.runtime import broadcast_if_small
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -46,7 +45,7 @@ def judge_pages(
     """
     mentions = store(_mentions(pages, redirects), "url-mentions")
     classes = connected_components(mentions.select("address", "linked_from"))
-    classes = broadcast_if_small(classes.toDF("address", "alias_class"))
+    classes = broadcast_if_light(classes.toDF("address", "alias_class"))
     judged = _with_rules(mentions, rules).join(classes, "address", "left")
     judged = judged.withColumn("alias_class", F.coalesce("alias_class", "address"))
 
@@ -54,7 +53,7 @@ def judge_pages(
     outcomes = by_class.agg(
         F.every(F.col("verdict") == BLOCK).alias("blocked"), F.min("rule").alias("alias_rule")
     )
-    blocked = broadcast_if_small(store(outcomes.where("blocked"), "blocked-aliases"))
+    blocked = broadcast_if_light(store(outcomes.where("blocked"), "blocked-aliases"))
     verdict = F.coalesce("verdict", F.when(F.col("blocked"), BLOCK), F.lit(ALLOW))
     return (
         judged.where("is_page")
@@ -112,8 +111,7 @@ def _with_rules(mentions: DataFrame, rules: DataFrame) -> DataFrame:
     hosts = mentions.select("host").distinct().select("host", F.explode(domains).alias("domain"))
     by_host = hosts.join(entries, "domain").groupBy("host")
     by_host = store(by_host.agg(F.collect_set("entry").alias("fits")), "host-rules")
-    listed = by_host.agg(F.sum(F.size("fits"))).first()[0] or 0
 
     best = F.array_max(F.filter("fits", lambda rule: F.col("path").startswith(rule["path"])))
-    ruled = mentions.join(broadcast_if_small(by_host, rows=listed), "host", "left")
+    ruled = mentions.join(broadcast_if_light(by_host), "host", "left")
     return ruled.withColumn("best", best).select(*mentions.columns, "best.rule", "best.verdict")
