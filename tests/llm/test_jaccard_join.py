@@ -1,5 +1,6 @@
 """The token-group join finds exactly the links that comparing all pairs finds."""
 
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -10,7 +11,8 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, by_id, corpus, edited, prose
 from tests.support import rows_of
-from tillwatch.llm import jaccard_join
+from tillwatch.llm import jaccard_join, shingle_profiles
+from tillwatch.llm.corpus import keyed_texts
 from tillwatch.llm.group_pairs import open_pairs
 from tillwatch.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tillwatch.llm.token_groups import TokenGroup
@@ -67,6 +69,34 @@ def test_texts_that_are_mostly_one_boilerplate_are_not_all_compared(spark, opene
     assert sum(opened) < 2 * 1000 / 20
 
 
+@pytest.fixture
+def full_table(monkeypatch):
+    """No room in the table of common tokens, as for most boilerplate of a very large corpus."""
+    monkeypatch.setattr(shingle_profiles, "_MAX_COMMON_TOKENS", 0)
+
+
+def test_boilerplate_that_misses_the_table_still_leaves_the_prefixes(spark, full_table):
+    # Long words sort first, so these passages would fill the prefixes several times over.
+    passages = [prose(seed, 120).replace("w", "lengthy") for seed in range(3)]
+    texts = [f"{passages[seed % 3]} {prose(seed, 80)}" for seed in range(10, 610)]
+    docs = keyed_texts(corpus(spark, [*texts, prose(5, 50), None]))
+    prefixes = by_id(shingle_profiles.shingle_profiles(docs, 5, Fraction(4, 5)), "prefix")
+    assert len(prefixes) == 602
+    assert max(Counter(token for own in prefixes.values() for token in own).values()) < 10
+
+
+@pytest.mark.parametrize("width, threshold, crowd", [(3, 0.9, 3), (5, 0.8, 30)])
+def test_ranking_by_joins_loses_no_link(spark, monkeypatch, full_table, width, threshold, crowd):
+    monkeypatch.setattr(shingle_profiles, "_CROWD", crowd)
+    texts = dict(enumerate(families()))
+    docs = corpus(spark, [*texts.items(), (40, texts[40])])
+    classes = similarity_classes(docs, width, threshold, group_sets=9)
+    expected = brute_force.similarity_classes(texts, width, threshold)
+    assert by_id(classes, "n_shingles", "n_links", "component_id", "n_rows") == {
+        doc_id: (*row, 1 + (doc_id == 40)) for doc_id, row in expected.items()
+    }
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
 def test_no_link_is_lost_when_all_differences_fall_into_the_prefixes(spark, threshold):
     # Long words sort first, so each pair shares only the fewest prefix tokens that a link can.

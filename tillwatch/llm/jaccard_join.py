@@ -61,7 +61,7 @@ def similarity_classes(
     least = Fraction(threshold).limit_denominator(10**6)
     texts = keyed_texts(docs)
     compare = partial(open_pairs, texts, width=shingle_words, threshold=least)
-    profiles = store(shingle_profiles(texts, shingle_words, least), "shingle-profiles")
+    profiles = shingle_profiles(texts, shingle_words, least)
     documents = store(profiles.groupBy("key", "digest", "size", "family").count(), "documents")
     by_set = documents.where("size > 0").groupBy("digest", "size", "family")
     sets = by_set.agg(

@@ -1,4 +1,9 @@
-"""What a similarity join needs to know of a document before it compares any two."""
+"""What a similarity join needs to know of a document before it compares any two.
+
+All documents must rank tokens alike, rarest first. A table of fixed size ranks the commonest tokens
+without a shuffle. A large corpus has more boilerplate than any such table holds, so what still
+crowds the prefixes is then counted and ranked by joins, which have no bound on their size.
+"""
 
 from __future__ import annotations
 
@@ -15,10 +20,13 @@ from pyspark.sql import functions as F
 from tillwatch.llm.batches import changes, map_texts, offsets_of, slices
 from tillwatch.llm.corpus import KEY_TYPE, store
 from tillwatch.llm.token_groups import shingle_sets
+from tillwatch.runtime import broadcast_if_small
 
 _TOKENS_COUNTED_TOGETHER = 2**22
 _RARITY_SLOTS = 2**24
 _MAX_COMMON_TOKENS = _RARITY_SLOTS // 16
+# All prefixes with a token meet each other, so one in more than this many must not pass as rare.
+_CROWD = 64
 # A prefix is longer than needed by 3 tokens and a fiftieth of the set. As many must then be
 # shared, which chance hardly ever achieves.
 _SPARE_TOKENS, _SIZE_PER_SPARE_TOKEN = 3, 50
@@ -26,16 +34,35 @@ _ROUNDING = 1e-3
 # Families of common text are divided by size, since narrow ranges of size give tight bounds.
 _SIZE_BAND = 1.03
 
-_PROFILES = f"key {KEY_TYPE}, digest binary, size bigint, family bigint, prefix array<bigint>"
+_PROFILES = f"""
+    key {KEY_TYPE}, digest binary, size bigint, family bigint, prefix array<bigint>, n_rare bigint
+"""
 
 
 def shingle_profiles(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Per row: the ``digest`` and ``size`` of its shingle set, its ``family`` and its ``prefix``.
 
     Similar sets tend to share a family. The prefix has the set's rarest tokens, wherever in the
-    text they are; similar sets are certain to share some of them.
+    text they are; similar sets are certain to share some of them. Its first ``n_rare`` tokens are
+    not known to be common. The result is stored.
     """
-    return map_texts(texts, _profiles, _PROFILES, width, threshold, _commonness(texts, width))
+    commonness = _commonness(texts, width)
+
+    def profiled(rows: DataFrame) -> DataFrame:
+        return map_texts(rows, _profiles, _PROFILES, width, threshold, commonness)
+
+    profiles = store(profiled(texts), "shingle-profiles")
+    crowded = _crowds(profiles.select(F.explode(F.slice("prefix", 1, "n_rare")).alias("token")))
+    if crowded.isEmpty():
+        return profiles
+    # Whole texts are counted, or the rest of a passage would move up into the freed places.
+    boilerplate = _crowds(_tokens(_holders(texts, profiles, crowded), width))
+    # Tokens only become commoner, so a prefix without any of them stays what it was.
+    affected = store(_holders(texts, profiles, boilerplate), "texts-with-boilerplate")
+    found = _tokens(affected, width).join(boilerplate, "token").groupBy("key")
+    counted = found.agg(F.collect_set(F.struct("token", "level")).alias("counted"))
+    ranked_anew = profiled(affected.join(counted, "key"))
+    return store(profiles.join(affected, "key", "left_anti").union(ranked_anew), "shingle-profiles")
 
 
 def needed_tokens(
@@ -79,7 +106,7 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
             yield recurring(waiting)
 
     counts = texts.select("text").mapInArrow(task, "token bigint, count bigint").groupBy("token")
-    levels = store(counts.agg(F.log2(F.sum("count")).cast("tinyint").alias("level")), "common")
+    levels = store(counts.agg(_level(F.sum("count"))), "common")
     sizes = dict(levels.groupBy("level").count().collect())
     fitting = [
         level
@@ -92,27 +119,74 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
     return table
 
 
+def _level(count: Column) -> Column:
+    return F.log2(count).cast("tinyint").alias("level")
+
+
+def _crowds(tokens: DataFrame) -> DataFrame:
+    """Every ``token`` that is listed too often to be rare, with its ``level``."""
+    crowded = tokens.groupBy("token").count().where(F.col("count") > _CROWD)
+    return store(crowded.select("token", _level(F.col("count"))), "crowded-tokens")
+
+
+def _holders(texts: DataFrame, profiles: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The texts with one of these tokens in their prefix."""
+    listed = profiles.select("key", F.explode("prefix").alias("token"))
+    held = listed.join(broadcast_if_small(tokens), "token", "left_semi")
+    keys = store(held.select("key").distinct(), "token-holders")
+    return texts.join(broadcast_if_small(keys), "key", "left_semi")
+
+
+def _tokens(texts: DataFrame, width: int) -> DataFrame:
+    """The ``key`` and every ``token`` of these texts."""
+
+    def listed(rows: pa.RecordBatch) -> pa.RecordBatch:
+        sets = _as_lists(shingle_sets(rows["text"], width))
+        return pa.record_batch({"key": rows["key"], "tokens": sets})
+
+    sets = map_texts(texts, listed, f"key {KEY_TYPE}, tokens array<bigint>")
+    return sets.select("key", F.explode("tokens").alias("token"))
+
+
+def _as_lists(arrays: list[np.ndarray]) -> pa.Array:
+    offsets = offsets_of(list(map(len, arrays))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(arrays))
+
+
+def _levels(
+    rows: pa.RecordBatch, sets: list[np.ndarray], commonness: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Each set's levels from the table, raised to those in its row's ``counted`` list if any."""
+    for row, tokens in enumerate(sets):
+        levels = commonness[tokens & (len(commonness) - 1)]
+        if "counted" in rows.schema.names:
+            known, counted = (field.to_numpy() for field in rows["counted"][row].values.flatten())
+            np.maximum.at(levels, np.searchsorted(tokens, known), counted)
+        yield levels
+
+
 def _profiles(
     rows: pa.RecordBatch, width: int, threshold: Fraction, commonness: np.ndarray
 ) -> pa.RecordBatch:
     sets = shingle_sets(rows["text"], width)
-    prefixes, families = [], []
-    for tokens in sets:
-        size, levels = len(tokens), commonness[tokens & (len(commonness) - 1)]
-        order = levels.argsort(kind="stable")
+    prefixes, rare_counts, families = [], [], []
+    for tokens, levels in zip(sets, _levels(rows, sets, commonness)):
+        size, order = len(tokens), levels.argsort(kind="stable")
         spare = _SPARE_TOKENS + size // _SIZE_PER_SPARE_TOKEN
-        prefixes.append(tokens[order[: size - math.ceil(threshold * size) + spare]])
+        rarest = order[: size - math.ceil(threshold * size) + spare]
+        prefixes.append(tokens[rarest])
+        rare_counts.append(np.count_nonzero(levels[rarest] == 0))
         # Tokens of median rarity are the body of a text, not its edits or its boilerplate.
         body = levels[order[size // 2]] if size else 0
         band = int(math.log(size, _SIZE_BAND)) if body else 0
         families.append(tokens[np.argmax(levels == body)] ^ band if size else 0)
-    offsets = offsets_of(list(map(len, prefixes))).astype(np.int32)
     return pa.record_batch(
         {
             "key": rows["key"],
             "digest": [hashlib.blake2b(tokens, digest_size=16).digest() for tokens in sets],
             "size": list(map(len, sets)),
             "family": np.array(families),
-            "prefix": pa.ListArray.from_arrays(offsets, np.concatenate(prefixes)),
+            "prefix": _as_lists(prefixes),
+            "n_rare": np.array(rare_counts, np.int64),
         }
     )
