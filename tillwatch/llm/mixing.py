@@ -9,7 +9,7 @@ a hot source is only a large number in a cell.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +24,7 @@ from tillwatch.llm.corpus import (
     document_key,
     helper_name,
     let,
+    store,
     text_or_empty,
 )
 from tillwatch.runtime import materialize
@@ -44,6 +45,8 @@ _CELLS_IN_ONE_TASK = 200_000
 # The factor of a value whose target is out of reach would otherwise grow without end.
 _LARGEST_FACTOR = 1e9
 
+_Summing = Callable[[DataFrame, str, Column, int], DataFrame]
+
 
 @dataclass(frozen=True)
 class Marginal:
@@ -124,18 +127,20 @@ class Mixture:
         tokens = F.sum(F.greatest(F.col("n_tokens"), F.lit(0))).cast("double").alias("tokens")
         cells = materialize(docs.groupBy(_cell(marginals).alias("cell")).agg(tokens))
         few = cells.count() <= _CELLS_IN_ONE_TASK
+        with_sums = _sums_by_window if few else _sums_by_join
 
         def arranged(table: DataFrame) -> DataFrame:
-            """In one partition, the windows of a whole round need no shuffle."""
+            """In one partition, the windows of several sweeps need no shuffle."""
             return table.coalesce(1) if few else table
 
-        cells = _with_targets(arranged(materialize(arranged(cells))), marginals, budget_share)
+        cells = arranged(materialize(arranged(cells)))
+        cells = _with_targets(cells, marginals, budget_share, with_sums)
         start = F.lit(float(budget_share))
         cells = cells.withColumns({"factor": start, "rate": F.least(start, F.lit(max_rate))})
         for _ in range(0, max_sweeps, _SWEEPS_PER_CHECKPOINT):
             cells = arranged(cells).withColumn("previous", F.col("rate"))
             for axis in [*reversed(range(len(marginals)))] * _SWEEPS_PER_CHECKPOINT:
-                cells = _raked(cells, axis, max_rate)
+                cells = _raked(cells, axis, max_rate, with_sums)
             cells = materialize(cells)
             if cells.where(F.abs(F.col("rate") - F.col("previous")) >= tolerance).isEmpty():
                 break
@@ -180,18 +185,28 @@ def _cell(marginals: Sequence[Marginal]) -> Column:
     return F.array(*[column(marginal.column).cast("string") for marginal in marginals])
 
 
-def _per_value(amount: Column, axis: int) -> Column:
-    return F.sum(amount).over(Window.partitionBy(F.col("cell")[axis]))
+def _sums_by_window(cells: DataFrame, name: str, amount: Column, axis: int) -> DataFrame:
+    """Add ``name``, the sum of ``amount`` over all cells with the same value on ``axis``."""
+    return cells.withColumn(name, F.sum(amount).over(Window.partitionBy(F.col("cell")[axis])))
+
 
+def _sums_by_join(cells: DataFrame, name: str, amount: Column, axis: int) -> DataFrame:
+    """The same for so many cells that those of one language must not meet in a task."""
+    valued = materialize(cells.withColumn("value", F.slice("cell", axis + 1, 1)))
+    sums = store(valued.groupBy("value").agg(F.sum(amount).alias(name)), "marginal-sums")
+    return valued.join(broadcast_if_light(sums), "value").drop("value")
 
-def _with_targets(cells: DataFrame, marginals: Sequence[Marginal], budget: float) -> DataFrame:
+
+def _with_targets(
+    cells: DataFrame, marginals: Sequence[Marginal], budget: float, with_sums: _Summing
+) -> DataFrame:
     """Add ``targets``: for each marginal, the tokens wanted of the cell's value."""
     tokens = F.col("tokens")
-    available = F.array(*[_per_value(tokens, axis) for axis in range(len(marginals))])
-    cells = cells.withColumn("available", available)
+    for axis in range(len(marginals)):
+        cells = with_sums(cells, f"available_{axis}", tokens, axis)
 
     def target(axis: int, marginal: Marginal) -> Column:
-        own = F.col("available")[axis]
+        own = F.col(f"available_{axis}")
         entries = [F.lit(x) for k, v in marginal.shares.items() for x in (str(k), float(v))]
         shares = F.create_map(*entries).cast("map<string, double>")
         listed = F.try_element_at(shares, F.col("cell")[axis])
@@ -208,8 +223,8 @@ def _with_targets(cells: DataFrame, marginals: Sequence[Marginal], budget: float
     return cells.select("cell", "tokens", targets.alias("targets"))
 
 
-def _raked(cells: DataFrame, axis: int, max_rate: float) -> DataFrame:
-    expected = _per_value(F.col("tokens") * F.col("rate"), axis)
-    step = F.coalesce(F.try_divide(F.col("targets")[axis], expected), F.lit(1.0))
+def _raked(cells: DataFrame, axis: int, max_rate: float, with_sums: _Summing) -> DataFrame:
+    cells = with_sums(cells, "expected", F.col("tokens") * F.col("rate"), axis)
+    step = F.coalesce(F.try_divide(F.col("targets")[axis], "expected"), F.lit(1.0))
     scaled = cells.withColumn("factor", F.least(F.col("factor") * step, F.lit(_LARGEST_FACTOR)))
-    return scaled.withColumn("rate", F.least(F.col("factor"), F.lit(max_rate)))
+    return scaled.withColumn("rate", F.least(F.col("factor"), F.lit(max_rate))).drop("expected")
