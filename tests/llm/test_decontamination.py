@@ -22,9 +22,12 @@ def test_overlaps_equal_brute_force_in_one_part_or_several(spark, part_bytes):
     quoted = QUESTION.split()
     texts = [*ODD_TEXTS, *[prose(seed, 300, vocabulary=2) for seed in range(50, 55)]]
     texts += [prose(at, at * 9) + " " + "--".join(quoted[at : at + 10]).upper() for at in range(25)]
-    found = find_overlaps(corpus(spark, texts), frame(spark, ITEMS, *items), part_bytes=part_bytes)
+    docs, benchmark = corpus(spark, texts), frame(spark, ITEMS, *items)
+    found = find_overlaps(docs, benchmark, part_bytes=part_bytes)
     expected = brute_force.overlaps(dict(enumerate(texts)), items, 10)
     assert by_id(found, "n_words", "hit_words", "item_ids") == expected
+    kept = drop_contaminated(docs, benchmark, part_bytes=part_bytes)
+    assert rows_of(kept, "doc_id") == [(at,) for at, (_, hit, _) in expected.items() if not hit]
 
 
 def test_a_window_across_two_documents_is_no_hit(spark):

@@ -11,10 +11,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
 SLICE_BYTES = 2**20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 # The multipliers of the SplitMix64 finaliser.
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -44,6 +46,25 @@ def map_texts(
     return texts.mapInArrow(task, schema)
 
 
+def filter_texts(docs: DataFrame, keeps: Callable[..., np.ndarray], *shared: object) -> DataFrame:
+    """The rows whose ``text`` passes ``keeps(texts, *shared)``, in one pass without a shuffle.
+
+    No other column leaves the JVM. Since the caller runs the result, a session that has no size of
+    its own for Arrow batches is given a small one.
+    """
+    spark = docs.sparkSession
+    arguments = ship(spark, shared)
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_BYTES))
+
+    def is_kept(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        loaded = None
+        for rows in slices(pa.record_batch({"text": texts}) for texts in columns):
+            loaded = loaded or arguments()
+            yield pa.array(keeps(rows["text"], *loaded))
+
+    return docs.where(F.arrow_udf(is_kept, "boolean")(docs["text"].cast("string")))
+
+
 def ship(spark: SparkSession, value: T) -> Callable[[], T]:
     """Broadcast ``value`` together with its classes; tasks call the result to get it."""
     sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.llm.batches import BATCH_BYTES, BATCH_SETTING
 from tillwatch.runtime import broadcast_if_small, scratch_folder
 from tillwatch.sources.tables import write_table
 
@@ -19,7 +20,7 @@ MAX_BROADCAST_BYTES = 2**26
 _WHILE_STORING = {
     # Once a table is written, nothing will read the shuffle files that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    BATCH_SETTING: BATCH_BYTES,
 }
 
 
@@ -85,11 +86,14 @@ def _match(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
 
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -7,6 +7,7 @@ broadcast at once is searched for in parts, one pass each.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 from tillwatch.errors import InputError
 from tillwatch.frames import union_all
 from tillwatch.functions.arrow import to_lists
-from tillwatch.llm.batches import map_texts, offsets_of, owners_of, ranges
-from tillwatch.llm.corpus import KEY_TYPE, keyed_texts, store, without
+from tillwatch.llm.batches import filter_texts, map_texts, offsets_of, owners_of, ranges
+from tillwatch.llm.corpus import KEY_TYPE, keyed_texts, store
 from tillwatch.llm.words import ALPHANUMERIC, Words
 from tillwatch.llm.wu_manber import PatternTable
+from tillwatch.runtime import materialize
 
 WINDOW = 10
 PART_BYTES = 2**24
@@ -43,7 +45,11 @@ def find_overlaps(
     def merged(lists: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists)))).alias(lists)
 
-    hits = _hits(docs, benchmark, window, part_bytes)
+    def search(windows: list[_Windows], item_ids: pa.Array) -> DataFrame:
+        found = map_texts(keyed_texts(docs), _search, _HITS, windows, item_ids)
+        return store(found.withColumn("item_ids", F.array_compact("item_ids")), "benchmark-hits")
+
+    hits = union_all(search(*part) for part in _indexed_parts(benchmark, window, part_bytes))
     return hits.groupBy("key", "n_words").agg(merged("hit_words"), merged("item_ids"))
 
 
@@ -51,7 +57,10 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which :func:`find_overlaps` hits no word."""
-    return without(docs, _hits(docs, benchmark, window, part_bytes).where(F.size("hit_words") > 0))
+    for part, (windows, _) in enumerate(_indexed_parts(benchmark, window, part_bytes)):
+        # Without a break between them, a task would hold all parts at once.
+        docs = filter_texts(materialize(docs) if part else docs, _are_clean, windows)
+    return docs
 
 
 @dataclass(frozen=True)
@@ -63,22 +72,19 @@ class _Windows:
     bounds: np.ndarray
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int) -> DataFrame:
-    """A stored row for every row of ``docs`` and every part of the benchmark."""
+def _indexed_parts(
+    benchmark: DataFrame, window: int, part_bytes: int
+) -> Iterator[tuple[list[_Windows], pa.Array]]:
+    """The windows and the item ids of one part of the benchmark after the other."""
     if window < 1:
         raise InputError("a window has at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     items = store(items.distinct(), "benchmark")
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     parts = math.ceil((size or 1) / part_bytes)
-
-    def search(part: int) -> DataFrame:
+    for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        ids, windows = own["item_id"].combine_chunks(), _index(own["text"].combine_chunks(), window)
-        hits = map_texts(keyed_texts(docs), _search, _HITS, windows, ids)
-        return store(hits.withColumn("item_ids", F.array_compact("item_ids")), "benchmark-hits")
-
-    return union_all(map(search, range(parts)))
+        yield _index(own["text"].combine_chunks(), window), own["item_id"].combine_chunks()
 
 
 def _index(texts: pa.Array, window: int) -> list[_Windows]:
@@ -97,6 +103,15 @@ def _index(texts: pa.Array, window: int) -> list[_Windows]:
     return indexed
 
 
+def _are_clean(texts: pa.Array, indexed: list[_Windows]) -> np.ndarray:
+    words = Words.of(texts, ALPHANUMERIC, lower=True)
+    hashes, clean = words.hashes(), np.ones(len(texts), bool)
+    for windows in indexed:
+        starts, _ = windows.table.search(words, hashes)
+        clean[words.text_of(starts)] = False
+    return clean
+
+
 def _search(rows: pa.RecordBatch, indexed: list[_Windows], item_ids: pa.Array) -> pa.RecordBatch:
     words = Words.of(rows["text"], ALPHANUMERIC, lower=True)
     hashes = words.hashes()

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.arrow import to_lists, to_vectors
 from tillwatch.functions.columns import random_bits
-from tillwatch.llm.batches import changes, map_texts, mix, offsets_of, owners_of
+from tillwatch.llm.batches import changes, filter_texts, map_texts, mix, offsets_of, owners_of
 from tillwatch.llm.block_max import BlockMaxIndex
-from tillwatch.llm.corpus import KEY_TYPE, keyed_texts, store, without
+from tillwatch.llm.corpus import KEY_TYPE, keyed_texts, store
 from tillwatch.llm.terms import Vocabulary, lower_words, occurrences, tally, unit_weights
 from tillwatch.llm.words import Fingerprints
 
@@ -114,7 +114,7 @@ class ToxicityModel:
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows of ``docs``, unchanged, that score below ``threshold``."""
-        return without(docs, store(self.score(docs).where(F.col("score") >= threshold), "toxic"))
+        return filter_texts(docs, lambda texts, model: _judged(texts, model)[0] < threshold, self)
 
     def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
         """The toxic share of these neighbours, each weighted by its inverse distance."""
@@ -258,9 +258,15 @@ def _runs(values: np.ndarray) -> list[slice]:
 
 
 def _scores(rows: pa.RecordBatch, model: ToxicityModel) -> pa.RecordBatch:
-    owners, terms, counts = model.vocabulary.counts(rows["text"])
+    scores, evidence = _judged(rows["text"], model)
+    return pa.record_batch({"key": rows["key"], "score": scores, "evidence": evidence})
+
+
+def _judged(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, pa.Array]:
+    """Each text's score and evidence."""
+    owners, terms, counts = model.vocabulary.counts(texts)
     weights = unit_weights(owners, terms, counts, model.idf)
-    scores, sizes = np.full(rows.num_rows, model.base_score), np.zeros(rows.num_rows, np.int64)
+    scores, sizes = np.full(len(texts), model.base_score), np.zeros(len(texts), np.int64)
     shown, nearest, cosines = model.settings.evidence, [sizes[:0]], [scores[:0]]
     intercept, slope = model.curve
     for own in _runs(owners):
@@ -275,5 +281,4 @@ def _scores(rows: pa.RecordBatch, model: ToxicityModel) -> pa.RecordBatch:
         [model.example_ids[nearest], model.labels[nearest], np.concatenate(cosines)],
         ["doc_id", "toxic", "similarity"],
     )
-    evidence = to_lists(owners_of(sizes), evidence, rows.num_rows)
-    return pa.record_batch({"key": rows["key"], "score": scores, "evidence": evidence})
+    return scores, to_lists(owners_of(sizes), evidence, len(texts))
