@@ -46,11 +46,11 @@ def without_repeats(texts, width):
     return kept
 
 
-def pattern_secrets(text):
+def pattern_secrets(text, assign_group=2):
     """Kind, start and end of what the three plain patterns find."""
     names = r"(?ai)(password|passwd|secret|token|api_?key)"
     kinds = [
-        ("assign", names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("assign", names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", assign_group, 6),
         ("access", "AKIA[A-Z0-9]+", 0, 20),
         ("hex", "[0-9a-f]+", 0, 24),
     ]

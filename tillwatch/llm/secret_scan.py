@@ -9,8 +9,8 @@ automaton first picks the few texts that hold a candidate at all.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ _FINDING = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.i
 
 @dataclass(frozen=True)
 class Detector:
-    """Reports group 1 of each leftmost, non-overlapping match that ``confirms`` accepts.
+    """Reports ``group`` of each leftmost, non-overlapping match whose group 1 ``confirms`` accepts.
 
     Every match contains ``hint``, an RE2 pattern by which texts are picked.
     """
@@ -37,11 +37,12 @@ class Detector:
     hint: str
     pattern: str
     confirms: Callable[[str], bool] = bool
+    group: int = 1
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         """The confirmed spans of one text."""
         matches = re.finditer(self.pattern, text, re.ASCII)
-        return [match.span(1) for match in matches if self.confirms(match[1])]
+        return [match.span(self.group) for match in matches if self.confirms(match[1])]
 
 
 _NAME = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]"""
@@ -99,13 +100,21 @@ DETECTORS = (
 )
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
+def find_secrets(docs: DataFrame, with_names: bool = False) -> DataFrame:
     """Add ``findings`` to every row: the ``kind``, ``start`` and ``end`` of each secret.
 
     Positions count code points from 0, ends exclusive. Findings are ordered by start and then as
     in ``DETECTORS``; those of different kinds may overlap. A null text has none.
+
+    An ``assign`` finding covers the value, which is what redaction should hide. ``with_names``
+    widens it to the whole assignment, from the first letter of ``password``, ``token`` and so on.
     """
-    scan = F.arrow_udf(_findings, "array<struct<kind: string, start: int, end: int>>")
+    detectors = [replace(d, group=0) if with_names and d is _ASSIGN else d for d in DETECTORS]
+
+    def findings(texts: pa.Array) -> pa.Array:
+        return _findings(texts, detectors)
+
+    scan = F.arrow_udf(findings, "array<struct<kind: string, start: int, end: int>>")
     return docs.withColumn("findings", scan(F.col("text").cast("string")))
 
 
@@ -127,12 +136,12 @@ def redacted(text: Column, findings: Column, mark: str = "[secret]") -> Column:
     return F.aggregate(findings, state(F.lit(""), F.lit(0)), skip, finish)
 
 
-def _findings(texts: pa.Array) -> pa.Array:
+def _findings(texts: pa.Array, detectors: Sequence[Detector]) -> pa.Array:
     found = []
-    for order, detector in enumerate(DETECTORS):
+    for order, detector in enumerate(detectors):
         hinted = pc.indices_nonzero(pc.match_substring_regex(texts, detector.hint))
         for row in hinted.to_pylist():
             found += [(row, start, order, end) for start, end in detector.spans(texts[row].as_py())]
     found.sort()
-    findings = [(DETECTORS[order].kind, start, end) for _, start, order, end in found]
+    findings = [(detectors[order].kind, start, end) for _, start, order, end in found]
     return to_lists(np.array([row for row, *_ in found]), pa.array(findings, _FINDING), len(texts))
