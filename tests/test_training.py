@@ -83,6 +83,19 @@ def test_boosting_does_not_depend_on_the_cores(spark, monkeypatch):
     assert models[0] == models[1]
 
 
+def test_a_large_fit_shuffles_the_histograms_of_few_tasks(spark, monkeypatch):
+    counts, in_fixed_order = [], learners._in_fixed_order
+
+    def recorded(train, tasks):
+        counts.append(tasks)
+        return in_fixed_order(train, tasks)
+
+    monkeypatch.setattr(learners, "_in_fixed_order", recorded)
+    rows = examples(spark, np.eye(30), np.arange(30) % 2)
+    BoostedLearner(trees=1, max_depth=1).fit_native(rows, 30, {0: 2_400_000, 1: 2_400_000})
+    assert counts == [12]
+
+
 def test_leaving_out_unsplittable_features_changes_no_tree(spark, monkeypatch):
     draw = np.random.default_rng(1)
     matrix = np.hstack([draw.random((600, 5)) < 0.015, draw.normal(size=(600, 3))])
