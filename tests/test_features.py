@@ -1,3 +1,4 @@
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -8,7 +9,8 @@ from tests.support import NOON, arrays_of, frame, mapping, purchase, purchases,
 from tillwatch.errors import InputError
 from tillwatch.operators import features, velocity
 from tillwatch.operators.encoding import OneHotEncoding
-from tillwatch.operators.scaling import Scaler
+from tillwatch.operators.scaling import Scaler, cell_moments
+from tillwatch.sources.tables import write_table
 
 TICK = timedelta(microseconds=1)
 
@@ -98,6 +100,20 @@ def test_the_compact_form_expands_to_the_standardised_vector(spark, categories):
     assert arrays_of(expanded)[2] == pytest.approx(arrays_of(expected.transform(whole))[2])
 
 
+def test_work_on_expanded_vectors_stays_short_enough_for_the_jvm_to_compile(
+    spark, tmp_path, capsys
+):
+    layout = features.FeatureLayout(OneHotEncoding(dict.fromkeys("abcd", ("x", "y"))))
+    rows = frame(spark, "features array<double>", ([1.0] * 10,), ([2.0] * 10,))
+    compact = write_table(rows, tmp_path, "compact")
+    expand = layout.expansion(layout.fit_scaler(compact))
+    moments = cell_moments(compact.select(expand(F.col("features")).alias("features")))
+    assert moments.collect()[0] == pytest.approx((0, 1))
+    moments.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_tens_of_thousands_of_categories_are_all_encoded(spark):
     rows = spark.range(30_000).selectExpr("id", "format_string('%05d', id) AS shop")
     rows = rows.withColumns(dict.fromkeys(features.NUMERIC_FEATURES, F.lit(0)))

@@ -152,9 +152,12 @@ class FeatureLayout:
         levels = [[(x - mid) / spread for mid, spread in zip(centers, spreads)] for x in (0, 1)]
         borders = list(accumulate(map(len, self.encoding.categories.values()), initial=width))
         vector = f"array<{data_type}>"
+        numbers = Scaler(centers[:width], spreads[:width])
 
         def expand(compact: Column) -> Column:
-            parts = [F.array(*[(compact[i] - centers[i]) / spreads[i] for i in range(width)])]
+            # Scaling by a lambda keeps Spark from fusing the copying below with the rest of its
+            # stage, into one method that is too long for the JVM to compile.
+            parts = [numbers.scaled(F.slice(compact, 1, width))]
             for position, (start, stop) in enumerate(pairwise(borders), width):
                 off, on = (array_of(level[start:stop], "double").cast(vector) for level in levels)
                 place = compact[position].cast("int")
