@@ -57,11 +57,12 @@ class Splits:
         """Store each split as its own table, and the test set also as CSV with named columns.
 
         A caller that has the test rows with their features as text can save the formatting.
+        Indicators make rows long and alike, so the tables are packed by zstd and the CSV by gzip.
         """
         spark = self.train.sparkSession
         writes = [
-            partial(write_table, self.train, folder, "train"),
-            partial(write_table, self.test, folder, "test"),
+            partial(write_table, self.train, folder, "train", compression="zstd"),
+            partial(write_table, self.test, folder, "test", compression="zstd"),
             partial(write_table, feature_table(spark, self.feature_names), folder, "feature_names"),
             partial(self._write_test_csv, test_as_text or self.test, folder),
         ]
@@ -91,7 +92,7 @@ class Splits:
 
     def _write_test_csv(self, test: DataFrame, folder: str) -> None:
         named = [f"features[{i}] AS {quoted(name)}" for i, name in enumerate(self.feature_names)]
-        write_csv(test.selectExpr("row_id", "class", *named), folder, "test_csv")
+        write_csv(test.selectExpr("row_id", "class", *named), folder, "test_csv", "gzip")
 
 
 def read_test_csv(spark: SparkSession, location: str) -> DataFrame:

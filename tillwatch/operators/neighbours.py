@@ -9,6 +9,8 @@
 
 With dozens of independent features no box is out of reach, and the exact search becomes quadratic.
 Probing divides space by centroids instead, and a row visits only its nearest few cells.
+
+Vectors are shuffled and stored in packed form, and are whole only inside a task.
 """
 
 from __future__ import annotations
@@ -26,10 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from tillwatch.errors import InputError
-from tillwatch.functions.arrow import to_lists, to_matrix
+from tillwatch.functions.arrow import to_lists, to_matrix, to_vectors
 from tillwatch.functions.columns import random_bits, random_fraction
 from tillwatch.operators.centroids import Centroids
 from tillwatch.operators.kd_tree import TIE_MARGIN, KdTree, nearest
+from tillwatch.operators.packing import PACKED, Packing
 from tillwatch.runtime import broadcast_if_small, materialize
 from tillwatch.sources.schemas import conform
 
@@ -84,13 +87,13 @@ class _Grid:
 
         return F.arrow_udf(place, "bigint")(features, draw)
 
-    def with_routes(self, asking: DataFrame, slack: float) -> DataFrame:
+    def with_routes(self, asking: DataFrame, packing: Packing, slack: float) -> DataFrame:
         """Add ``routes``: the blocks of all cells within reach of a row's ``radius``."""
         step = max(1, _ROUTES_AT_ONCE // self.block_count)
 
         def route(rows: pa.RecordBatch) -> pa.Array:
             owners, targets = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            points = to_matrix(rows["features"], self.width)
+            points = packing.unpack(rows["features"])
             reach = (rows["radius"].to_numpy() + TIE_MARGIN) / (1 + slack)
             for cell, near in self.cells.leaves_within(points, reach):
                 owners.append(np.repeat(near, len(self.blocks[cell])))
@@ -116,7 +119,7 @@ class _Search:
     The number of tasks is explicit, since the work is far larger than the shuffled bytes suggest.
     """
 
-    width: int
+    packing: Packing
     count: int
     slack: float
     tasks: int
@@ -126,11 +129,9 @@ class _Search:
 
         def in_block(members: pa.Table) -> pa.Table:
             found = self._nearest(members, members, np.full(len(members), np.inf))
-            features = members["features"].cast(pa.list_(pa.float64()))
-            rows = members.select(["block", "row_id"])
-            return rows.append_column("features", features).append_column("found", found)
+            return members.select(["block", "row_id", "features"]).append_column("found", found)
 
-        layout = f"block bigint, row_id bigint, features array<double>, {_FOUND}"
+        layout = f"block bigint, row_id bigint, features {PACKED}, {_FOUND}"
         return self._grouped(placed, "block").applyInArrow(in_block, layout)
 
     def away(self, visitors: DataFrame, members: DataFrame, *keys: str) -> DataFrame:
@@ -150,9 +151,9 @@ class _Search:
 
     def _nearest(self, members: pa.Table, asking: pa.Table, radius: np.ndarray) -> pa.Array:
         owners, ids, distances = nearest(
-            to_matrix(members["features"], self.width),
+            self.packing.unpack(members["features"]),
             members["row_id"].to_numpy(),
-            to_matrix(asking["features"], self.width),
+            self.packing.unpack(asking["features"]),
             asking["row_id"].to_numpy(),
             radius,
             self.count,
@@ -184,13 +185,16 @@ def nearest_neighbours(
         block_rows = min(max_block_rows, _MIN_BLOCK_ROWS)
     grid = _plan_grid(points, rows, width, block_rows, effort.probes, count)
     tasks = min(grid.block_count, max(cores, math.ceil(rows * width / _MAX_BLOCK_VALUES)))
-    search = _Search(width, count, effort.slack, tasks)
+    packing = Packing.fit(points, width)
+    search = _Search(packing, count, effort.slack, tasks)
 
     block = grid.home_block(F.col("features"), random_bits("block", 0, "row_id"))
-    finds = search.at_home(points.withColumn("block", block))
+    placed = points.withColumns({"block": block, "features": packing.packed(F.col("features"))})
+    finds = search.at_home(placed)
     if grid.block_count > 1:
         at_home = materialize(finds)
-        routed = _routed(at_home, grid if effort.probes else _with_boxes(grid, at_home), search)
+        grid = grid if effort.probes else _with_boxes(grid, at_home, packing)
+        routed = _routed(at_home, grid, search)
         # Fresh aliases keep the two sides of the cogroup apart, though both come from one table.
         members = at_home.select([F.col(n).alias(n) for n in ("block", "row_id", "features")])
         if rows > max_block_rows:
@@ -246,10 +250,21 @@ def _plan_grid(
     return _Grid(cells, blocks, width)
 
 
-def _with_boxes(grid: _Grid, placed: DataFrame) -> _Grid:
+def _with_boxes(grid: _Grid, placed: DataFrame, packing: Packing) -> _Grid:
     """The grid with the exact bounding box of every cell. The sample's size bounds their number."""
+
+    def corners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = batch["block"].to_numpy() >> _CELL_SHIFT
+            for cell in np.unique(cells):
+                points = packing.unpack(batch["features"].filter(cells == cell))
+                box = to_vectors(np.stack([points.min(0), points.max(0)]))
+                yield pa.record_batch({"cell": np.full(2, cell), "features": box})
+
+    layout = "cell bigint, features array<double>"
+    outermost = placed.select("block", "features").mapInArrow(corners, layout)
     extremes = Summarizer.metrics("min", "max").summary(array_to_vector(F.col("features")))
-    by_cell = placed.groupBy(F.shiftright("block", _CELL_SHIFT)).agg(extremes).collect()
+    by_cell = outermost.groupBy("cell").agg(extremes).collect()
     boxes = {cell: (low.toArray(), high.toArray()) for cell, (low, high) in by_cell}
     return replace(grid, cells=grid.cells.with_boxes(boxes, grid.width))
 
@@ -258,7 +273,7 @@ def _routed(at_home: DataFrame, grid: _Grid, search: _Search) -> DataFrame:
     """The rows with their ``routes``. One with enough copies of itself at home stays there."""
     radius = F.coalesce(F.get("found", search.count - 1)["distance"], F.lit(math.inf))
     asking = at_home.select("block", "row_id", "features", radius.alias("radius"))
-    return grid.with_routes(asking.where(F.col("radius") > 0), search.slack)
+    return grid.with_routes(asking.where(F.col("radius") > 0), search.packing, search.slack)
 
 
 def _visitors(routed: DataFrame) -> DataFrame:

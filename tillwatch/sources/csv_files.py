@@ -213,7 +213,7 @@ def without_headers(lines: DataFrame, is_header: Column, by_file: DataFrame) ->
     return records.unionByName(repeats.select(records.columns))
 
 
-def write_csv(df: DataFrame, folder: str, name: str) -> str:
+def write_csv(df: DataFrame, folder: str, name: str, compression: str | None = None) -> str:
     """Export a table as the CSV files ``name`` in ``folder``, and return their location.
 
     Nulls and empty text become empty fields. Everything else can be read back as it was.
@@ -222,6 +222,7 @@ def write_csv(df: DataFrame, folder: str, name: str) -> str:
     df.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
         location,
         mode="overwrite",
+        compression=compression,
         header=True,
         escape='"',
         emptyValue="",

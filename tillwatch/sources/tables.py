@@ -34,11 +34,15 @@ def read_table(
 
 
 def write_table(
-    df: DataFrame, folder: str, name: str, partition_by: Sequence[str] | None = None
+    df: DataFrame,
+    folder: str,
+    name: str,
+    partition_by: Sequence[str] | None = None,
+    compression: str | None = None,
 ) -> DataFrame:
     """Store ``df`` as the table ``name`` in ``folder`` and return it as read back."""
     location = files.join(folder, name)
-    df.write.mode("overwrite").parquet(location, partitionBy=partition_by)
+    df.write.mode("overwrite").parquet(location, partitionBy=partition_by, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
