@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.support import examples
@@ -76,6 +77,18 @@ def test_sampled_trees_depend_on_the_seed_but_not_on_layout_or_tasks(rows, packe
     assert covers == pytest.approx([2400] * 3, abs=100)
 
 
+def test_a_fit_does_not_pickle_its_code_for_every_pass(rows, packed, monkeypatch):
+    pickled, reduce = [], cloudpickle.Pickler.reducer_override
+
+    def recorded(pickler, item):
+        pickled.append(item is RowBlock)
+        return reduce(pickler, item)
+
+    monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", recorded)
+    packed(BoostedLearner(trees=3, max_depth=3), rows)
+    assert pickled and sum(pickled) <= 3
+
+
 def test_the_indicators_of_a_category_share_one_byte():
     matrix = np.eye(200, dtype=np.uint8)[np.arange(1000) % 200]
     assert [codes.nbytes for codes in RowBlock.of(0, matrix, None, np.arange(201)).codes] == [1000]

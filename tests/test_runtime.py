@@ -36,3 +36,9 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert runtime.concurrently(spark, spark.range(2).count, lambda: "b") == [2, "b"]
     with pytest.raises(ZeroDivisionError):
         runtime.concurrently(spark, lambda: 1, lambda: 1 / 0)
+
+
+@pytest.mark.parametrize("tasks", [1, 3, 40])
+def test_the_sum_of_tasks_counts_every_partition(spark, tasks):
+    numbers = spark.sparkContext.parallelize(range(30), tasks)
+    assert runtime.sum_of_tasks(numbers, lambda own: [sum(own)]) == 435
