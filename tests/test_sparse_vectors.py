@@ -1,10 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import examples, newton_logistic, standardised
 from tillwatch.models import learners
 from tillwatch.models.learners import LogisticLearner, unnamed_features
-from tillwatch.operators.sparse_vectors import sparsifying_shifts
+from tillwatch.operators.sparse_vectors import shifted_vectors, sparsifying_shifts
 
 
 def test_a_large_logistic_fit_reaches_the_optimum_on_sparse_vectors(spark, monkeypatch):
@@ -26,6 +27,24 @@ def test_a_large_logistic_fit_reaches_the_optimum_on_sparse_vectors(spark, monke
     assert [*model.coefficients, model.intercept] == pytest.approx(list(optimum), abs=5e-4)
 
 
+def test_a_large_logistic_fit_makes_each_sparse_vector_once(spark, monkeypatch):
+    rows = examples(spark, standardised(np.eye(20)[np.arange(400) % 20]), np.arange(400) % 3 == 0)
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(features):
+        made.add(1)
+        return features
+
+    def counted_vectors(train, shifts):
+        features = F.udf(counted, "array<double>")("features")
+        return shifted_vectors(train.withColumn("features", features), shifts)
+
+    monkeypatch.setattr(learners, "_CROWDED_TASK_VALUES", 4000)
+    monkeypatch.setattr(learners, "shifted_vectors", counted_vectors)
+    LogisticLearner(max_iterations=2).fit(rows, unnamed_features(rows))
+    assert made.value == 400
+
+
 def test_dense_and_already_sparse_features_are_not_shifted(spark):
     for matrix in (np.random.default_rng(1).normal(size=(50, 50)), np.eye(50)):
         assert sparsifying_shifts(examples(spark, matrix), 50) == []
