@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -13,7 +14,7 @@ from tillwatch.models import explanations
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.learners import BoostedLearner, node_table
 from tillwatch.models.linear import LinearClassifier
-from tillwatch.models.tree_math import Node
+from tillwatch.models.tree_math import Node, leaf_values
 from tillwatch.models.trees import TreeClassifier
 from tillwatch.operators.scaling import Scaler
 from tillwatch.sources.schemas import LINEAR_TERMS
@@ -159,3 +160,21 @@ def test_explaining_no_rows(spark, classifier):
     model, rows = FraudModel(classifier), examples(spark, [])
     assert explanations.top_features(model.explain(rows), model.feature_names, 5).count() == 0
     assert explanations.pick_cases(model.score(rows)).count() == 0
+
+
+@pytest.mark.parametrize("leaves", [64, 700])
+def test_scoring_holds_no_array_of_doubles_per_tree_level(leaves):
+    def tree(low, high):
+        if high - low == 1:
+            return Node(1, low / 7)
+        middle = (low + high) // 2
+        return split(0, middle - 1, tree(low, middle), tree(middle, high))
+
+    root, columns = tree(0, leaves), np.arange(100_000.0)[None] % leaves
+    tracemalloc.start()
+    try:
+        values, (_, peak) = leaf_values(root, columns), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(values, columns[0] / 7)
+    assert peak < 4 * columns.nbytes

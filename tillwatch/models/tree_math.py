@@ -26,12 +26,14 @@ class Node(NamedTuple):
     right: Node | None = None
 
 
-def leaf_values(node: Node, columns: np.ndarray) -> np.ndarray | float:
-    """The value of the leaf that each row reaches."""
-    if node.left is None:
-        return node.value
-    goes_left = columns[node.feature] <= node.threshold
-    return np.where(goes_left, leaf_values(node.left, columns), leaf_values(node.right, columns))
+def leaf_values(root: Node, columns: np.ndarray) -> np.ndarray | float:
+    """The value of the leaf that each row reaches.
+
+    Splits choose between leaf numbers, by arithmetic on bytes; values are looked up only once.
+    """
+    values = []
+    numbers = _leaf_numbers(root, columns, values)
+    return np.array(values).take(numbers)
 
 
 def mean_value(node: Node) -> float:
@@ -82,6 +84,15 @@ def add_shapley_values(
     descend(root, {}, np.zeros(columns.shape[1], np.int64))
 
 
+def _leaf_numbers(node: Node, columns: np.ndarray, values: list[float]) -> np.ndarray:
+    """Append the leaves below ``node`` to ``values``, and return each row's place in that list."""
+    if node.left is None:
+        values.append(node.value)
+        return np.array(len(values) - 1, np.min_scalar_type(len(values) - 1))
+    left, right = [_leaf_numbers(child, columns, values) for child in (node.left, node.right)]
+    return right - (right - left) * (columns[node.feature] <= node.threshold).view(np.uint8)
+
+
 def _leaf_game(
     patterns: np.ndarray, shares: np.ndarray, points: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
